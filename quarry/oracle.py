@@ -1,0 +1,16 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return.
+
+Each ``quarry/sql/<query>.sql`` file holds one self-contained statement over
+the input tables registered as views under their names.  The test suite runs
+the statement in DuckDB and compares it with the Spark job's result.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+
+
+def oracle_queries() -> dict[str, str]:
+    return {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}
