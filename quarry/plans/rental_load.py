@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import new_output_dir
+from quarry.session import new_output_dir, run_concurrently
 from quarry.sources import dump
 from quarry.sources.tables import read_table
 
@@ -115,14 +115,16 @@ def load_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> RentalLoad
             if name not in names:
                 names.append(name)
 
+    writes = {}
     for table, columns in sorted(layouts.items()):
         part = written.where((F.col("table") == table) & (F.col("expected") == F.col("found")))
         record = F.map_from_arrays("columns", F.transform("fields", dump.unescape_field))
         typed = part.select(record.alias("record")).select(
             *[typed_column(table, name, F.col("record")[name]) for name in columns])
         path = f"{out_dir}/{table}"
-        typed.write.parquet(path)
+        writes[table] = (lambda df=typed, p=path: df.write.parquet(p))
         load.tables[table] = path
+    run_concurrently(writes)
     return load
 
 

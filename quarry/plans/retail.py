@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_us_date
 from quarry.operators.relational import first_per_key
-from quarry.session import new_output_dir
+from quarry.session import new_output_dir, run_concurrently
 from quarry.sources.tables import read_table
 
 PLACE = ["country", "region", "state", "city"]
@@ -270,8 +270,9 @@ class RetailWarehouse:
     def load(self, stage_rows: DataFrame) -> None:
         """Apply the stage rows of files not loaded yet, in file order; rebuild the mart.
 
-        Dimensions update in the order customers (new members, type 1, type 2),
-        places, products; then fact lines, then the mart.  A file already
+        Customers (new members, type 1, type 2), places, products and fact
+        lines each depend only on the previous state and the new rows, so their
+        writes run as concurrent jobs; the mart is rebuilt from the results.  A file already
         applied is skipped, so replaying it changes nothing.
         """
         files = sorted(r[0] for r in stage_rows.select("source_file").distinct().collect())
@@ -280,10 +281,16 @@ class RetailWarehouse:
             return
         rows = typed_stage(stage_rows.where(F.col("source_file").isin(fresh)))
         self.version += 1
-        self._write("customers", apply_customer_files(self.table("customers"), rows))
-        self._write("geography", apply_geography_files(self.table("geography"), rows))
-        self._write("products", apply_product_files(self.table("products"), rows))
-        self._write("fact", apply_fact_files(self.table("fact"), rows))
+        updates = {
+            "customers": apply_customer_files(self.table("customers"), rows),
+            "geography": apply_geography_files(self.table("geography"), rows),
+            "products": apply_product_files(self.table("products"), rows),
+            "fact": apply_fact_files(self.table("fact"), rows),
+        }
+        paths = {name: f"{self.root}/v{self.version:04d}/{name}" for name in updates}
+        run_concurrently({name: (lambda df=df, path=paths[name]: df.write.parquet(path))
+                          for name, df in updates.items()})
+        self.paths.update(paths)
         view = fact_view(self.table("fact"), self.table("customers"), self.table("geography"))
         self._write("mart", sales_mart(view, self.table("customers"), self.table("products"),
                                        self.table("geography")))

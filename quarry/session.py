@@ -61,3 +61,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-before-used folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: dict[str, "Callable[[], object]"], max_workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions from several threads so their jobs overlap.
+
+    Spark's scheduler accepts jobs from many threads; independent writes of
+    small tables then share the executors instead of queueing one by one.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
