@@ -7,6 +7,7 @@ import importlib
 import pytest
 
 from quarry.plans.oracle import oracle_queries
+from tests.conftest import data_root
 from tests.oracle_compare import duckdb_over, normalized_rows
 
 MODULES = ["rentals", "arrays", "calories", "census", "salaries", "reviews", "rooms", "flights", "retail"]
@@ -21,14 +22,22 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.fixture(scope="module")
-def con(small_dir):
-    return duckdb_over(small_dir)
+FOLDERS = ["sf0.001", "odd"]
+_CONNECTIONS = {}
 
 
+def connection(folder):
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = duckdb_over(folder)
+    return _CONNECTIONS[folder]
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_matches_reference_sql(spark, small_dir, con, name):
-    df = job(name)(spark, small_dir)
+def test_matches_reference_sql(spark, name, folder_name):
+    folder = f"{data_root()}/{folder_name}"
+    con = connection(folder)
+    df = job(name)(spark, folder)
     sql_rows = con.execute(oracle_queries()[name]).fetchall()
     spark_rows = [tuple(r) for r in df.collect()]
     assert [c.lower() for c in df.columns] == [d[0].lower() for d in con.description]
