@@ -118,6 +118,7 @@ class FlightWarehouse:
         staged = self.table("staging")
         if staged is None or staged.isEmpty():
             return
+        # Every batch of the run gets an audit row for this step, 0 when it staged nothing.
         order = [F.col("batch_date"), F.col("change_id")]
 
         passengers = staged.where(F.col("passenger_id").isNotNull()).select(
@@ -145,10 +146,13 @@ class FlightWarehouse:
         self._write_partitions(fact, "fact_flights", ["run_id"])
         stamp = F.lit(now).cast("timestamp") if now else F.current_timestamp()
         written = self.table("fact_flights").where(F.col("run_id") == run_id)
-        log = (written.groupBy("batch_date")
-               .agg(F.count(F.lit(1)).alias("rows_inserted"), F.max("change_id").alias("last_change_id"))
+        counts = written.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows_inserted"))
+        batches = self.log().where((F.col("run_id") == run_id)
+                                   & (F.col("procedure_name") == STAGE_STEP[0]))
+        log = (batches.select("batch_date", "last_change_id").join(counts, "batch_date", "left")
                .select("batch_date", F.lit(ANALYTICS_STEP[0]).alias("procedure_name"),
-                       F.lit(ANALYTICS_STEP[1]).alias("table_name"), "rows_inserted",
+                       F.lit(ANALYTICS_STEP[1]).alias("table_name"),
+                       F.coalesce("rows_inserted", F.lit(0)).cast("bigint").alias("rows_inserted"),
                        F.lit(None).cast("bigint").alias("rows_updated"), "last_change_id",
                        stamp.alias("log_timestamp")))
         self._append_log(log, run_id)

@@ -156,11 +156,11 @@ def apply_product_files(products: DataFrame | None, rows: DataFrame) -> DataFram
 def apply_geography_files(geography: DataFrame | None, rows: DataFrame) -> DataFrame:
     per_file = (rows.where(F.col("order_date").isNotNull())
                 .groupBy(*PLACE, "source_file")
-                .agg(F.min_by(F.struct("order_date", "postal_code"),
-                              F.struct("order_date", "row_id")).alias("e")))
+                .agg(F.min("order_date").alias("first_date"),
+                     F.min_by("postal_code", F.struct(F.col("postal_code").isNull(), "order_date",
+                                                      "row_id")).alias("postal_code")))
     versions = first_per_key(
-        per_file.select(*PLACE, F.col("e.order_date").alias("valid_from"),
-                        F.col("e.postal_code").alias("postal_code"), "source_file"),
+        per_file.select(*PLACE, F.col("first_date").alias("valid_from"), "postal_code", "source_file"),
         [*PLACE, "valid_from"], [F.col("source_file")]).select(*PLACE, "valid_from", "postal_code")
     if geography is None:
         return versions

@@ -4,4 +4,4 @@ SELECT batch_date, 'raw_to_staging' AS procedure_name, 'STG_FLIGHTS' AS table_na
        CAST(NULL AS BIGINT) AS rows_updated
 FROM per_batch
 UNION ALL
-SELECT batch_date, 'staging_to_analytics', 'FACT_FLIGHTS', staged, CAST(NULL AS BIGINT) FROM per_batch WHERE staged > 0
+SELECT batch_date, 'staging_to_analytics', 'FACT_FLIGHTS', staged, CAST(NULL AS BIGINT) FROM per_batch

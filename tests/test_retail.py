@@ -103,7 +103,7 @@ def test_geography_versions(loaded):
            for r in wh.table("geography").collect()}
     assert set(got) == set(geography)
     for key, postal in got.items():
-        assert postal is None or postal in geography[key] or not geography[key]
+        assert postal in geography[key] if geography[key] else postal is None
 
 
 def test_fact_lines_once_and_bound_by_order_date(loaded):
