@@ -39,6 +39,41 @@ def csv_typed(spark: SparkSession, path: str, schema: StructType | str,
             .option("multiLine", "true").schema(schema).csv(path))
 
 
+def csv_encoded(spark: SparkSession, path: str, schema: StructType | str,
+                encoding: str = "windows-1251") -> DataFrame:
+    """Bulk load of quoted CSV in a legacy charset; a malformed row aborts the read.
+
+    Spark accepts charsets outside its default list only with
+    ``spark.sql.legacy.javaCharsets``; quoted fields may span lines.
+    """
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    return csv_typed(spark, path, schema, mode="FAILFAST", encoding=encoding)
+
+
+def input_status(spark: SparkSession, path: str, fmt: str = "csv") -> str:
+    """``missing``, ``empty`` (no data rows, e.g. header only) or ``ready``."""
+    try:
+        reader = spark.read.format(fmt)
+        if fmt == "csv":
+            reader = reader.option("header", "true")
+        df = reader.load(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return "missing"
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return "empty"
+        raise
+    return "empty" if df.isEmpty() else "ready"
+
+
+def replace_documents(df: DataFrame, target: str, fmt: str = "json") -> None:
+    """Replace a whole document collection with the table's records."""
+    writer = df.write.mode("overwrite")
+    if fmt == "json":
+        writer = writer.option("ignoreNullFields", "false")
+    writer.format(fmt).save(target)
+
+
 def csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Headered CSV with type inference (costs an extra pass over the file)."""
     return spark.read.options(**CSV_EXACT).option("sep", sep).option("inferSchema", "true").csv(path)
