@@ -46,3 +46,23 @@ def reference_violations(child: DataFrame, table: str, column: str, parent: Data
 def domain_violations(df: DataFrame, table: str, column: str, allowed: Column) -> DataFrame:
     """Non-null values outside the allowed domain; rule = 'domain:<column>'."""
     return _out(df.where(F.col(column).isNotNull() & ~allowed), table, f"domain:{column}")
+
+
+def row_rule_violations(df: DataFrame, table: str, rules: Sequence[tuple[str, Column]],
+                        unique_key: str | None = None) -> DataFrame:
+    """One pass over ``df`` for all row rules, plus a duplicate-key flag when asked.
+
+    Each row yields one output row per rule it breaks.  Duplicate keys come from
+    a partially aggregated count joined back on the key.
+    """
+    checks = list(rules)
+    source = df
+    if unique_key is not None:
+        dups = (df.where(F.col(unique_key).isNotNull()).groupBy(unique_key).count()
+                .where(F.col("count") > 1).select(unique_key, F.lit(True).alias("__dup")))
+        source = df.join(dups, unique_key, "left").select(*df.columns, "__dup")
+        checks.append((f"unique:{unique_key}", F.coalesce(F.col("__dup"), F.lit(False))))
+    broken = F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks]),
+                      lambda r: r.isNotNull())
+    return source.select(F.lit(table).alias("table_name"), F.explode(broken).alias("rule"),
+                         F.col(df.columns[0]).cast("string").alias("row_key"))

@@ -142,6 +142,7 @@ class RentalTables:
 
     def __init__(self, spark: SparkSession, load: RentalLoad):
         self._spark = spark
+        self._frames: dict[str, DataFrame] = {}
         self.load = load
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -150,11 +151,20 @@ class RentalTables:
         path = self.load.tables.get(name)
         if path is None:
             raise KeyError(f"dump holds no block of table {name}")
-        return self._spark.read.parquet(path)
+        # Written tables never change, so one file listing per table is enough.
+        if name not in self._frames:
+            self._frames[name] = self._spark.read.parquet(path)
+        return self._frames[name]
+
+
+_TABLES: dict[tuple[str, str], RentalTables] = {}
 
 
 def rental_tables(spark: SparkSession, sf_dir: str) -> RentalTables:
-    return RentalTables(spark, load_dump_cached(spark, sf_dir))
+    key = (spark.sparkContext.applicationId, sf_dir.rstrip("/"))
+    if key not in _TABLES:
+        _TABLES[key] = RentalTables(spark, load_dump_cached(spark, sf_dir))
+    return _TABLES[key]
 
 
 def load_summary(spark: SparkSession, load: RentalLoad) -> DataFrame:

@@ -14,7 +14,6 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quarry.functions.text import capitalize_first, term_positions
 from quarry.operators.relational import numbered_top_k, rank_at_most, rows_at_group_max
@@ -301,16 +300,25 @@ def payments_monthly(spark: SparkSession, t: RentalTables, out_dir: str) -> Data
 
 
 def constraint_violations(t: RentalTables, tables: list[str]) -> DataFrame:
-    """Key, reference, not-null and domain audit of the loaded rental tables."""
-    from quarry.operators.quality import (domain_violations, duplicate_key_violations,
-                                          not_null_violations, reference_violations)
+    """Key, reference, not-null and domain audit of the loaded rental tables.
+
+    Each table is scanned once for its row rules (key not null, key unique,
+    film domains and required columns); each reference is one anti join.
+    """
+    from quarry.operators.quality import reference_violations, row_rule_violations
     parts = []
     for name in tables:
         df = getattr(t, name)
         key = f"{name}_id"
-        if key in df.columns:
-            parts.append(not_null_violations(df, name, [key]))
-            parts.append(duplicate_key_violations(df, name, key))
+        rules = [(f"notnull:{key}", F.col(key).isNull())] if key in df.columns else []
+        if name == "film":
+            rules += [("domain:rating", F.col("rating").isNotNull() & ~F.col("rating").isin(FILM_RATINGS)),
+                      ("domain:release_year", F.col("release_year").isNotNull()
+                       & ~F.col("release_year").between(1901, 2155))]
+            rules += [(f"notnull:{c}", F.col(c).isNull())
+                      for c in ("rental_rate", "rental_duration", "replacement_cost")]
+        if rules or key in df.columns:
+            parts.append(row_rule_violations(df, name, rules, key if key in df.columns else None))
     references = [("rental", "inventory_id", "inventory"), ("rental", "customer_id", "customer"),
                   ("inventory", "film_id", "film"), ("film_actor", "film_id", "film"),
                   ("film_category", "film_id", "film"), ("payment", "rental_id", "rental"),
@@ -319,13 +327,6 @@ def constraint_violations(t: RentalTables, tables: list[str]) -> DataFrame:
         if child in tables and parent in tables:
             parts.append(reference_violations(getattr(t, child), child, column,
                                               getattr(t, parent), column))
-    if "film" in tables:
-        film = t.film
-        parts.append(domain_violations(film, "film", "rating", F.col("rating").isin(FILM_RATINGS)))
-        parts.append(domain_violations(film, "film", "release_year",
-                                       F.col("release_year").between(1901, 2155)))
-        parts.append(not_null_violations(film, "film",
-                                         ["rental_rate", "rental_duration", "replacement_cost"]))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

@@ -257,10 +257,16 @@ class RetailWarehouse:
         self.version = 0
         self.paths: dict[str, str] = {}
         self.loaded_files: set[str] = set()
+        self._frames: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame | None:
         path = self.paths.get(name)
-        return None if path is None else self.spark.read.parquet(path)
+        if path is None:
+            return None
+        # Each version's tables are written once, so their listings can be reused.
+        if path not in self._frames:
+            self._frames[path] = self.spark.read.parquet(path)
+        return self._frames[path]
 
     def _write(self, name: str, df: DataFrame) -> None:
         path = f"{self.root}/v{self.version:04d}/{name}"

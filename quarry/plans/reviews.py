@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from quarry.functions.dates import parse_timestamp
 from quarry.functions.text import UNICODE_SPACE, clean_text
