@@ -277,3 +277,13 @@ def run_flight_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_flight_feed_violations(spark: SparkSession, folder: str) -> DataFrame:
     return flight_feed_violations(read_table(spark, folder, "flight_feed"))
+
+
+def daily_status_counts(warehouse: FlightWarehouse) -> DataFrame:
+    """Fact rows per batch date and flight status."""
+    return (warehouse.table("fact_flights").groupBy("batch_date", "flight_status")
+            .agg(F.count(F.lit(1)).alias("flights")))
+
+
+def run_flights_daily_status(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_status_counts(loaded_warehouse(spark, folder))

@@ -299,6 +299,22 @@ def payments_monthly(spark: SparkSession, t: RentalTables, out_dir: str) -> Data
                  F.sum("amount").cast(MONEY).alias("total_amount")))
 
 
+def revenue_by_month_and_store(payments_by_month: DataFrame, t: RentalTables,
+                               months: list[str] | None = None) -> DataFrame:
+    """Payments per month and store holding the rented copy, from month-partitioned payments.
+
+    A month list becomes a filter on the partition column, so only those
+    months' files are read.
+    """
+    payments = payments_by_month if months is None else payments_by_month.where(F.col("month").isin(months))
+    per_rental = payments.groupBy("month", "rental_id").agg(F.count(F.lit(1)).alias("n"),
+                                                            F.sum("amount").alias("amount"))
+    return (per_rental.join(t.rental.select("rental_id", "inventory_id"), "rental_id")
+            .join(t.inventory.select("inventory_id", "store_id"), "inventory_id")
+            .groupBy("month", "store_id")
+            .agg(F.sum("n").cast("bigint").alias("payments"), F.sum("amount").cast(MONEY).alias("total_amount")))
+
+
 def constraint_violations(t: RentalTables, tables: list[str]) -> DataFrame:
     """Key, reference, not-null and domain audit of the loaded rental tables.
 

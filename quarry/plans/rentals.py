@@ -130,3 +130,10 @@ def run_customer_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_rewards_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rewards_report(_tables(spark, folder))
+
+
+def run_rental_revenue_by_month_and_store(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    path = new_output_dir(spark, "payments_by_month")
+    reports.payments_monthly(spark, t, path)
+    return reports.revenue_by_month_and_store(spark.read.parquet(path), t)

@@ -365,3 +365,14 @@ def run_retail_constraint_violations(spark: SparkSession, folder: str) -> DataFr
 def run_retail_facts_without_version(spark: SparkSession, folder: str) -> DataFrame:
     wh = loaded_warehouse(spark, folder)[0]
     return facts_without_version(wh.view(), wh.table("customers"))
+
+
+def segment_sales(mart: DataFrame) -> DataFrame:
+    """Sales, profit and lines per order year and the segment of the customer version."""
+    return (mart.groupBy(F.year("order_date").alias("order_year"), "segment")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"),
+                 F.sum("profit").alias("profit")))
+
+
+def run_retail_segment_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return segment_sales(loaded_warehouse(spark, folder)[0].table("mart"))

@@ -137,3 +137,15 @@ def test_incremental_equals_all_at_once(spark, small_dir):
     at_once.load(stage)
     assert stepwise.table("mart").exceptAll(at_once.table("mart")).count() == 0
     assert at_once.table("mart").exceptAll(stepwise.table("mart")).count() == 0
+
+
+def test_segment_sales_follow_versions(loaded):
+    wh, _, (customers, _, _, _) = loaded
+    mart = wh.table("mart").toPandas()
+    want = {}
+    for r in mart.itertuples():
+        versions = [v for v in customers[r.customer_id] if v["valid_from"] == r.customer_version_from]
+        key = (r.order_date.year, versions[0]["segment"])
+        want[key] = want.get(key, 0) + 1
+    got = {(r.order_year, r.segment): r.lines for r in retail.segment_sales(wh.table("mart")).collect()}
+    assert got == want
