@@ -21,8 +21,11 @@ from quarry.operators.ordering import global_row_number
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], p_type: str = "double") -> DataFrame:
     """One row per probability: p, value (linear interpolation between order statistics)."""
     spark = df.sparkSession
-    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    numbered = global_row_number(values, [F.col("v")], "r")
+    values = (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+              .withColumn("__spread", F.rand(17)))
+    # Equal values are interchangeable, so a random secondary key lets the range
+    # partitioner split a very common value over several tasks.
+    numbered = global_row_number(values, [F.col("v"), F.col("__spread")], "r").drop("__spread")
     n = numbered.agg(F.count(F.lit(1)).alias("n"))
     ps = spark.createDataFrame([(float(p),) for p in probs], "p double")
     h = F.col("p") * (n.scalar() - 1)

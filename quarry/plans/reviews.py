@@ -46,8 +46,15 @@ def clean_reviews_unsorted(reviews: DataFrame, time_col: str = "at") -> DataFram
 
 
 def clean_reviews(reviews: DataFrame, time_col: str = "at") -> DataFrame:
-    """Clean content, parse the time, fill blanks; ordered by time with failures last."""
-    return clean_reviews_unsorted(reviews, time_col).orderBy(F.col("at_ts").asc_nulls_last())
+    """Clean content, parse the time, fill blanks; ordered by time with failures last.
+
+    Rows with equal times (all unparseable ones among them) may come in any
+    order, so a hash of the row is a secondary sort key: range partitioning
+    then splits a large group of equal times over several tasks.
+    """
+    cleaned = clean_reviews_unsorted(reviews, time_col)
+    spread = F.xxhash64(*[F.col(c) for c in cleaned.columns])
+    return cleaned.orderBy(F.col("at_ts").asc_nulls_last(), spread)
 
 
 def _likes() -> Column:

@@ -121,3 +121,13 @@ def test_census_trailing_dot_and_spaces(spark):
     groups = {r.age_group: r.people for r in census.age_groups(
         spark.createDataFrame([(a,) for a in [15, 16, 35, 70, 100, None]], "age int")).collect()}
     assert groups == {None: 3, "young": 1, "adult": 1, "retiree": 1}
+
+
+def test_exact_quantiles_with_a_dominant_value(spark):
+    # A third of the values are the same number; quantiles must still interpolate exactly.
+    values = [5.0] * 300 + [float(i) for i in range(600)]
+    df = spark.createDataFrame([(v,) for v in values], "value double").repartition(6)
+    probs = [0.1, 1 / 3, 0.5, 0.9]
+    got = {round(r.p, 9): r.value for r in exact_quantiles(df, "value", probs).collect()}
+    for p in probs:
+        assert close(got[round(p, 9)], float(np.percentile(values, p * 100)))
