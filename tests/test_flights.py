@@ -123,3 +123,25 @@ def test_feed_violations(spark, small_dir, loaded):
     got = {(r.change_id, r.rule)
            for r in flights.flight_feed_violations(read_table(spark, small_dir, "flight_feed")).collect()}
     assert got == want
+
+
+def test_second_run_consumes_only_new_changes(spark, small_dir, loaded):
+    from pyspark.sql import functions as F
+
+    feed = read_table(spark, small_dir, "flight_feed")
+    cut = feed.select(F.to_date("change_ts").alias("d")).distinct().orderBy("d").collect()
+    middle = cut[len(cut) // 2].d
+    wh = flights.FlightWarehouse(spark, new_output_dir(spark, "test-flights-two-runs"))
+    wh.run(feed.where(F.to_date("change_ts") < F.lit(middle)))
+    first_offset = wh.offset()
+    wh.run(feed)
+    assert wh.offset() > first_offset
+    staged = wh.table("staged_archive")
+    assert staged.count() == staged.select("change_id").distinct().count()
+    single = loaded[0]
+    assert sorted(r.change_id for r in staged.select("change_id").collect()) == \
+        sorted(r.change_id for r in single.table("staged_archive").select("change_id").collect())
+    assert wh.fact_view().exceptAll(single.fact_view()).count() == 0
+    assert single.fact_view().exceptAll(wh.fact_view()).count() == 0
+    log = wh.log()
+    assert log.count() == log.select("batch_date", "procedure_name").distinct().count()
