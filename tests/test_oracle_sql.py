@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import os
 
 import pytest
 
@@ -36,6 +37,8 @@ def connection(folder):
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_matches_reference_sql(spark, name, folder_name):
     folder = f"{data_root()}/{folder_name}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {folder_name} tables")
     con = connection(folder)
     df = job(name)(spark, folder)
     sql_rows = con.execute(oracle_queries()[name]).fetchall()
