@@ -4,11 +4,12 @@ Steps (each a distributed Spark job, lineage cut by the written tables):
 
 1. Block boundaries from header and terminator lines (``sources.dump``).
 2. Every data line is split into fields and written once, partitioned by its
-   table, with the expected and found field counts.  Monthly payment blocks
+   table, with the expected and found field counts and its block's layout id.  Monthly payment blocks
    (``payment_pYYYY_MM``) belong to table ``payment``.
-3. Each table's partition is read back, rows of the right width are cast to
-   the column types and written as that table's Parquet; rows of the wrong
-   width are written to a quarantine table.
+3. Each table's partition is read back; rows of the right width pick their
+   fields by position (per column layout), are cast to the column types and
+   written as that table's Parquet; rows of the wrong width are written to a
+   quarantine table.
 
 Results are memoized per session and input path, so the reports over the
 rental tables share one load.
@@ -105,22 +106,30 @@ def load_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> RentalLoad
              F.col("found").cast("int").alias("found"))
      .write.parquet(load.rejects_path))
 
-    # Column order per table, from the (tiny) block list.
-    layouts: dict[str, list[str]] = {}
-    for row in (blocks.select(dump.base_table_name(F.col("table_name")).alias("t"),
+    # Column lists per table and layout, from the (small) block list: one entry
+    # per distinct (table, column list), not per row.
+    layouts: dict[str, dict[int, list[str]]] = {}
+    order: dict[str, list[str]] = {}
+    for row in (blocks.select(dump.base_table_name(F.col("table_name")).alias("t"), "layout_id",
                               "columns", "dump_file", "start_no")
                 .orderBy("dump_file", "start_no").collect()):
-        names = layouts.setdefault(row["t"], [])
-        for name in row["columns"]:
-            if name not in names:
-                names.append(name)
+        layouts.setdefault(row["t"], {})[row["layout_id"]] = list(row["columns"])
+        names = order.setdefault(row["t"], [])
+        names.extend(n for n in row["columns"] if n not in names)
 
     writes = {}
-    for table, columns in sorted(layouts.items()):
-        part = written.where((F.col("table") == table) & (F.col("expected") == F.col("found")))
-        record = F.map_from_arrays("columns", F.transform("fields", dump.unescape_field))
-        typed = part.select(record.alias("record")).select(
-            *[typed_column(table, name, F.col("record")[name]) for name in columns])
+    for table, by_layout in sorted(layouts.items()):
+        valid = written.where((F.col("table") == table) & (F.col("expected") == F.col("found")))
+        parts = []
+        for layout_id, columns in by_layout.items():
+            position = {name: i for i, name in enumerate(columns)}
+            fields = [dump.unescape_field(F.get(F.col("fields"), position[name])) if name in position
+                      else F.lit(None).cast("string") for name in order[table]]
+            parts.append(valid.where(F.col("layout_id") == layout_id).select(
+                *[typed_column(table, name, field) for name, field in zip(order[table], fields)]))
+        typed = parts[0]
+        for part in parts[1:]:
+            typed = typed.unionByName(part)
         path = f"{out_dir}/{table}"
         writes[table] = (lambda df=typed, p=path: df.write.parquet(p))
         load.tables[table] = path

@@ -34,10 +34,12 @@ MAX_BROADCAST_BINS = 2_000_000
 
 
 def block_markers(lines: DataFrame) -> DataFrame:
-    """One row per block: dump_file, table_name, columns, start_no, end_no.
+    """One row per block: dump_file, table_name, columns, start_no, end_no, layout_id.
 
     ``end_no`` is the terminator's line number; a block without one runs to the
     next header or the end of the file (the file's last line number + 1).
+    ``layout_id`` identifies the block's table and column list, so data rows
+    carry a number instead of repeating the column names.
     """
     is_header = F.col("line").rlike(HEADER_PATTERN)
     markers = (
@@ -69,6 +71,7 @@ def block_markers(lines: DataFrame) -> DataFrame:
                     F.coalesce("next_header", "file_end")).alias("end_no"),
             F.col("next_end").isNotNull().alias("terminated"),
         )
+        .withColumn("layout_id", F.xxhash64(F.concat_ws(",", "table_name", "columns")))
     )
     return blocks
 
@@ -95,7 +98,7 @@ def unescape_field(field: Column) -> Column:
 def block_rows(spark: SparkSession, lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """Every data line inside a block, split into fields.
 
-    Columns: dump_file, line_no, table_name, columns, fields (raw, escaped),
+    Columns: dump_file, line_no, table_name, layout_id, fields (raw, escaped),
     expected, found.
     """
     bins = _bins(blocks)
@@ -108,7 +111,7 @@ def block_rows(spark: SparkSession, lines: DataFrame, blocks: DataFrame) -> Data
     )
     fields = F.split(tagged["line"], "\t", -1)
     return joined.select(
-        tagged["dump_file"], tagged["line_no"], bins["table_name"], bins["columns"],
+        tagged["dump_file"], tagged["line_no"], bins["table_name"], bins["layout_id"],
         fields.alias("fields"),
         F.size(bins["columns"]).alias("expected"),
         F.size(fields).alias("found"),
@@ -120,17 +123,6 @@ def base_table_name(table_name: Column) -> Column:
     return F.regexp_replace(table_name, r"^(\w+)_p\d{4}_\d{2}$", "$1")
 
 
-def parsed_records(rows: DataFrame) -> DataFrame:
-    """Valid rows as ``(table, block_name, dump_file, line_no, record map<col, value>)``."""
-    valid = rows.where(F.col("expected") == F.col("found"))
-    return valid.select(
-        base_table_name(F.col("table_name")).alias("table"),
-        F.col("table_name").alias("block_name"),
-        "dump_file", "line_no",
-        F.map_from_arrays("columns", F.transform("fields", unescape_field)).alias("record"),
-    )
-
-
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """Rows of the wrong width: dump_file, line_no, table_name, expected, found."""
     return rows.where(F.col("expected") != F.col("found")).select(

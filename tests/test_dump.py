@@ -51,3 +51,15 @@ def test_parse_blocks(spark, lines, bin_size, monkeypatch):
     assert rejects == [("category", 3, 2), ("payment_p2024_01", 6, 7)]
     status = rental_load.input_status(spark, lines, load).first()
     assert (status.lines, status.blocks, status.data_rows, status.usable) == (len(LINES), 4, 46, True)
+
+
+def test_column_order_may_differ_between_files(spark):
+    # Made-up dump files for the test: the same table with two column orders.
+    first = ["COPY public.category (category_id, name) FROM stdin;", "1\tAction", "\\."]
+    second = ["COPY public.category (name, category_id) FROM stdin;", "Drama\t2", "Noir\t3", "\\."]
+    rows = [("a.sql", i + 1, line) for i, line in enumerate(first)] + \
+           [("b.sql", i + 1, line) for i, line in enumerate(second)]
+    lines = spark.createDataFrame(rows, "dump_file string, line_no bigint, line string")
+    load = rental_load.load_dump(spark, lines, new_output_dir(spark, "test-dump-layouts"))
+    got = {r.category_id: r.name for r in spark.read.parquet(load.tables["category"]).collect()}
+    assert got == {1: "Action", 2: "Drama", 3: "Noir"}
