@@ -287,3 +287,14 @@ def daily_status_counts(warehouse: FlightWarehouse) -> DataFrame:
 
 def run_flights_daily_status(spark: SparkSession, folder: str) -> DataFrame:
     return daily_status_counts(loaded_warehouse(spark, folder))
+
+
+def passenger_history(state: DataFrame) -> DataFrame:
+    """Per passenger in an as-of state: flights and the first and last departure dates."""
+    return (state.where(F.col("passenger_id").isNotNull()).groupBy("passenger_id")
+            .agg(F.count(F.lit(1)).alias("flights"), F.min("departure_date").alias("first_departure"),
+                 F.max("departure_date").alias("last_departure")))
+
+
+def run_flights_passenger_history(spark: SparkSession, folder: str) -> DataFrame:
+    return passenger_history(flight_state_as_of(read_table(spark, folder, "flight_feed")))

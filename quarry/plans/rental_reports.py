@@ -299,6 +299,19 @@ def payments_monthly(spark: SparkSession, t: RentalTables, out_dir: str) -> Data
                  F.sum("amount").cast(MONEY).alias("total_amount")))
 
 
+def late_returns(t: RentalTables) -> DataFrame:
+    """Per customer: rentals returned after their allowed days, and the whole overdue days."""
+    days = F.floor((F.unix_seconds("return_date") - F.unix_seconds("rental_date")) / 86400)
+    overdue = days - F.col("rental_duration")
+    returned = (t.rental.where(F.col("return_date").isNotNull())
+                .select("customer_id", "inventory_id", "rental_date", "return_date")
+                .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
+                .join(t.film.select("film_id", "rental_duration"), "film_id")
+                .where(overdue > 0))
+    return returned.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("late_rentals"), F.sum(overdue).cast("bigint").alias("overdue_days"))
+
+
 def revenue_by_month_and_store(payments_by_month: DataFrame, t: RentalTables,
                                months: list[str] | None = None) -> DataFrame:
     """Payments per month and store holding the rented copy, from month-partitioned payments.

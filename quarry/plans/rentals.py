@@ -137,3 +137,7 @@ def run_rental_revenue_by_month_and_store(spark: SparkSession, folder: str) -> D
     path = new_output_dir(spark, "payments_by_month")
     reports.payments_monthly(spark, t, path)
     return reports.revenue_by_month_and_store(spark.read.parquet(path), t)
+
+
+def run_rental_late_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_returns(_tables(spark, folder))
