@@ -106,13 +106,14 @@ def load_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> RentalLoad
              F.col("found").cast("int").alias("found"))
      .write.parquet(load.rejects_path))
 
-    # Column lists per table and layout, from the (small) block list: one entry
-    # per distinct (table, column list), not per row.
+    # Column lists per table and layout: one entry per distinct (table, column
+    # list), however many files and blocks there are, in first-seen order.
     layouts: dict[str, dict[int, list[str]]] = {}
     order: dict[str, list[str]] = {}
-    for row in (blocks.select(dump.base_table_name(F.col("table_name")).alias("t"), "layout_id",
-                              "columns", "dump_file", "start_no")
-                .orderBy("dump_file", "start_no").collect()):
+    distinct_layouts = (blocks.groupBy(dump.base_table_name(F.col("table_name")).alias("t"), "layout_id", "columns")
+                        .agg(F.min(F.struct("dump_file", "start_no")).alias("first"))
+                        .orderBy("first").collect())
+    for row in distinct_layouts:
         layouts.setdefault(row["t"], {})[row["layout_id"]] = list(row["columns"])
         names = order.setdefault(row["t"], [])
         names.extend(n for n in row["columns"] if n not in names)

@@ -24,6 +24,18 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large clusters: many shuffle partitions that adaptive execution
+# coalesces to ~256 MB, 256 MB scan splits, and skew-join splitting of hot keys.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str = "local[8]", app: str = "quarry",
                   shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume: UTC, ANSI, AQE."""
