@@ -181,16 +181,27 @@ def apply_fact_files(fact: DataFrame | None, rows: DataFrame) -> DataFrame:
     return fact.unionByName(first.join(fact.select("order_id", "row_id"), ["order_id", "row_id"], "left_anti"))
 
 
-def fact_view(fact: DataFrame, customers: DataFrame, geography: DataFrame) -> DataFrame:
-    """Fact lines with the customer version containing the order date and the place's first version."""
+def fact_view(fact: DataFrame, customers: DataFrame, geography: DataFrame,
+              bind: str = "order_date", inclusive_end: bool = True) -> DataFrame:
+    """Fact lines with their customer version and the place's first version.
+
+    ``bind="order_date"`` picks the version whose validity contains the order
+    date (the end date counts when ``inclusive_end``); ``bind="current"`` binds
+    every line to the customer's current version whatever its date.
+    """
     versions = customers.select("customer_id", F.col("valid_from").alias("customer_valid_from"),
-                                F.col("valid_to").alias("__to"))
-    bound = fact.join(
-        versions,
-        (fact["customer_id"] == versions["customer_id"])
-        & (fact["order_date"] >= versions["customer_valid_from"])
-        & (versions["__to"].isNull() | (fact["order_date"] <= versions["__to"])),
-        "left").drop(versions["customer_id"]).drop("__to")
+                                F.col("valid_to").alias("__to"), F.col("is_current").alias("__current"))
+    if bind == "current":
+        cond = (fact["customer_id"] == versions["customer_id"]) & versions["__current"]
+    elif bind == "order_date":
+        before_end = (fact["order_date"] <= versions["__to"]) if inclusive_end \
+            else (fact["order_date"] < versions["__to"])
+        cond = ((fact["customer_id"] == versions["customer_id"])
+                & (fact["order_date"] >= versions["customer_valid_from"])
+                & (versions["__to"].isNull() | before_end))
+    else:
+        raise ValueError(f"unknown binding: {bind}")
+    bound = fact.join(versions, cond, "left").drop(versions["customer_id"]).drop("__to", "__current")
     first_geo = geography.groupBy(*PLACE).agg(F.min("valid_from").alias("geo_valid_from"))
     return bound.join(first_geo, PLACE, "left")
 
@@ -251,9 +262,13 @@ def stage_violations(stage: DataFrame) -> DataFrame:
 class RetailWarehouse:
     """Dimension, fact and mart tables of one retail warehouse, written per load."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bind: str = "order_date",
+                 inclusive_end: bool = True, new_products_in_later_files: bool = True):
         self.spark = spark
         self.root = root
+        self.bind = bind
+        self.inclusive_end = inclusive_end
+        self.new_products_in_later_files = new_products_in_later_files
         self.version = 0
         self.paths: dict[str, str] = {}
         self.loaded_files: set[str] = set()
@@ -290,20 +305,23 @@ class RetailWarehouse:
         updates = {
             "customers": apply_customer_files(self.table("customers"), rows),
             "geography": apply_geography_files(self.table("geography"), rows),
-            "products": apply_product_files(self.table("products"), rows),
+            "products": (apply_product_files(self.table("products"), rows)
+                         if self.new_products_in_later_files or self.table("products") is None
+                         else self.table("products")),
             "fact": apply_fact_files(self.table("fact"), rows),
         }
         paths = {name: f"{self.root}/v{self.version:04d}/{name}" for name in updates}
         run_concurrently({name: (lambda df=df, path=paths[name]: df.write.parquet(path))
                           for name, df in updates.items()})
         self.paths.update(paths)
-        view = fact_view(self.table("fact"), self.table("customers"), self.table("geography"))
+        view = self.view()
         self._write("mart", sales_mart(view, self.table("customers"), self.table("products"),
                                        self.table("geography")))
         self.loaded_files.update(fresh)
 
     def view(self) -> DataFrame:
-        return fact_view(self.table("fact"), self.table("customers"), self.table("geography"))
+        return fact_view(self.table("fact"), self.table("customers"), self.table("geography"),
+                         self.bind, self.inclusive_end)
 
 
 def initial_and_incremental(spark: SparkSession, stage: DataFrame, root: str) -> tuple[RetailWarehouse, DataFrame]:

@@ -149,3 +149,20 @@ def test_segment_sales_follow_versions(loaded):
         want[key] = want.get(key, 0) + 1
     got = {(r.order_year, r.segment): r.lines for r in retail.segment_sales(wh.table("mart")).collect()}
     assert got == want
+
+
+def test_binding_options(spark, small_dir):
+    stage = read_table(spark, small_dir, "retail_stage")
+    default = retail.RetailWarehouse(spark, new_output_dir(spark, "test-retail-default"))
+    default.load(stage)
+    current = retail.RetailWarehouse(spark, new_output_dir(spark, "test-retail-current"), bind="current")
+    current.load(stage)
+    view = current.view().join(current.table("customers").where("is_current")
+                               .select("customer_id", F.col("valid_from").alias("cur")), "customer_id")
+    assert view.where(F.col("customer_valid_from") != F.col("cur")).count() == 0
+    exclusive = retail.RetailWarehouse(spark, new_output_dir(spark, "test-retail-exclusive"), inclusive_end=False)
+    exclusive.load(stage)
+    closed_last_days = (default.view().join(default.table("customers").select(
+        "customer_id", F.col("valid_from").alias("customer_valid_from"), "valid_to"),
+        ["customer_id", "customer_valid_from"]).where(F.col("order_date") == F.col("valid_to")).count())
+    assert default.table("mart").count() - exclusive.table("mart").count() == closed_last_days
