@@ -246,12 +246,15 @@ def stage_violations(stage: DataFrame) -> DataFrame:
     simple = rows.select("source_file", "row_id", F.explode(F.filter(
         F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks]), lambda r: r.isNotNull()))
         .alias("rule"))
+    # "More than one distinct value" is min != max: one partially aggregated pass.
+    row_values = F.struct(*[F.col(c) for c in value_cols])
     conflicts = (stage.groupBy("source_file", "order_id", "row_id")
-                 .agg(F.count_distinct(F.struct(*[F.col(c) for c in value_cols])).alias("n"))
-                 .where(F.col("n") > 1)
+                 .agg(F.min(row_values).alias("lo"), F.max(row_values).alias("hi"))
+                 .where(F.col("lo") != F.col("hi"))
                  .select("source_file", "row_id", F.lit("conflicting_repeat").alias("rule")))
-    names = (stage.groupBy("product_id").agg(F.count_distinct("product_name").alias("n"))
-             .where(F.col("n") > 1).select("product_id"))
+    names = (stage.where(F.col("product_name").isNotNull()).groupBy("product_id")
+             .agg(F.min("product_name").alias("lo"), F.max("product_name").alias("hi"))
+             .where(F.col("lo") != F.col("hi")).select("product_id"))
     name_conflicts = stage.join(names, "product_id", "left_semi").select(
         "source_file", "row_id", F.lit("product_name_conflict").alias("rule"))
     return simple.unionByName(conflicts).unionByName(name_conflicts).distinct()
