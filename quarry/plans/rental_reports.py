@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import capitalize_first, term_positions
-from quarry.operators.relational import numbered_top_k, rank_at_most, rows_at_group_max
+from quarry.operators.relational import numbered_top_k, rows_at_group_max, top_n_with_ties
 from quarry.plans.rental_load import RentalTables
 
 MONEY = "decimal(18,2)"
@@ -87,7 +87,7 @@ def top_actors_in_category(t: RentalTables, category: str = "Children", n: int =
              .select("film_id"))
     counts = (t.film_actor.join(films, "film_id")
               .groupBy("actor_id").agg(F.count(F.lit(1)).alias("film_count")))
-    ranked = rank_at_most(counts, [F.col("film_count").desc()], n)
+    ranked = top_n_with_ties(counts, "film_count", n)
     return (ranked.join(t.actor.select("actor_id", "first_name", "last_name"), "actor_id", "left")
             .select("actor_id", "first_name", "last_name", "film_count",
                     F.col("rank").cast("int").alias("rank")))

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import columns
-from quarry.operators.relational import first_per_key, numbered_top_k, rank_at_most, rows_at_group_max
+from quarry.operators.relational import (first_per_key, numbered_top_k, rank_at_most, rows_at_group_max,
+                                         top_n_with_ties)
 from quarry.operators.ordering import global_row_number
 from quarry.operators.warehouse import assign_keys, insert_if_absent, merge_insert_only
 from quarry.sources import files
@@ -18,8 +19,10 @@ from quarry.sources import files
 
 def test_rank_with_ties_and_top_k(spark):
     df = spark.createDataFrame([(1, 9), (2, 7), (3, 7), (4, 7), (5, 5)], "id int, n int")
-    ranked = rank_at_most(df, [F.col("n").desc()], 3)
-    assert sorted(r.id for r in ranked.collect()) == [1, 2, 3, 4]
+    ranked = top_n_with_ties(df, "n", 3)
+    assert sorted((r.id, r.rank) for r in ranked.collect()) == [(1, 1), (2, 2), (3, 2), (4, 2)]
+    per_group = rank_at_most(df.withColumn("g", F.col("id") % 2), [F.col("n").desc()], 1, partition_by=["g"])
+    assert sorted(r.id for r in per_group.collect()) == [1, 2, 4]
     top = numbered_top_k(df, [F.col("n").desc(), F.col("id")], 3)
     assert [(r.rank, r.id) for r in top.orderBy("rank").collect()] == [(1, 1), (2, 2), (3, 3)]
 
@@ -113,3 +116,17 @@ def test_json_and_xml_round_trip(spark):
     assert sorted(back.collect()) == sorted(df.collect())
     with pytest.raises(ValueError):
         files.export_reports({"r": df}, "yaml", folder)
+
+
+@pytest.mark.parametrize("descending", [True, False])
+@pytest.mark.parametrize("n", [1, 2, 3, 5, 8])
+def test_top_n_with_ties_equals_window_rank(spark, n, descending):
+    from pyspark.sql.window import Window
+
+    rows = [(i, v) for i, v in enumerate([4, 4, 4, 2, 9, None, 2, 7, 7, None, 1])]
+    df = spark.createDataFrame(rows, "id int, v int")
+    order = F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()
+    want = {(r.id, r.rank) for r in df.withColumn("rank", F.rank().over(Window.orderBy(order)))
+            .where(F.col("rank") <= n).collect()}
+    got = {(r.id, r.rank) for r in top_n_with_ties(df, "v", n, descending=descending).collect()}
+    assert got == want
