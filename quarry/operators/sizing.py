@@ -1,4 +1,4 @@
-"""Size-checked broadcasting and lineage cuts.
+"""Size-checked broadcasting.
 
 A side is broadcast only after its row count is measured against a bound;
 above the bound the plan keeps a shuffled join.  Callers pass frames that are
@@ -20,7 +20,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
         return F.broadcast(df)
     return df
 
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
-    return df.checkpoint(eager=True)

@@ -70,3 +70,20 @@ def test_most_liked_and_short(spark, small_dir):
     assert got == likes
     short = sorted(r.reviewId for r in rows if len(r.content) < 5)
     assert sorted(r.reviewId for r in reviews.short_reviews(cleaned).collect()) == short
+
+
+def test_mean_likes_by_time_raw_and_day(spark, small_dir):
+    cleaned = reviews.clean_reviews_unsorted(read_table(spark, small_dir, "app_reviews"))
+    rows = cleaned.collect()
+    for grain in ("raw", "day"):
+        groups = {}
+        for r in rows:
+            key = r.at if grain == "raw" else (r.at_ts.date().isoformat() if r.at_ts else None)
+            groups.setdefault(key, []).append(None if r.thumbsUpCount == "-" else int(r.thumbsUpCount))
+        want = {k: (sum(v for v in vs if v is not None) / len([v for v in vs if v is not None])
+                    if any(v is not None for v in vs) else None, len(vs)) for k, vs in groups.items()}
+        got = {r.period: (r.mean_likes, r.records) for r in reviews.mean_likes_by_time(cleaned, grain).collect()}
+        assert got.keys() == want.keys()
+        for k in want:
+            assert got[k][1] == want[k][1]
+            assert (got[k][0] is None and want[k][0] is None) or abs(got[k][0] - want[k][0]) < 1e-9
