@@ -29,6 +29,13 @@ def calorie_values(lines: DataFrame) -> DataFrame:
             .select("line_no", "pos", F.col("tok").cast("double").alias("value")))
 
 
+def values_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Numeric tokens straight from comma-separated text files (one row per line)."""
+    from quarry.sources.files import text_lines
+
+    return calorie_values(text_lines(spark, path, "file").select("line_no", "line"))
+
+
 def threshold_profile(values: DataFrame, threshold: float = 60.0) -> DataFrame:
     """count, mean - threshold, exact median, share strictly above, population std."""
     median = exact_quantiles(values, "value", [0.5]).select(F.max("value"))

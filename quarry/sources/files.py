@@ -9,8 +9,11 @@ it was.  JSON keeps NULL fields.  XML writes a ``results`` root with one
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.operators.ordering import global_row_number
+
 CSV_EXACT = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -112,3 +115,21 @@ def export_reports(reports: dict[str, DataFrame], fmt: str, prefix: str) -> dict
         writers[fmt](df, path)
         paths[name] = path
     return paths
+
+
+def text_lines(spark: SparkSession, path: str, file_col: str = "dump_file") -> DataFrame:
+    """Lines of text files as ``(file, line_no, line)`` with 1-based line numbers per file.
+
+    Files are read in splits by many tasks.  Inside a split, lines keep their
+    order and get consecutive partition-local ids; ordering by (file, split
+    start, id) is therefore file order, and one distributed numbering minus
+    each file's first number gives the line number.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias(file_col),
+        F.col("_metadata.file_block_start").alias("__start"),
+        F.monotonically_increasing_id().alias("__id"), F.col("value").alias("line"))
+    numbered = global_row_number(raw, [F.col(file_col), F.col("__start"), F.col("__id")], "__n")
+    firsts = numbered.groupBy(file_col).agg(F.min("__n").alias("__first"))
+    return (numbered.join(firsts, file_col)
+            .select(file_col, (F.col("__n") - F.col("__first") + 1).alias("line_no"), "line"))

@@ -130,3 +130,20 @@ def test_top_n_with_ties_equals_window_rank(spark, n, descending):
             .where(F.col("rank") <= n).collect()}
     got = {(r.id, r.rank) for r in top_n_with_ties(df, "v", n, descending=descending).collect()}
     assert got == want
+
+
+def test_text_lines_number_every_line_across_splits(spark):
+    folder = tempfile.mkdtemp(prefix="quarry-text-")
+    # Made-up text files for the test, large enough to be read in several splits.
+    expected = {}
+    for name, count in [("a.sql", 3000), ("b.sql", 1700)]:
+        lines = [f"{name} line {i} " + "x" * (i % 50) for i in range(1, count + 1)]
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected.update({(name, i + 1): line for i, line in enumerate(lines)})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        got = {(r.dump_file, r.line_no): r.line for r in files.text_lines(spark, folder).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == expected

@@ -131,3 +131,17 @@ def test_exact_quantiles_with_a_dominant_value(spark):
     got = {round(r.p, 9): r.value for r in exact_quantiles(df, "value", probs).collect()}
     for p in probs:
         assert close(got[round(p, 9)], float(np.percentile(values, p * 100)))
+
+
+def test_values_from_text_file(spark, small_dir):
+    import os
+    import tempfile
+
+    lines = read_table(spark, small_dir, "calorie_lines").orderBy("line_no").collect()
+    folder = tempfile.mkdtemp(prefix="quarry-calories-")
+    with open(os.path.join(folder, "calories.txt"), "w") as fh:
+        fh.write("\n".join(r.line for r in lines) + "\n")
+    from_text = {(r.line_no, r.pos): r.value for r in calories.values_from_text(spark, folder).collect()}
+    from_table = {(r.line_no, r.pos): r.value
+                  for r in calories.calorie_values(read_table(spark, small_dir, "calorie_lines")).collect()}
+    assert from_text == from_table
