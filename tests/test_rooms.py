@@ -50,3 +50,27 @@ def test_load_rules_and_reports(spark):
     export = rooms.export_room_reports(spark, room_t, student_t, new_output_dir(spark, "test-export"))
     counts = {(r.report, r.format): r.rows_written for r in export.collect()}
     assert counts[("room_occupancy", "json")] == counts[("room_occupancy", "xml")] == 3
+
+
+def test_load_from_json_arrays(spark, small_dir):
+    import json
+    import os
+    import tempfile
+
+    from quarry.sources.files import json_records
+    from quarry.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="quarry-json-")
+    for name in ("rooms", "students"):
+        table = read_table(spark, small_dir, name)
+        records = [r.asDict() for r in table.orderBy("rec_no").collect()]
+        with open(os.path.join(folder, f"{name}.json"), "w") as fh:
+            json.dump(records, fh, ensure_ascii=False)
+    room_df = json_records(spark, f"{folder}/rooms.json", read_table(spark, small_dir, "rooms").schema)
+    student_df = json_records(spark, f"{folder}/students.json", read_table(spark, small_dir, "students").schema)
+    from_json = rooms.write_load(spark, room_df, student_df, new_output_dir(spark, "test-json-load"))
+    from_table = rooms.write_load(spark, read_table(spark, small_dir, "rooms"),
+                                  read_table(spark, small_dir, "students"), new_output_dir(spark, "test-table-load"))
+    for name in ("room", "student", "student_rejects"):
+        a, b = spark.read.parquet(from_json[name]), spark.read.parquet(from_table[name])
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -145,3 +145,16 @@ def test_values_from_text_file(spark, small_dir):
     from_table = {(r.line_no, r.pos): r.value
                   for r in calories.calorie_values(read_table(spark, small_dir, "calorie_lines")).collect()}
     assert from_text == from_table
+
+
+def test_declared_schema_matches_inference(spark, small_dir):
+    from quarry.sources.files import csv_inferred, csv_typed, csv_write
+
+    table = read_table(spark, small_dir, "salaries")
+    path = new_output_dir(spark, "test-salary-csv")
+    csv_write(table, path)
+    typed = csv_typed(spark, path, salaries.SALARY_SCHEMA)
+    assert typed.schema == table.schema or [f.dataType for f in typed.schema] == [f.dataType for f in table.schema]
+    assert typed.exceptAll(table).count() == 0 and table.exceptAll(typed).count() == 0
+    inferred = csv_inferred(spark, path)
+    assert salaries.salary_stats(inferred).first() == salaries.salary_stats(typed).first()
