@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.operators.warehouse import assign_keys, insert_if_absent, rows_for_role, state_as_of
-from quarry.session import new_output_dir
+from quarry.session import new_output_dir, run_concurrently
 from quarry.sources.tables import read_table
 
 RAW_COLUMNS = ["row_index", "passenger_id", "first_name", "last_name", "gender", "age", "nationality",
@@ -96,13 +96,19 @@ class FlightWarehouse:
     # Step 1 ---------------------------------------------------------------
     def raw_to_staging(self, feed: DataFrame, now: dt.datetime | None = None) -> None:
         run_id = self.offset()
-        changes = (distinct_changes(feed).where(F.col("change_id") > run_id)
-                   .withColumn("batch_date", F.to_date("change_ts")))
+        pending = (distinct_changes(feed).where(F.col("change_id") > run_id)
+                   .withColumn("batch_date", F.to_date("change_ts"))
+                   .withColumn("run_id", F.lit(run_id).cast("bigint")))
+        # The run's changes are deduplicated once and written; staging, its archive
+        # and the audit rows are then cheap reads of that table.
+        self._write_partitions(pending, "changes", ["run_id"])
+        changes = self.table("changes").where(F.col("run_id") == run_id)
         staged = changes.where(F.col("change_action") == "INSERT").select(
-            "change_id", "change_ts", *RAW_COLUMNS, "batch_date",
-            F.lit(run_id).cast("bigint").alias("run_id"))
-        self._write_partitions(staged, "staging", ["run_id"])
-        self._write_partitions(staged, "staged_archive", ["run_id"])
+            "change_id", "change_ts", *RAW_COLUMNS, "batch_date", "run_id")
+        run_concurrently({
+            "staging": lambda: self._write_partitions(staged, "staging", ["run_id"]),
+            "staged_archive": lambda: self._write_partitions(staged, "staged_archive", ["run_id"]),
+        })
         stamp = F.lit(now).cast("timestamp") if now else F.current_timestamp()
         log = (changes.groupBy("batch_date")
                .agg(F.count_if(F.col("change_action") == "INSERT").alias("rows_inserted"),
@@ -124,11 +130,7 @@ class FlightWarehouse:
         passengers = staged.where(F.col("passenger_id").isNotNull()).select(
             "passenger_id", "first_name", "last_name", "gender", F.col("age").cast("int").alias("age"),
             "nationality", "batch_date", "change_id")
-        self._add_members("dim_passenger", "passenger_key", passengers, ["passenger_id"], order,
-                          ["passenger_id", "first_name", "last_name", "gender", "age", "nationality"])
-
         pilots = staged.where(F.col("pilot_name").isNotNull()).select("pilot_name", "batch_date", "change_id")
-        self._add_members("dim_pilot", "pilot_key", pilots, ["pilot_name"], order, ["pilot_name"])
 
         departures = staged.where(F.col("airport_name").isNotNull()).select(
             "airport_name", F.col("airport_country_code").alias("airport_code"), "country_name",
@@ -137,9 +139,18 @@ class FlightWarehouse:
             F.col("arrival_airport").alias("airport_name"), F.lit(None).cast("string").alias("airport_code"),
             F.lit(None).cast("string").alias("country_name"), F.lit(None).cast("string").alias("continent"),
             "batch_date", F.lit(1).alias("stub"), "change_id")
-        self._add_members("dim_airport", "airport_key", departures.unionByName(stubs), ["airport_name"],
-                          [F.col("batch_date"), F.col("stub"), F.col("change_id")],
-                          ["airport_name", "airport_code", "country_name", "continent"])
+        # The three dimensions are independent, so their updates run as concurrent jobs.
+        run_concurrently({
+            "passengers": lambda: self._add_members(
+                "dim_passenger", "passenger_key", passengers, ["passenger_id"], order,
+                ["passenger_id", "first_name", "last_name", "gender", "age", "nationality"]),
+            "pilots": lambda: self._add_members("dim_pilot", "pilot_key", pilots, ["pilot_name"], order,
+                                                ["pilot_name"]),
+            "airports": lambda: self._add_members(
+                "dim_airport", "airport_key", departures.unionByName(stubs), ["airport_name"],
+                [F.col("batch_date"), F.col("stub"), F.col("change_id")],
+                ["airport_name", "airport_code", "country_name", "continent"]),
+        })
 
         run_id = staged.agg(F.max("run_id")).first()[0]
         fact = self.resolve_fact(staged).withColumn("run_id", F.lit(run_id).cast("bigint"))

@@ -100,11 +100,10 @@ def load_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> RentalLoad
     written = spark.read.parquet(load.rows_path)
 
     load.rejects_path = f"{out_dir}/_rejects"
-    (written.where(F.col("expected") != F.col("found"))
-     .select("dump_file", "line_no", "table_name", "table",
-             F.col("expected").cast("int").alias("expected"),
-             F.col("found").cast("int").alias("found"))
-     .write.parquet(load.rejects_path))
+    rejects = (written.where(F.col("expected") != F.col("found"))
+               .select("dump_file", "line_no", "table_name", "table",
+                       F.col("expected").cast("int").alias("expected"),
+                       F.col("found").cast("int").alias("found")))
 
     # Column lists per table and layout: one entry per distinct (table, column
     # list), however many files and blocks there are, in first-seen order.
@@ -118,7 +117,7 @@ def load_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> RentalLoad
         names = order.setdefault(row["t"], [])
         names.extend(n for n in row["columns"] if n not in names)
 
-    writes = {}
+    writes = {"_rejects": lambda: rejects.write.parquet(load.rejects_path)}
     for table, by_layout in sorted(layouts.items()):
         valid = written.where((F.col("table") == table) & (F.col("expected") == F.col("found")))
         parts = []
