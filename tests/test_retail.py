@@ -166,3 +166,36 @@ def test_binding_options(spark, small_dir):
         "customer_id", F.col("valid_from").alias("customer_valid_from"), "valid_to"),
         ["customer_id", "customer_valid_from"]).where(F.col("order_date") == F.col("valid_to")).count())
     assert default.table("mart").count() - exclusive.table("mart").count() == closed_last_days
+
+
+def test_initial_load_covers_first_file_only(loaded, spark, small_dir):
+    _, initial, _ = loaded
+    stage = read_table(spark, small_dir, "retail_stage")
+    first = stage.agg(F.min("source_file")).first()[0]
+    first_rows = stage.where(F.col("source_file") == first).toPandas()
+    customers, _, _, lines = sequential_load(first_rows)
+    got = {(r.order_id, r.row_id): (r.customer_id, r.customer_version_from) for r in initial.collect()}
+    assert set(got) == lines
+    for (order_id, row_id), (cid, version_from) in got.items():
+        assert version_from in {v["valid_from"] for v in customers[cid]}
+
+
+def test_lines_dated_before_first_version(spark):
+    # Made-up order lines for the test: the second file brings a line dated before
+    # the customer's first version.
+    cols = ("row_id bigint, order_id string, order_date string, ship_date string, ship_mode string, "
+            "customer_id string, customer_name string, segment string, country string, city string, "
+            "state string, postal_code string, region string, product_id string, category string, "
+            "sub_category string, product_name string, sales decimal(18,4), quantity int, "
+            "discount decimal(18,4), profit decimal(18,4), source_file string")
+    from decimal import Decimal
+    base = ["Standard", "C-1", "Ann", "Consumer", "US", "Town", "ST", "1", "East", "P-1", "Cat", "Sub", "Thing",
+            Decimal("1"), 1, Decimal("0"), Decimal("1")]
+    rows = [(1, "O-1", "3/10/2016", "3/12/2016", *base, "orders_2016_q1.csv"),
+            (2, "O-2", "1/5/2016", "1/7/2016", *base, "orders_2016_q2.csv")]
+    stage = spark.createDataFrame(rows, cols)
+    wh = retail.RetailWarehouse(spark, new_output_dir(spark, "test-retail-early"))
+    wh.load(stage)
+    missing = retail.facts_without_version(wh.view(), wh.table("customers")).collect()
+    assert [(r.order_id, r.first_valid_from) for r in missing] == [("O-2", dt.date(2016, 3, 10))]
+    assert {r.order_id for r in wh.table("mart").collect()} == {"O-1"}
