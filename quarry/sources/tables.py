@@ -8,3 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Store a query result as a table (create-as-select) and return the stored table."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def empty_like(df: DataFrame, path: str) -> DataFrame:
+    """An empty table with the same schema (a view created before its first refresh)."""
+    df.limit(0).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def reload(df: DataFrame, path: str) -> DataFrame:
+    """Truncate and reload a stored table with ``df``'s rows.
+
+    ``df`` must not read ``path`` itself; the new rows replace the old ones.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -147,3 +147,15 @@ def test_text_lines_number_every_line_across_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == expected
+
+
+def test_materialize_empty_copy_and_reload(spark):
+    from quarry.session import new_output_dir
+    from quarry.sources import tables
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    root = new_output_dir(spark, "test-materialize")
+    assert tables.materialize(df, f"{root}/stored").count() == 2
+    empty = tables.empty_like(df, f"{root}/view")
+    assert empty.count() == 0 and empty.schema == df.schema
+    assert tables.reload(df.where("id = 2"), f"{root}/view").collect()[0].v == "b"
