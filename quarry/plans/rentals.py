@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.plans import rental_load as load
 from quarry.plans import rental_reports as reports
 from quarry.session import new_output_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import materialize, read_table
 
 AUDITED_TABLES = ["language", "country", "city", "actor", "category", "staff", "store", "address",
                   "customer", "film", "film_actor", "film_category", "inventory", "rental", "payment"]
@@ -95,9 +95,8 @@ def run_film_list_capitalized(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per category, stored as a table (the materialized view) and read back."""
-    path = new_output_dir(spark, "sales_by_category")
-    reports.sales_by_category(_tables(spark, folder)).write.parquet(path)
-    return spark.read.parquet(path)
+    return materialize(reports.sales_by_category(_tables(spark, folder)),
+                       new_output_dir(spark, "sales_by_category"))
 
 
 def run_sales_by_store(spark: SparkSession, folder: str) -> DataFrame:
