@@ -144,6 +144,7 @@ def apply_customer_files(versions: DataFrame | None, rows: DataFrame) -> DataFra
 # Products and geography -----------------------------------------------------
 
 def apply_product_files(products: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Products after the files in ``rows``: unseen ids enter from their first file's least row_id."""
     first = first_per_key(rows.select("product_id", "category", "sub_category", "product_name",
                                       "source_file", "row_id"),
                           ["product_id"], [F.col("source_file"), F.col("row_id")])
@@ -154,6 +155,7 @@ def apply_product_files(products: DataFrame | None, rows: DataFrame) -> DataFram
 
 
 def apply_geography_files(geography: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Geography versions after the files in ``rows``: one per place and new earliest date per file."""
     per_file = (rows.where(F.col("order_date").isNotNull())
                 .groupBy(*PLACE, "source_file")
                 .agg(F.min("order_date").alias("first_date"),
@@ -207,12 +209,14 @@ def fact_view(fact: DataFrame, customers: DataFrame, geography: DataFrame,
 
 
 def orders_fact(view: DataFrame) -> DataFrame:
+    """The order-line fact with its customer and place version dates."""
     return view.select("order_id", "row_id", "order_date", "ship_date", "ship_mode", "customer_id",
                        "customer_valid_from", "product_id", "geo_valid_from", "sales", "quantity",
                        "discount", "profit")
 
 
 def sales_mart(view: DataFrame, customers: DataFrame, products: DataFrame, geography: DataFrame) -> DataFrame:
+    """Flat mart: lines with a customer version, joined to that version, the product and the place."""
     cust = customers.select("customer_id", F.col("valid_from").alias("customer_valid_from"),
                             "customer_name", "segment", F.col("valid_to").alias("customer_version_to"))
     geo = geography.select(*PLACE, F.col("valid_from").alias("geo_valid_from"), "postal_code")
@@ -226,6 +230,7 @@ def sales_mart(view: DataFrame, customers: DataFrame, products: DataFrame, geogr
 
 
 def facts_without_version(view: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines dated before their customer's first version, with that version's start."""
     first = customers.groupBy("customer_id").agg(F.min("valid_from").alias("first_valid_from"))
     return (view.where(F.col("customer_valid_from").isNull()).join(first, "customer_id", "left")
             .select("order_id", "row_id", "customer_id", "order_date", "first_valid_from"))
