@@ -30,7 +30,8 @@ from quarry.operators.sizing import broadcast_if_small
 HEADER_PATTERN = r"^COPY\s+(?:\w+\.)?(\w+)\s*\(([^)]*)\)\s+FROM\s+stdin;\s*$"
 TERMINATOR = "\\."
 LINES_PER_BIN = 1 << 16
-MAX_BROADCAST_BINS = 2_000_000
+# About 100 bytes per bin row: at most ~50 MB is broadcast, else the join shuffles.
+MAX_BROADCAST_BINS = 500_000
 
 
 def block_markers(lines: DataFrame) -> DataFrame:
@@ -77,10 +78,12 @@ def block_markers(lines: DataFrame) -> DataFrame:
 
 
 def _bins(blocks: DataFrame) -> DataFrame:
-    return blocks.withColumn(
-        "bin",
+    """One small row per (block, line bin): only the scalars the line join needs."""
+    return blocks.select(
+        "dump_file", "table_name", "layout_id", "start_no", "end_no",
+        F.size("columns").alias("expected"),
         F.explode(F.sequence(F.floor(F.col("start_no") / LINES_PER_BIN),
-                             F.floor(F.col("end_no") / LINES_PER_BIN))),
+                             F.floor(F.col("end_no") / LINES_PER_BIN))).alias("bin"),
     )
 
 
@@ -113,7 +116,7 @@ def block_rows(spark: SparkSession, lines: DataFrame, blocks: DataFrame) -> Data
     return joined.select(
         tagged["dump_file"], tagged["line_no"], bins["table_name"], bins["layout_id"],
         fields.alias("fields"),
-        F.size(bins["columns"]).alias("expected"),
+        bins["expected"],
         F.size(fields).alias("found"),
     )
 

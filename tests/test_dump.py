@@ -35,9 +35,11 @@ def lines(spark):
                                  "dump_file string, line_no bigint, line string")
 
 
+@pytest.mark.parametrize("broadcast_bins", [500_000, 0])
 @pytest.mark.parametrize("bin_size", [1 << 16, 4])
-def test_parse_blocks(spark, lines, bin_size, monkeypatch):
+def test_parse_blocks(spark, lines, bin_size, broadcast_bins, monkeypatch):
     monkeypatch.setattr(dump, "LINES_PER_BIN", bin_size)
+    monkeypatch.setattr(dump, "MAX_BROADCAST_BINS", broadcast_bins)
     load = rental_load.load_dump(spark, lines, new_output_dir(spark, "test-dump"))
     summary = {r.table_name: (r.rows_loaded, r.rows_rejected)
                for r in rental_load.load_summary(spark, load).collect()}
