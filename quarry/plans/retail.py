@@ -42,6 +42,24 @@ FACT_COLUMNS = ["order_id", "row_id", "order_date", "ship_date", "ship_mode", "c
                 *PLACE, "sales", "quantity", "discount", "profit", "source_file"]
 
 
+ORDER_FILE_SCHEMA = ("row_id BIGINT, order_id STRING, order_date STRING, ship_date STRING, ship_mode STRING, "
+                     "customer_id STRING, customer_name STRING, segment STRING, country STRING, city STRING, "
+                     "state STRING, postal_code STRING, region STRING, product_id STRING, category STRING, "
+                     "sub_category STRING, product_name STRING, sales DECIMAL(18,4), quantity INT, "
+                     "discount DECIMAL(18,4), profit DECIMAL(18,4)")
+
+
+def read_order_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Quoted order CSV files bound to the stage schema; a malformed row aborts the read.
+
+    Each row is tagged with the name of the file it came from (``source_file``).
+    """
+    from quarry.sources.files import csv_typed
+
+    rows = csv_typed(spark, path, ORDER_FILE_SCHEMA, mode="FAILFAST", encoding=encoding)
+    return rows.withColumn("source_file", F.col("_metadata.file_name"))
+
+
 def typed_stage(stage: DataFrame) -> DataFrame:
     """Stage rows with parsed order and ship dates."""
     return stage.withColumn("order_date_text", F.col("order_date")).withColumn(

@@ -199,3 +199,27 @@ def test_lines_dated_before_first_version(spark):
     missing = retail.facts_without_version(wh.view(), wh.table("customers")).collect()
     assert [(r.order_id, r.first_valid_from) for r in missing] == [("O-2", dt.date(2016, 3, 10))]
     assert {r.order_id for r in wh.table("mart").collect()} == {"O-1"}
+
+
+def test_order_files_round_trip_and_fail_fast(spark, small_dir):
+    import os
+    import tempfile
+
+    from quarry.sources.files import csv_write
+
+    stage = read_table(spark, small_dir, "retail_stage")
+    first = stage.agg(F.min("source_file")).first()[0]
+    rows = stage.where(F.col("source_file") == first)
+    folder = new_output_dir(spark, "test-order-files")
+    csv_write(rows.drop("source_file"), folder)
+    back = retail.read_order_files(spark, folder).drop("source_file")
+    assert back.exceptAll(rows.drop("source_file")).count() == 0
+    assert rows.drop("source_file").exceptAll(back).count() == 0
+
+    broken = tempfile.mkdtemp(prefix="quarry-broken-")
+    # Made-up malformed order file for the test: a quantity that is not a number.
+    with open(os.path.join(broken, "orders_2099_q1.csv"), "w") as fh:
+        fh.write(",".join(c.split()[0] for c in retail.ORDER_FILE_SCHEMA.split(", ")) + "\n")
+        fh.write("1,O-1,1/1/2099,1/2/2099,Std,C-1,Ann,Consumer,US,Town,ST,1,East,P-1,Cat,Sub,Thing,1.0,many,0,1\n")
+    with pytest.raises(Exception):
+        retail.read_order_files(spark, broken).collect()
