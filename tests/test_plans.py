@@ -48,3 +48,21 @@ def test_month_filter_prunes_payment_partitions(spark, small_dir):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = plan_text(rentals.run_top_revenue_category(spark, small_dir))
     assert "ReadSchema: struct<rental_id:bigint,amount:decimal(5,2)>" in plan
+
+
+def test_hot_key_operators_aggregate_before_shuffling(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.relational import first_per_key, last_per_key, rows_at_group_max
+
+    # A third of the rows share one key.
+    df = spark.range(0, 3000, 1, 6).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+    first = first_per_key(df, ["k"], [F.col("v")])
+    last = last_per_key(df, ["k"], [F.col("v")])
+    top = rows_at_group_max(df, ["k"], "v")
+    assert {r.k: r.v for r in first.collect()}[0] == 0
+    assert {r.k: r.v for r in last.collect()}[0] == 2997
+    assert top.where("k = 0").collect()[0].v == 2997
+    for frame, fn in [(first, "partial_min_by"), (last, "partial_max_by"), (top, "partial_max")]:
+        assert fn in plan_text(frame)
