@@ -19,7 +19,9 @@ written with dynamic partition overwrite, and the log (which holds the
 offset) is written last, so a run that dies midway is simply rerun: it starts
 from the same offset, replaces the same partitions, and repeats nothing.
 Partitioning by run rather than by batch date keeps the file count at one
-set per run instead of one per task and date.
+set per run instead of one per task and date.  The only data ever replaced
+is the warehouse's own: a rerun's run partitions and the staging folder its
+own first step filled.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from quarry.functions.dates import parse_timestamp
 from quarry.functions.text import UNICODE_SPACE, clean_text
 from quarry.operators.relational import numbered_top_k
 from quarry.session import new_output_dir
-from quarry.sources.files import csv_write, json_write
+from quarry.sources.files import csv_write, next_version_path, read_documents, replace_documents
 from quarry.sources.tables import read_table
 
 # Formats accepted for the review time, tried in order.
@@ -87,21 +87,22 @@ def input_ready(df: DataFrame) -> bool:
     return not df.isEmpty()
 
 
-def ingest_reviews(spark: SparkSession, reviews: DataFrame, cleaned_path: str,
-                   collection_path: str) -> DataFrame:
-    """Clean an arrived review file and replace the document collection with it.
+def ingest_reviews(spark: SparkSession, reviews: DataFrame, root: str) -> DataFrame:
+    """Clean an arrived review file and make the result the document collection.
 
-    Skips the run when the input has no rows.  Writes the cleaned file sorted by
-    review time (CSV), then overwrites the collection (JSON Lines) from the same
-    cleaned rows, so running twice on one file yields the same collection.
+    Skips the run when the input has no rows.  Otherwise writes the cleaned file
+    sorted by review time (CSV, under ``root/cleaned``) and a new version of the
+    collection (JSON Lines, under ``root/collection``) from the same cleaned
+    rows, and returns the collection's newest version.  Running twice on one
+    file yields the same collection content.
     """
+    schema = clean_reviews_unsorted(reviews).schema
     if not input_ready(reviews):
-        return spark.createDataFrame([], clean_reviews_unsorted(reviews).schema)
+        return spark.createDataFrame([], schema)
     cleaned = clean_reviews(reviews)
-    csv_write(cleaned, cleaned_path)
-    json_write(cleaned, collection_path)
-    return spark.read.schema(cleaned.schema).json(collection_path).orderBy(
-        F.col("at_ts").asc_nulls_last())
+    csv_write(cleaned, next_version_path(spark, f"{root}/cleaned"))
+    replace_documents(cleaned, f"{root}/collection")
+    return read_documents(spark, f"{root}/collection", schema).orderBy(F.col("at_ts").asc_nulls_last())
 
 
 def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +126,4 @@ def run_mean_likes_by_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_reviews_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    out = new_output_dir(spark, "reviews")
-    return ingest_reviews(spark, read_table(spark, folder, "app_reviews"),
-                          f"{out}/cleaned_csv", f"{out}/collection")
+    return ingest_reviews(spark, read_table(spark, folder, "app_reviews"), new_output_dir(spark, "reviews"))

@@ -4,6 +4,11 @@ CSV is written and read with leading and trailing white space preserved and
 NULL distinct from the empty string, so a round trip leaves every value as
 it was.  JSON keeps NULL fields.  XML writes a ``results`` root with one
 ``item`` element per row.
+
+Writers never delete: they refuse to write over an existing path.  A
+document collection is "replaced" by writing a new numbered version beside
+the old ones; readers take the newest, so they never see a half-written
+collection.
 """
 
 from __future__ import annotations
@@ -25,9 +30,9 @@ CSV_EXACT = {
 
 
 def csv_write(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with headered CSV; one file only when asked (small results)."""
+    """Headered CSV at a new ``path``; one file only when asked (small results)."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_EXACT).csv(path)
+    out.write.mode("errorifexists").options(**CSV_EXACT).csv(path)
 
 
 def csv_strings(spark: SparkSession, path: str) -> DataFrame:
@@ -69,12 +74,46 @@ def input_status(spark: SparkSession, path: str, fmt: str = "csv") -> str:
     return "empty" if df.isEmpty() else "ready"
 
 
-def replace_documents(df: DataFrame, target: str, fmt: str = "json") -> None:
-    """Replace a whole document collection with the table's records."""
-    writer = df.write.mode("overwrite")
+VERSION_PREFIX = "version="
+
+
+def collection_versions(spark: SparkSession, root: str) -> list[str]:
+    """Version folders under a collection root, oldest first."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    return sorted(n for n in names if n.startswith(VERSION_PREFIX))
+
+
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """Path of the version after the newest one under ``root``."""
+    versions = collection_versions(spark, root)
+    number = int(versions[-1][len(VERSION_PREFIX):]) + 1 if versions else 1
+    return f"{root.rstrip('/')}/{VERSION_PREFIX}{number:010d}"
+
+
+def replace_documents(df: DataFrame, root: str, fmt: str = "json") -> str:
+    """Make ``df``'s records the collection's content by writing its next version.
+
+    Returns the new version's path; earlier versions stay untouched.
+    """
+    path = next_version_path(df.sparkSession, root)
+    writer = df.write.mode("errorifexists")
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "false")
-    writer.format(fmt).save(target)
+    writer.format(fmt).save(path)
+    return path
+
+
+def read_documents(spark: SparkSession, root: str, schema: StructType | str, fmt: str = "json") -> DataFrame:
+    """The newest version of a document collection (empty when there is none)."""
+    versions = collection_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(f"{root.rstrip('/')}/{versions[-1]}")
 
 
 def csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -83,8 +122,8 @@ def csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 
 def json_write(df: DataFrame, path: str) -> None:
-    """JSON Lines, UTF-8, NULL fields kept, dates as ISO text."""
-    (df.write.mode("overwrite").option("ignoreNullFields", "false")
+    """JSON Lines at a new ``path``: UTF-8, NULL fields kept, dates as ISO text."""
+    (df.write.mode("errorifexists").option("ignoreNullFields", "false")
      .option("dateFormat", "yyyy-MM-dd").json(path))
 
 
@@ -95,8 +134,8 @@ def json_records(spark: SparkSession, path: str, schema: StructType | str,
 
 
 def xml_write(df: DataFrame, path: str) -> None:
-    """``<results>`` root, one ``<item>`` per row, one child per non-null column."""
-    (df.write.mode("overwrite").format("xml").option("rootTag", "results")
+    """XML at a new ``path``: ``<results>`` root, one ``<item>`` per row, a child per non-null column."""
+    (df.write.mode("errorifexists").format("xml").option("rootTag", "results")
      .option("rowTag", "item").option("dateFormat", "yyyy-MM-dd").save(path))
 
 

@@ -21,11 +21,3 @@ def empty_like(df: DataFrame, path: str) -> DataFrame:
     df.limit(0).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
-
-def reload(df: DataFrame, path: str) -> DataFrame:
-    """Truncate and reload a stored table with ``df``'s rows.
-
-    ``df`` must not read ``path`` itself; the new rows replace the old ones.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -9,8 +9,8 @@ its output instead of adding to it.  The checkpoint records which files were
 consumed, so each file is processed once across restarts.
 
 ``start_publication_stream`` watches a folder of published cleaned datasets;
-every micro-batch replaces the document collection with the newest
-publication it contains.
+every micro-batch makes the newest publication it contains the collection's
+next version (older versions stay; readers take the newest).
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quarry.plans.reviews import clean_reviews_unsorted
-from quarry.sources.files import json_write
+from quarry.sources.files import replace_documents
 
 
 def start_arrival_stream(spark: SparkSession, landing_dir: str, schema: StructType,
@@ -60,7 +60,7 @@ def start_publication_stream(spark: SparkSession, publications_dir: str, schema:
         newest = batch.agg(F.max("publication")).first()[0]
         if newest is None:
             return
-        json_write(batch.where(F.col("publication") == newest).drop("publication"), collection_dir)
+        replace_documents(batch.where(F.col("publication") == newest).drop("publication"), collection_dir)
 
     return (stream.writeStream.foreachBatch(replace)
             .option("checkpointLocation", checkpoint_dir)

@@ -111,11 +111,16 @@ def test_json_and_xml_round_trip(spark):
     paths = files.export_reports({"r": df}, "json", folder)
     back = spark.read.schema(df.schema).json(paths["r"])
     assert sorted(back.collect()) == sorted(df.collect())
-    paths = files.export_reports({"r": df}, "xml", folder)
+    paths = files.export_reports({"r": df}, "xml", f"{folder}/xml")
     back = files.xml_records(spark, paths["r"], df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
     with pytest.raises(ValueError):
         files.export_reports({"r": df}, "yaml", folder)
+    root = f"{folder}/collection"
+    files.replace_documents(df, root)
+    files.replace_documents(df.where("id = 1"), root)
+    assert [r.id for r in files.read_documents(spark, root, df.schema).collect()] == [1]
+    assert len(files.collection_versions(spark, root)) == 2
 
 
 @pytest.mark.parametrize("descending", [True, False])
@@ -149,7 +154,7 @@ def test_text_lines_number_every_line_across_splits(spark):
     assert got == expected
 
 
-def test_materialize_empty_copy_and_reload(spark):
+def test_materialize_and_empty_copy(spark):
     from quarry.session import new_output_dir
     from quarry.sources import tables
 
@@ -158,4 +163,5 @@ def test_materialize_empty_copy_and_reload(spark):
     assert tables.materialize(df, f"{root}/stored").count() == 2
     empty = tables.empty_like(df, f"{root}/view")
     assert empty.count() == 0 and empty.schema == df.schema
-    assert tables.reload(df.where("id = 2"), f"{root}/view").collect()[0].v == "b"
+    with pytest.raises(Exception):
+        tables.materialize(df, f"{root}/stored")

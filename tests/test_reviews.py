@@ -53,11 +53,15 @@ def test_blank_cells_become_dash_and_order(spark):
 def test_ingest_skips_empty_input_and_replaces_collection(spark, small_dir):
     reviews_df = read_table(spark, small_dir, "app_reviews")
     out = new_output_dir(spark, "test-ingest")
-    empty = reviews.ingest_reviews(spark, reviews_df.limit(0), f"{out}/csv", f"{out}/docs")
+    empty = reviews.ingest_reviews(spark, reviews_df.limit(0), out)
     assert empty.count() == 0
-    first = reviews.ingest_reviews(spark, reviews_df, f"{out}/csv", f"{out}/docs").count()
-    again = reviews.ingest_reviews(spark, reviews_df, f"{out}/csv", f"{out}/docs").count()
-    assert first == again == reviews_df.count()
+    first = reviews.ingest_reviews(spark, reviews_df, out)
+    first_rows = first.collect()
+    again = reviews.ingest_reviews(spark, reviews_df, out)
+    assert len(first_rows) == reviews_df.count()
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, first_rows), key=repr)
+    half = reviews.ingest_reviews(spark, reviews_df.limit(10), out)
+    assert half.count() == 10
 
 
 def test_most_liked_and_short(spark, small_dir):
