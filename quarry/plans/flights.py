@@ -98,7 +98,7 @@ class FlightWarehouse:
     # Step 1 ---------------------------------------------------------------
     def raw_to_staging(self, feed: DataFrame, now: dt.datetime | None = None) -> None:
         run_id = self.offset()
-        pending = (distinct_changes(feed).where(F.col("change_id") > run_id)
+        pending = (distinct_changes(feed.where(F.col("change_id") > run_id))
                    .withColumn("batch_date", F.to_date("change_ts"))
                    .withColumn("run_id", F.lit(run_id).cast("bigint")))
         # The run's changes are deduplicated once and written; staging, its archive
@@ -216,7 +216,9 @@ class FlightWarehouse:
 
 def flight_state_as_of(feed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The raw table at ``as_of``: per row_index the latest change decides (INSERT after DELETE)."""
-    changes = distinct_changes(feed).where(F.col("change_ts") <= F.lit(as_of).cast("timestamp"))
+    # Repeated deliveries of a change are identical rows, so filtering before the
+    # deduplication is equivalent and lets the time filter reach the Parquet scan.
+    changes = distinct_changes(feed.where(F.col("change_ts") <= F.lit(as_of).cast("timestamp")))
     action_rank = F.when(F.col("change_action") == "INSERT", 1).otherwise(0)
     history = changes.select("row_index", "change_ts", action_rank.alias("action_rank"), "change_id",
                              "change_action", "passenger_id", "departure_date", "flight_status")

@@ -66,3 +66,10 @@ def test_hot_key_operators_aggregate_before_shuffling(spark):
     assert top.where("k = 0").collect()[0].v == 2997
     for frame, fn in [(first, "partial_min_by"), (last, "partial_max_by"), (top, "partial_max")]:
         assert fn in plan_text(frame)
+
+
+def test_as_of_filter_reaches_the_scan(spark, small_dir):
+    from quarry.plans import flights
+
+    plan = plan_text(flights.run_flight_state_as_of(spark, small_dir))
+    assert "PushedFilters: [IsNotNull(change_ts), LessThanOrEqual(change_ts" in plan
