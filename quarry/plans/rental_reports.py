@@ -282,8 +282,10 @@ def rewards_report(t: RentalTables, min_count: int = 7, min_amount: Decimal = De
         raise ValueError("rewards thresholds must be non-zero")
     start = F.trunc(F.add_months(F.lit(as_of), -3), "month")
     end = F.last_day(start)
-    day = F.to_date("payment_date")
-    qualifying = (t.payment.where((day >= start) & (day <= end))
+    # First to last day inclusive, as a half-open timestamp range the scan can filter on.
+    in_month = ((F.col("payment_date") >= start.cast("timestamp"))
+                & (F.col("payment_date") < F.date_add(end, 1).cast("timestamp")))
+    qualifying = (t.payment.where(in_month)
                   .groupBy("customer_id")
                   .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
                   .where((F.col("n") > min_count) & (F.col("total") > F.lit(Decimal(min_amount)))))

@@ -73,3 +73,18 @@ def test_as_of_filter_reaches_the_scan(spark, small_dir):
 
     plan = plan_text(flights.run_flight_state_as_of(spark, small_dir))
     assert "PushedFilters: [IsNotNull(change_ts), LessThanOrEqual(change_ts" in plan
+
+
+def formatted_plan(df) -> str:
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain("formatted")
+    return buffer.getvalue()
+
+
+def test_month_window_reaches_the_scan(spark, small_dir):
+    plan = formatted_plan(rentals.run_rewards_report(spark, small_dir))
+    assert "GreaterThanOrEqual(payment_date,2024-03-01" in plan and "LessThan(payment_date,2024-04-01" in plan
