@@ -146,17 +146,22 @@ def apply_customer_files(versions: DataFrame | None, rows: DataFrame) -> DataFra
                    F.col("cur_from"), F.array().cast(CLOSED_TYPE))
     final = (per_customer.join(current, "customer_id", "left")
              .select("customer_id", F.aggregate("files", start, _apply_file).alias("s")))
-    closed = final.select("customer_id", F.inline("s.closed")).select(
-        "customer_id", F.col("name").alias("customer_name"), "segment", "valid_from", "valid_to",
-        F.lit(False).alias("is_current"))
-    now_current = final.select(
-        "customer_id", F.col("s.name").alias("customer_name"), F.col("s.segment").alias("segment"),
-        F.col("s.valid_from").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
-        F.lit(True).alias("is_current"))
+    # Closed versions and the current one come out of one array, so the fold
+    # runs once per customer.
+    def version(name, segment, start, end, current) -> Column:
+        return F.named_struct(F.lit("customer_name"), name, F.lit("segment"), segment,
+                              F.lit("valid_from"), start, F.lit("valid_to"), end,
+                              F.lit("is_current"), current)
+
+    versions_out = F.array_append(
+        F.transform("s.closed", lambda c: version(c["name"], c["segment"], c["valid_from"], c["valid_to"],
+                                                  F.lit(False))),
+        version(F.col("s.name"), F.col("s.segment"), F.col("s.valid_from"), F.lit(None).cast("date"),
+                F.lit(True)))
+    folded = final.select("customer_id", F.inline(versions_out))
     touched = per_customer.select("customer_id")
     untouched_current = versions.where("is_current").join(touched, "customer_id", "left_anti")
-    return (versions.where(~F.col("is_current")).unionByName(untouched_current)
-            .unionByName(closed).unionByName(now_current))
+    return versions.where(~F.col("is_current")).unionByName(untouched_current).unionByName(folded)
 
 
 # Products and geography -----------------------------------------------------
