@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import age_years, iso_date_prefix
 from quarry.operators.relational import first_per_key, numbered_top_k
-from quarry.session import new_output_dir
+from quarry.session import new_output_dir, run_concurrently
 from quarry.sources.files import export_reports
 from quarry.sources.tables import read_table
 
@@ -61,8 +61,8 @@ def write_load(spark: SparkSession, rooms: DataFrame, students: DataFrame, out_d
     loaded_rooms.write.parquet(paths["room"])
     room_table = spark.read.parquet(paths["room"])
     loaded, rejected = load_students(students, room_table)
-    loaded.write.parquet(paths["student"])
-    rejected.write.parquet(paths["student_rejects"])
+    run_concurrently({"student": lambda: loaded.write.parquet(paths["student"]),
+                      "student_rejects": lambda: rejected.write.parquet(paths["student_rejects"])})
     return paths
 
 

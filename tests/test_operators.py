@@ -165,3 +165,14 @@ def test_materialize_and_empty_copy(spark):
     assert empty.count() == 0 and empty.schema == df.schema
     with pytest.raises(Exception):
         tables.materialize(df, f"{root}/stored")
+
+
+def test_job_registry_and_command_line(spark, small_dir):
+    from quarry import jobs
+    from quarry.session import new_output_dir
+
+    registry = jobs.registry()
+    assert {"top_revenue_category", "retail_sales_mart", "clean_reviews"} <= set(registry)
+    out = new_output_dir(spark, "test-cli")
+    jobs.main(["count_by_sex", small_dir, out])
+    assert spark.read.parquet(out).count() == 2
