@@ -28,6 +28,11 @@ def clean_text(col: Column, letters: str = REVIEW_LETTERS,
     return F.regexp_replace(spaced, "^ | $", "")
 
 
+def trim_space(col: Column) -> Column:
+    """Remove leading and trailing white space of any kind (Unicode-aware, like str.strip)."""
+    return F.regexp_replace(col, f"(?U)^[{UNICODE_SPACE}]+|[{UNICODE_SPACE}]+$", "")
+
+
 def capitalize_first(col: Column) -> Column:
     """First character upper case, all the rest lower case (one word, not initcap)."""
     return F.concat(F.upper(F.substring(col, 1, 1)), F.lower(F.substring(col, 2, 1 << 30)))

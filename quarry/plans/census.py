@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
+from quarry.functions.text import trim_space
 from quarry.sources.tables import read_table
 
 HIGH_INCOME = ">50K"
@@ -31,7 +32,7 @@ def clean_census(df: DataFrame) -> DataFrame:
     for field in df.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, StringType):
-            c = F.trim(c)
+            c = trim_space(c)
             if field.name == "salary":
                 c = F.regexp_replace(c, r"\.$", "")
         cols.append(c.alias(field.name))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import age_years, iso_date_prefix
+from quarry.functions.text import trim_space
 from quarry.operators.relational import first_per_key, numbered_top_k
 from quarry.session import new_output_dir, run_concurrently
 from quarry.sources.files import export_reports
@@ -32,7 +33,7 @@ def check_students(students: DataFrame, rooms: DataFrame) -> DataFrame:
     """Students with parsed fields and the first rule each breaks (NULL when valid)."""
     room_ids = rooms.select(F.col("id").alias("__room")).distinct()
     birthday = iso_date_prefix(F.col("birthday"))
-    sex = F.upper(F.trim(F.col("sex")))
+    sex = F.upper(trim_space(F.col("sex")))
     checked = (students.join(room_ids, students["room"] == room_ids["__room"], "left")
                .select("rec_no", "id", "name", F.col("birthday").alias("birthday_text"),
                        birthday.alias("birthday"), sex.alias("sex"), F.col("sex").alias("sex_text"),

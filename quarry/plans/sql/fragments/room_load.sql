@@ -2,10 +2,10 @@
 WITH room AS (SELECT id, arg_min(name, rec_no) AS name FROM rooms GROUP BY id),
 checked AS (
     SELECT s.rec_no, s.id, s.name, TRY_CAST(substr(s.birthday, 1, 10) AS DATE) AS birthday,
-           upper(trim(s.sex)) AS sex, s.room
+           upper(regexp_replace(s.sex, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS sex, s.room
     FROM students s
     WHERE TRY_CAST(substr(s.birthday, 1, 10) AS DATE) IS NOT NULL
-      AND upper(trim(s.sex)) IN ('M', 'F')
+      AND upper(regexp_replace(s.sex, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) IN ('M', 'F')
       AND (s.room IS NULL OR s.room IN (SELECT id FROM room))
 ),
 student AS (
