@@ -2,8 +2,8 @@
 
 A side is broadcast only after its row count is measured against a bound;
 above the bound the plan keeps a shuffled join.  Callers pass frames that are
-already materialized (checkpointed or read from a written table), so the
-count is cheap and the plan is not computed twice.
+cheap to count: read from a written table, or derived from the incoming batch
+rather than from the accumulated history.
 """
 
 from __future__ import annotations

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_us_date
 from quarry.operators.relational import first_per_key
+from quarry.operators.sizing import broadcast_if_small
 from quarry.session import new_output_dir, run_concurrently
 from quarry.sources.tables import read_table
 
@@ -195,15 +196,27 @@ def apply_geography_files(geography: DataFrame | None, rows: DataFrame) -> DataF
 
 # Fact and mart --------------------------------------------------------------
 
+LINE_KEY = ["order_id", "row_id"]
+# Incoming line keys up to this many rows are broadcast to filter the loaded
+# fact's keys map-side (about 50 bytes a key); larger batches use a shuffled join.
+MAX_BROADCAST_LINE_KEYS = 2_000_000
+
+
 def apply_fact_files(fact: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Lines not loaded yet, each from its first file (ties inside a file: least values)."""
+    """Lines not loaded yet, each from its first file (ties inside a file: least values).
+
+    Already-loaded lines are found by filtering the fact's key columns with the
+    incoming keys; when those are few (one file's worth) they are broadcast, so
+    the loaded fact is scanned but never shuffled.
+    """
     lines = rows.select(*FACT_COLUMNS)
-    others = [c for c in FACT_COLUMNS if c not in ("order_id", "row_id")]
-    first = first_per_key(lines, ["order_id", "row_id"],
-                          [F.col("source_file"), F.struct(*[F.col(c) for c in others])])
+    others = [c for c in FACT_COLUMNS if c not in LINE_KEY]
+    first = first_per_key(lines, LINE_KEY, [F.col("source_file"), F.struct(*[F.col(c) for c in others])])
     if fact is None:
         return first
-    return fact.unionByName(first.join(fact.select("order_id", "row_id"), ["order_id", "row_id"], "left_anti"))
+    incoming = broadcast_if_small(rows.select(*LINE_KEY).distinct(), MAX_BROADCAST_LINE_KEYS)
+    seen = fact.select(*LINE_KEY).join(incoming, LINE_KEY, "left_semi")
+    return fact.unionByName(first.join(seen, LINE_KEY, "left_anti"))
 
 
 def fact_view(fact: DataFrame, customers: DataFrame, geography: DataFrame,
