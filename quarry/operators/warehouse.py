@@ -28,12 +28,19 @@ def assign_keys(new_rows: DataFrame, existing: DataFrame | None, key: str,
 
 
 def insert_if_absent(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
-                     order: Sequence[Column]) -> DataFrame:
-    """Rows to insert: the first incoming row per key whose key the target lacks."""
+                     order: Sequence[Column], max_broadcast_keys: int = 2_000_000) -> DataFrame:
+    """Rows to insert: the first incoming row per key whose key the target lacks.
+
+    The target's keys are filtered by the incoming keys (broadcast when their
+    counted number is under the bound), so a large dimension is scanned but not
+    shuffled for each small batch.
+    """
     first = first_per_key(source, keys, order)
     if target is None:
         return first
-    return first.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    incoming = broadcast_if_small(first.select(*keys), max_broadcast_keys)
+    known = target.select(*keys).join(incoming, list(keys), "left_semi").distinct()
+    return first.join(known, list(keys), "left_anti")
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
