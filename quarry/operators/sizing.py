@@ -20,3 +20,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
         return F.broadcast(df)
     return df
 
+
+
+def broadcast_if_bounded(df: DataFrame, bound: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast when ``bound`` (which has at least as many rows) is small.
+
+    Useful when ``df`` is a distinct or aggregate of ``bound``: counting the
+    plain input is a cheap scan, while counting ``df`` would run its shuffle.
+    """
+    if bound.count() <= max_rows:
+        return F.broadcast(df)
+    return df

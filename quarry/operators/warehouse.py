@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ordering import global_row_number
 from quarry.operators.relational import first_per_key, last_per_key
-from quarry.operators.sizing import broadcast_if_small
+from quarry.operators.sizing import broadcast_if_bounded, broadcast_if_small
 
 
 def assign_keys(new_rows: DataFrame, existing: DataFrame | None, key: str,
@@ -38,7 +38,7 @@ def insert_if_absent(target: DataFrame | None, source: DataFrame, keys: Sequence
     first = first_per_key(source, keys, order)
     if target is None:
         return first
-    incoming = broadcast_if_small(first.select(*keys), max_broadcast_keys)
+    incoming = broadcast_if_bounded(first.select(*keys), source, max_broadcast_keys)
     known = target.select(*keys).join(incoming, list(keys), "left_semi").distinct()
     return first.join(known, list(keys), "left_anti")
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_us_date
 from quarry.operators.relational import first_per_key
-from quarry.operators.sizing import broadcast_if_small
+from quarry.operators.sizing import broadcast_if_bounded
 from quarry.session import new_output_dir, run_concurrently
 from quarry.sources.tables import read_table
 
@@ -214,7 +214,7 @@ def apply_fact_files(fact: DataFrame | None, rows: DataFrame) -> DataFrame:
     first = first_per_key(lines, LINE_KEY, [F.col("source_file"), F.struct(*[F.col(c) for c in others])])
     if fact is None:
         return first
-    incoming = broadcast_if_small(rows.select(*LINE_KEY).distinct(), MAX_BROADCAST_LINE_KEYS)
+    incoming = broadcast_if_bounded(rows.select(*LINE_KEY).distinct(), rows, MAX_BROADCAST_LINE_KEYS)
     seen = fact.select(*LINE_KEY).join(incoming, LINE_KEY, "left_semi")
     return fact.unionByName(first.join(seen, LINE_KEY, "left_anti"))
 
