@@ -72,3 +72,39 @@ def test_loaded_plus_rejected_equals_data_rows(spark, small_dir):
         F.sum(F.col("rows_loaded") + F.col("rows_rejected"))).first()[0]
     status = rentals.run_rental_input_status(spark, small_dir).agg(F.sum("data_rows")).first()[0]
     assert summary == status
+
+
+line = st.tuples(st.sampled_from(["C-1", "C-2"]), st.sampled_from(["Ann", "Ann ", "Bo"]),
+                 st.sampled_from(["Consumer", "Corporate"]), st.integers(1, 20), st.integers(0, 3))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(line, min_size=1, max_size=14))
+def test_customer_history_matches_file_by_file_rules(spark, lines):
+    # Made-up order lines for the test: customer, name, segment, day of March 2016, file number.
+    import datetime as dt
+    from decimal import Decimal
+
+    from quarry.plans import retail
+    from quarry.session import new_output_dir
+    from tests.test_retail import sequential_load
+
+    cols = ("row_id bigint, order_id string, order_date string, ship_date string, ship_mode string, "
+            "customer_id string, customer_name string, segment string, country string, city string, "
+            "state string, postal_code string, region string, product_id string, category string, "
+            "sub_category string, product_name string, sales decimal(18,4), quantity int, "
+            "discount decimal(18,4), profit decimal(18,4), source_file string")
+    rows = [(i, f"O-{i}", f"3/{day}/2016", f"3/{day}/2016", "Std", cid, name, segment, "US", "Town", "ST", "1",
+             "East", "P-1", "Cat", "Sub", "Thing", Decimal("1"), 1, Decimal("0"), Decimal("1"),
+             f"orders_2016_q{f}.csv")
+            for i, (cid, name, segment, day, f) in enumerate(lines)]
+    stage = spark.createDataFrame(rows, cols)
+    wh = retail.RetailWarehouse(spark, new_output_dir(spark, "prop-retail"))
+    wh.load(stage)
+    customers, _, _, _ = sequential_load(stage.toPandas())
+    got = {(r.customer_id, r.valid_from): (r.customer_name, r.segment, r.valid_to, r.is_current)
+           for r in wh.table("customers").collect()}
+    want = {(cid, v["valid_from"]): (v["name"], v["segment"], v["valid_to"], v["valid_to"] is None)
+            for cid, versions in customers.items() for v in versions}
+    assert got == want
+    assert all(isinstance(k[1], dt.date) for k in got)
