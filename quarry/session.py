@@ -2,13 +2,13 @@
 
 Jobs that write intermediate or final tables put them under the session's
 checkpoint folder (``spark.checkpoint.dir``), which on a cluster is a shared
-file system every executor can reach.  Nothing here falls back to a
-machine-local temporary folder: if the session names no checkpoint folder,
-the caller must set one.
+file system every executor can reach.  Only a session that runs in one process
+may do without; it gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,22 +51,19 @@ def build_session(master: str = "local[8]", app: str = "quarry",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session for checkpoints and written tables."""
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            try:
-                spark.sparkContext.setCheckpointDir(root)
-            except Exception:
-                pass
+    """The shared folder named by the session for checkpoints and written tables.
+
+    A session that runs in this process alone (``local[...]``) gets a temporary
+    folder if it names none; a cluster must name one that all executors share.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for written tables")
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for written tables")
+        root = tempfile.mkdtemp(prefix="quarry-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
