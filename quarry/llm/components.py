@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 
 def _least_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("least"))
@@ -27,6 +29,7 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     splitting.  Every round is checkpointed, so lost executors cost one round.
     """
     a, b = F.col("a").cast("long"), F.col("b").cast("long")
+    checkpoint_root(links.sparkSession)
     links = (links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
              .filter("a is not null and b is not null and a <> b").distinct().checkpoint())
     state = _fingerprint(links)
