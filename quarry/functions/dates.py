@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -29,3 +30,8 @@ def age_years(birth: Column, as_of: Column) -> Column:
 def iso_date_prefix(text: Column) -> Column:
     """The date in the first 10 characters (yyyy-MM-dd); NULL when not a real date."""
     return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+
+
+def utc_time(moment: dt.datetime) -> Column:
+    """A timestamp literal; a ``moment`` without a zone is UTC whatever the machine's zone."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc))

@@ -119,10 +119,15 @@ def _runs(vals: Column) -> Column:
     n = F.size(vals)
     starts = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
                       lambda i: (n > 0) & ((i == 1) | (F.get(vals, i - 1) != F.get(vals, i - 2))))
-    return F.transform(starts, lambda s, k: F.struct(
-        (k + 1).cast("int").alias("run_no"),
-        F.element_at(vals, s).alias("value"),
-        (F.coalesce(F.get(starts, k + 1), n + 1) - s).cast("int").alias("length")))
+
+    def runs(found: Column) -> Column:
+        return F.transform(found, lambda s, k: F.struct(
+            (k + 1).cast("int").alias("run_no"),
+            F.element_at(vals, s).alias("value"),
+            (F.coalesce(F.get(found, k + 1), n + 1) - s).cast("int").alias("length")))
+
+    # The one-element transform finds the starts once instead of once per run.
+    return F.get(F.transform(F.array(starts), runs), 0)
 
 
 def equal_runs(arrays: DataFrame) -> DataFrame:
@@ -131,9 +136,9 @@ def equal_runs(arrays: DataFrame) -> DataFrame:
 
 
 def value_frequencies(arrays: DataFrame) -> DataFrame:
-    """Occurrences of each distinct value per row (runs of the sorted row)."""
-    runs = arrays.select("array_id", "row_idx", F.inline(_runs(F.array_sort("vals"))))
-    return runs.select("array_id", "row_idx", "value", F.col("length").alias("frequency"))
+    """Occurrences of each distinct value per row."""
+    return (arrays.select("array_id", "row_idx", F.explode("vals").alias("value"))
+            .groupBy("array_id", "row_idx", "value").agg(F.count("*").cast("int").alias("frequency")))
 
 
 def distinct_matrix_rows(arrays: DataFrame) -> DataFrame:

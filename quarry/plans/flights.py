@@ -1,27 +1,23 @@
 """Flight change feed to a star schema: staging, dimensions, fact, audit log.
 
-The feed is a change table (``change_id`` is its offset).  A run consumes
-every change after the stored offset, split into daily batches by the UTC
-date of ``change_ts``:
+The feed is a change table.  A run consumes every change not consumed before,
+split into daily batches by the UTC date of ``change_ts``:
 
 * raw to staging: each batch's INSERT changes (update inserts included) are
   staged; one audit row per batch records the staged count.
 * staging to analytics: passenger, pilot and airport dimensions gain their
   unseen natural keys (attributes of the key's earliest row), the fact gets
-  one row per staged row with resolved surrogate keys, an audit row per batch
-  records the fact count, and staging is emptied.
+  one row per staged row with resolved surrogate keys, and an audit row per
+  batch records the fact count.
 
 All batches of a run are processed set-based in one plan.  That equals
 processing them one by one: dimensions are insert-only and a key's first
-batch and row are found with a partially aggregated ``min_by``.  Staging, fact
-and log are partitioned by ``run_id`` (the offset the run started from) and
-written with dynamic partition overwrite, and the log (which holds the
-offset) is written last, so a run that dies midway is simply rerun: it starts
-from the same offset, replaces the same partitions, and repeats nothing.
-Partitioning by run rather than by batch date keeps the file count at one
-set per run instead of one per task and date.  The only data ever replaced
-is the warehouse's own: a rerun's run partitions and the staging folder its
-own first step filled.
+batch and row are found with a partially aggregated ``min_by``.  Changes,
+staged rows, fact and log are partitioned by ``run_id``, and each step writes
+its log rows last.  A change counts as consumed, and a run's staged rows as
+loaded, once the log says so.  A run that stops midway is therefore finished by
+the next one, which replaces the same partitions and repeats nothing, whatever
+has arrived since and in whatever order.
 """
 
 from __future__ import annotations
@@ -33,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.functions.dates import utc_time
 from quarry.operators.warehouse import assign_keys, insert_if_absent, rows_for_role, state_as_of
 from quarry.session import new_output_dir, run_concurrently
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_version
 
 RAW_COLUMNS = ["row_index", "passenger_id", "first_name", "last_name", "gender", "age", "nationality",
                "airport_name", "airport_country_code", "country_name", "airport_continent", "continents",
@@ -75,8 +72,13 @@ class FlightWarehouse:
             raise
 
     def log(self) -> DataFrame:
+        """One row per batch and step; a batch whose changes came in several runs counts them all."""
         log = self._read("etl_log")
-        return log if log is not None else self.spark.createDataFrame([], LOG_SCHEMA)
+        if log is None:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return log.groupBy("batch_date", "procedure_name", "table_name").agg(
+            F.sum("rows_inserted").alias("rows_inserted"), F.sum("rows_updated").alias("rows_updated"),
+            F.max("last_change_id").alias("last_change_id"), F.max("log_timestamp").alias("log_timestamp"))
 
     def table(self, name: str) -> DataFrame | None:
         return self._read(name)
@@ -85,32 +87,38 @@ class FlightWarehouse:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*by).parquet(self.path(name)))
 
-    def _append_log(self, rows: DataFrame, run_id: int) -> None:
-        rows = rows.withColumn("run_id", F.lit(run_id).cast("bigint"))
+    def _append_log(self, rows: DataFrame) -> None:
         self._write_partitions(rows.coalesce(1), "etl_log", ["run_id", "procedure_name"])
 
     def offset(self) -> int:
-        """Last change_id consumed by a completed staging step (-1 before the first run)."""
-        value = self.log().where(F.col("procedure_name") == STAGE_STEP[0]).agg(
-            F.max("last_change_id")).first()[0]
+        """Highest change_id consumed by a completed staging step (-1 before the first run)."""
+        value = self.runs().agg(F.max("last_change_id")).first()[0]
         return -1 if value is None else int(value)
 
+    def runs(self, step: tuple[str, str] = STAGE_STEP) -> DataFrame:
+        """Log rows of a step, with their run."""
+        log = self._read("etl_log")
+        if log is None:
+            log = self.spark.createDataFrame([], f"{LOG_SCHEMA}, run_id BIGINT")
+        return log.where(F.col("procedure_name") == step[0])
+
     # Step 1 ---------------------------------------------------------------
     def raw_to_staging(self, feed: DataFrame, now: dt.datetime | None = None) -> None:
-        run_id = self.offset()
-        pending = (distinct_changes(feed.where(F.col("change_id") > run_id))
-                   .withColumn("batch_date", F.to_date("change_ts"))
+        done = self.runs().select("run_id").distinct()
+        run_id = int(done.agg(F.coalesce(F.max("run_id") + 1, F.lit(0))).first()[0])
+        consumed = self.table("changes")
+        if consumed is not None:
+            known = consumed.join(done, "run_id", "left_semi").select("change_id")
+            feed = feed.join(known, "change_id", "left_anti")
+        pending = (distinct_changes(feed).withColumn("batch_date", F.to_date("change_ts"))
                    .withColumn("run_id", F.lit(run_id).cast("bigint")))
-        # The run's changes are deduplicated once and written; staging, its archive
+        # The run's changes are deduplicated once and written; the staged rows
         # and the audit rows are then cheap reads of that table.
         self._write_partitions(pending, "changes", ["run_id"])
         changes = self.table("changes").where(F.col("run_id") == run_id)
         staged = changes.where(F.col("change_action") == "INSERT").select(
             "change_id", "change_ts", *RAW_COLUMNS, "batch_date", "run_id")
-        run_concurrently({
-            "staging": lambda: self._write_partitions(staged, "staging", ["run_id"]),
-            "staged_archive": lambda: self._write_partitions(staged, "staged_archive", ["run_id"]),
-        })
+        self._write_partitions(staged, "staged_archive", ["run_id"])
         stamp = F.lit(now).cast("timestamp") if now else F.current_timestamp()
         log = (changes.groupBy("batch_date")
                .agg(F.count_if(F.col("change_action") == "INSERT").alias("rows_inserted"),
@@ -118,15 +126,17 @@ class FlightWarehouse:
                .select("batch_date", F.lit(STAGE_STEP[0]).alias("procedure_name"),
                        F.lit(STAGE_STEP[1]).alias("table_name"), "rows_inserted",
                        F.lit(None).cast("bigint").alias("rows_updated"), "last_change_id",
-                       stamp.alias("log_timestamp")))
-        self._append_log(log, run_id)
+                       stamp.alias("log_timestamp"), F.lit(run_id).cast("bigint").alias("run_id")))
+        self._append_log(log)
 
     # Step 2 ---------------------------------------------------------------
     def staging_to_analytics(self, now: dt.datetime | None = None) -> None:
-        staged = self.table("staging")
-        if staged is None or staged.isEmpty():
+        """Load the staged rows of every run that has no log row of this step yet."""
+        work = self.runs().join(self.runs(ANALYTICS_STEP).select("run_id").distinct(), "run_id", "left_anti")
+        archive = self.table("staged_archive")
+        if archive is None or work.isEmpty():
             return
-        # Every batch of the run gets an audit row for this step, 0 when it staged nothing.
+        staged = archive.join(work.select("run_id").distinct(), "run_id", "left_semi")
         order = [F.col("batch_date"), F.col("change_id")]
 
         passengers = staged.where(F.col("passenger_id").isNotNull()).select(
@@ -154,23 +164,19 @@ class FlightWarehouse:
                 ["airport_name", "airport_code", "country_name", "continent"]),
         })
 
-        run_id = staged.agg(F.max("run_id")).first()[0]
-        fact = self.resolve_fact(staged).withColumn("run_id", F.lit(run_id).cast("bigint"))
-        self._write_partitions(fact, "fact_flights", ["run_id"])
+        self._write_partitions(self.resolve_fact(staged), "fact_flights", ["run_id"])
         stamp = F.lit(now).cast("timestamp") if now else F.current_timestamp()
-        written = self.table("fact_flights").where(F.col("run_id") == run_id)
-        counts = written.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows_inserted"))
-        batches = self.log().where((F.col("run_id") == run_id)
-                                   & (F.col("procedure_name") == STAGE_STEP[0]))
-        log = (batches.select("batch_date", "last_change_id").join(counts, "batch_date", "left")
+        counts = (self.table("fact_flights").groupBy("run_id", "batch_date")
+                  .agg(F.count(F.lit(1)).alias("facts")))
+        # Every batch of a run gets an audit row for this step, 0 when it staged nothing.
+        log = (work.select("run_id", "batch_date", "last_change_id").join(counts, ["run_id", "batch_date"], "left")
                .select("batch_date", F.lit(ANALYTICS_STEP[0]).alias("procedure_name"),
                        F.lit(ANALYTICS_STEP[1]).alias("table_name"),
-                       F.coalesce("rows_inserted", F.lit(0)).cast("bigint").alias("rows_inserted"),
+                       F.coalesce("facts", F.lit(0)).cast("bigint").alias("rows_inserted"),
                        F.lit(None).cast("bigint").alias("rows_updated"), "last_change_id",
-                       stamp.alias("log_timestamp")))
-        self._append_log(log, run_id)
-        # Staging was filled by this warehouse's own step 1; empty it for the next run.
-        staged.limit(0).write.mode("overwrite").partitionBy("run_id").parquet(self.path("staging"))
+                       stamp.alias("log_timestamp"), "run_id"))
+        # The log cannot be read and written at once; it has one row per batch.
+        self._append_log(self.spark.createDataFrame(log.collect(), log.schema))
 
     def _add_members(self, name: str, key: str, candidates: DataFrame, natural: list[str], order,
                      attributes: list[str]) -> None:
@@ -190,7 +196,7 @@ class FlightWarehouse:
                 .join(dep, staged["airport_name"] == dep["__dep"], "left")
                 .join(arr, staged["arrival_airport"] == arr["__arr"], "left")
                 .select("change_id", "passenger_key", "departure_airport_key", "arrival_airport_key",
-                        "pilot_key", "departure_date", "flight_status", "ticket_type", "batch_date"))
+                        "pilot_key", "departure_date", "flight_status", "ticket_type", "batch_date", "run_id"))
 
     def fact_view(self) -> DataFrame:
         """Fact rows with natural keys and the departure airport's continent."""
@@ -218,7 +224,7 @@ def flight_state_as_of(feed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> D
     """The raw table at ``as_of``: per row_index the latest change decides (INSERT after DELETE)."""
     # Repeated deliveries of a change are identical rows, so filtering before the
     # deduplication is equivalent and lets the time filter reach the Parquet scan.
-    changes = distinct_changes(feed.where(F.col("change_ts") <= F.lit(as_of).cast("timestamp")))
+    changes = distinct_changes(feed.where(F.col("change_ts") <= utc_time(as_of)))
     action_rank = F.when(F.col("change_action") == "INSERT", 1).otherwise(0)
     history = changes.select("row_index", "change_ts", action_rank.alias("action_rank"), "change_id",
                              "change_action", "passenger_id", "departure_date", "flight_status")
@@ -248,12 +254,12 @@ def flight_feed_violations(feed: DataFrame) -> DataFrame:
     return distinct_changes(feed).select("change_id", F.explode(broken).alias("rule"))
 
 
-_WAREHOUSES: dict[tuple[str, str], FlightWarehouse] = {}
+_WAREHOUSES: dict[tuple[str, str, str], FlightWarehouse] = {}
 
 
 def loaded_warehouse(spark: SparkSession, folder: str) -> FlightWarehouse:
     """Warehouse after one run over ``<folder>/flight_feed``, built once per session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), table_version(spark, folder, "flight_feed"))
     if key not in _WAREHOUSES:
         wh = FlightWarehouse(spark, new_output_dir(spark, "flights"))
         wh.run(read_table(spark, folder, "flight_feed"))

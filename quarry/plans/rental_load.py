@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.session import new_output_dir, run_concurrently
 from quarry.sources import dump
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_version
 
 # Column types of the rental schema that are not plain text.  Every column
 # ending in ``_id`` is a 64-bit id.
@@ -82,7 +82,7 @@ class RentalLoad:
     rejects_path: str = ""
 
 
-_LOADS: dict[tuple[str, str], RentalLoad] = {}
+_LOADS: dict[tuple[str, str, str], RentalLoad] = {}
 
 
 def load_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> RentalLoad:
@@ -139,7 +139,7 @@ def load_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> RentalLoad
 
 def load_dump_cached(spark: SparkSession, sf_dir: str) -> RentalLoad:
     """Load ``<sf_dir>/rental_dump.parquet`` once per session and reuse the result."""
-    key = (spark.sparkContext.applicationId, sf_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, sf_dir.rstrip("/"), table_version(spark, sf_dir, "rental_dump"))
     if key not in _LOADS:
         lines = read_table(spark, sf_dir, "rental_dump")
         _LOADS[key] = load_dump(spark, lines, new_output_dir(spark, "rental"))
@@ -166,11 +166,11 @@ class RentalTables:
         return self._frames[name]
 
 
-_TABLES: dict[tuple[str, str], RentalTables] = {}
+_TABLES: dict[tuple[str, str, str], RentalTables] = {}
 
 
 def rental_tables(spark: SparkSession, sf_dir: str) -> RentalTables:
-    key = (spark.sparkContext.applicationId, sf_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, sf_dir.rstrip("/"), table_version(spark, sf_dir, "rental_dump"))
     if key not in _TABLES:
         _TABLES[key] = RentalTables(spark, load_dump_cached(spark, sf_dir))
     return _TABLES[key]

@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import utc_time
 from quarry.functions.text import capitalize_first, term_positions
 from quarry.operators.relational import numbered_top_k, rows_at_group_max, top_n_with_ties
 from quarry.plans.rental_load import RentalTables
@@ -85,7 +86,7 @@ def top_actors_in_category(t: RentalTables, category: str = "Children", n: int =
     films = (t.film_category.join(t.category.where(F.col("name") == category)
                                   .select("category_id"), "category_id", "left_semi")
              .select("film_id"))
-    counts = (t.film_actor.join(films, "film_id")
+    counts = (t.film_actor.join(films, "film_id", "left_semi")
               .groupBy("actor_id").agg(F.count(F.lit(1)).alias("film_count")))
     ranked = top_n_with_ties(counts, "film_count", n)
     return (ranked.join(t.actor.select("actor_id", "first_name", "last_name"), "actor_id", "left")
@@ -255,7 +256,7 @@ def inventory_held_by_customer(t: RentalTables) -> DataFrame:
 
 def customer_balance(t: RentalTables, as_of: dt.datetime = dt.datetime(2024, 9, 1)) -> DataFrame:
     """Fees plus whole overdue days minus payments, all up to ``as_of`` (UTC)."""
-    cutoff = F.lit(as_of).cast("timestamp")
+    cutoff = utc_time(as_of)
     rentals = (t.rental.where(F.col("rental_date") <= cutoff)
                .select("customer_id", "inventory_id", "rental_date", "return_date")
                .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
@@ -362,3 +363,21 @@ def constraint_violations(t: RentalTables, tables: list[str]) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def store_utilisation(t: RentalTables) -> DataFrame:
+    """Per store and month the share of its copies rented at least once.
+
+    Every store with copies has a row for every month in which any store rented one.
+    """
+    copies = t.inventory.where(F.col("store_id").isNotNull()).select("store_id", "inventory_id").distinct()
+    rented = (t.rental.where(F.col("rental_date").isNotNull())
+              .select("inventory_id", F.date_format("rental_date", "yyyy-MM").alias("month")).distinct()
+              .join(copies, "inventory_id").groupBy("store_id", "month").agg(F.count("*").alias("rented_copies")))
+    stores = copies.groupBy("store_id").agg(F.count("*").alias("copies"))
+    # One array of months goes to each store, which has one row here.
+    months = rented.agg(F.array_sort(F.collect_set("month"))).scalar()
+    return (stores.select("store_id", F.explode(months).alias("month"), "copies")
+            .join(rented, ["store_id", "month"], "left")
+            .select("store_id", "month", "copies", F.coalesce("rented_copies", F.lit(0)).alias("rented_copies"),
+                    (F.coalesce("rented_copies", F.lit(0)) / F.col("copies")).alias("utilisation")))

@@ -140,3 +140,7 @@ def run_rental_revenue_by_month_and_store(spark: SparkSession, folder: str) -> D
 
 def run_rental_late_returns(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_returns(_tables(spark, folder))
+
+
+def run_rental_store_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.store_utilisation(_tables(spark, folder))

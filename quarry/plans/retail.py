@@ -27,6 +27,8 @@ customer's partition.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ from quarry.functions.dates import parse_us_date
 from quarry.operators.relational import first_per_key
 from quarry.operators.sizing import broadcast_if_bounded
 from quarry.session import new_output_dir, run_concurrently
-from quarry.sources.tables import read_table
+from quarry.sources.files import read_documents, replace_documents
+from quarry.sources.tables import read_table, table_version
 
 PLACE = ["country", "region", "state", "city"]
 VERSION_SCHEMA = ("customer_id string, customer_name string, segment string, valid_from date, "
@@ -202,7 +205,7 @@ LINE_KEY = ["order_id", "row_id"]
 MAX_BROADCAST_LINE_KEYS = 2_000_000
 
 
-def apply_fact_files(fact: DataFrame | None, rows: DataFrame) -> DataFrame:
+def new_fact_lines(fact: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Lines not loaded yet, each from its first file (ties inside a file: least values).
 
     Already-loaded lines are found by filtering the fact's key columns with the
@@ -216,7 +219,7 @@ def apply_fact_files(fact: DataFrame | None, rows: DataFrame) -> DataFrame:
         return first
     incoming = broadcast_if_bounded(rows.select(*LINE_KEY).distinct(), rows, MAX_BROADCAST_LINE_KEYS)
     seen = fact.select(*LINE_KEY).join(incoming, LINE_KEY, "left_semi")
-    return fact.unionByName(first.join(seen, LINE_KEY, "left_anti"))
+    return first.join(seen, LINE_KEY, "left_anti")
 
 
 def fact_view(fact: DataFrame, customers: DataFrame, geography: DataFrame,
@@ -303,8 +306,16 @@ def stage_violations(stage: DataFrame) -> DataFrame:
 
 # Warehouse -----------------------------------------------------------------
 
+STATE = "kind STRING, name STRING"
+
+
 class RetailWarehouse:
-    """Dimension, fact and mart tables of one retail warehouse, written per load."""
+    """Dimension, fact and mart tables of one retail warehouse in the folder ``root``.
+
+    Each load writes new folders and then, last, which folders make up each
+    table and which files are loaded.  A later process continues from there; a
+    load that stopped midway left nothing that counts.
+    """
 
     def __init__(self, spark: SparkSession, root: str, bind: str = "order_date",
                  inclusive_end: bool = True, new_products_in_later_files: bool = True):
@@ -313,55 +324,61 @@ class RetailWarehouse:
         self.bind = bind
         self.inclusive_end = inclusive_end
         self.new_products_in_later_files = new_products_in_later_files
-        self.version = 0
-        self.paths: dict[str, str] = {}
+        self.paths: dict[str, list[str]] = {}
         self.loaded_files: set[str] = set()
         self._frames: dict[str, DataFrame] = {}
+        for row in read_documents(spark, f"{root}/state", STATE, "parquet").orderBy("name").collect():
+            if row["kind"] == "file":
+                self.loaded_files.add(row["name"])
+            else:
+                self.paths.setdefault(row["kind"], []).append(row["name"])
 
     def table(self, name: str) -> DataFrame | None:
-        path = self.paths.get(name)
-        if path is None:
+        paths = self.paths.get(name)
+        if paths is None:
             return None
-        # Each version's tables are written once, so their listings can be reused.
-        if path not in self._frames:
-            self._frames[path] = self.spark.read.parquet(path)
-        return self._frames[path]
-
-    def _write(self, name: str, df: DataFrame) -> None:
-        path = f"{self.root}/v{self.version:04d}/{name}"
-        df.write.parquet(path)
-        self.paths[name] = path
+        # Folders are written once, so their listings can be reused.
+        key = "|".join(paths)
+        if key not in self._frames:
+            self._frames[key] = self.spark.read.parquet(*paths)
+        return self._frames[key]
 
     def load(self, stage_rows: DataFrame) -> None:
         """Apply the stage rows of files not loaded yet, in file order; rebuild the mart.
 
         Customers (new members, type 1, type 2), places, products and fact
         lines each depend only on the previous state and the new rows, so their
-        writes run as concurrent jobs; the mart is rebuilt from the results.  A file already
-        applied is skipped, so replaying it changes nothing.
+        writes run as concurrent jobs.  Only new fact lines are written; the
+        mart is rebuilt from the results.  A file already applied is skipped, so
+        replaying it changes nothing.
         """
-        files = sorted(r[0] for r in stage_rows.select("source_file").distinct().collect())
-        fresh = [f for f in files if f not in self.loaded_files]
+        loaded = self.spark.createDataFrame([(f,) for f in sorted(self.loaded_files)], "source_file STRING")
+        stage_rows = stage_rows.join(loaded, "source_file", "left_anti")
+        fresh = {row[0] for row in stage_rows.select("source_file").distinct().collect()}
         if not fresh:
             return
-        rows = typed_stage(stage_rows.where(F.col("source_file").isin(fresh)))
-        self.version += 1
+        rows = typed_stage(stage_rows)
+        folder = f"{self.root}/load-{len(self.loaded_files | fresh):06d}-{uuid.uuid4().hex[:8]}"
         updates = {
             "customers": apply_customer_files(self.table("customers"), rows),
             "geography": apply_geography_files(self.table("geography"), rows),
             "products": (apply_product_files(self.table("products"), rows)
                          if self.new_products_in_later_files or self.table("products") is None
                          else self.table("products")),
-            "fact": apply_fact_files(self.table("fact"), rows),
+            "fact": new_fact_lines(self.table("fact"), rows),
         }
-        paths = {name: f"{self.root}/v{self.version:04d}/{name}" for name in updates}
-        run_concurrently({name: (lambda df=df, path=paths[name]: df.write.parquet(path))
+        run_concurrently({name: (lambda df=df, name=name: df.write.parquet(f"{folder}/{name}"))
                           for name, df in updates.items()})
-        self.paths.update(paths)
-        view = self.view()
-        self._write("mart", sales_mart(view, self.table("customers"), self.table("products"),
-                                       self.table("geography")))
-        self.loaded_files.update(fresh)
+        facts = self.paths.get("fact", [])
+        self.paths |= {name: [f"{folder}/{name}"] for name in updates}
+        self.paths["fact"] = [*facts, f"{folder}/fact"]
+        sales_mart(self.view(), self.table("customers"), self.table("products"),
+                   self.table("geography")).write.parquet(f"{folder}/mart")
+        self.paths["mart"] = [f"{folder}/mart"]
+        self.loaded_files |= fresh
+        state = [("file", name) for name in self.loaded_files]
+        state += [(name, path) for name, paths in self.paths.items() for path in paths]
+        replace_documents(self.spark.createDataFrame(state, STATE), f"{self.root}/state", "parquet")
 
     def view(self) -> DataFrame:
         return fact_view(self.table("fact"), self.table("customers"), self.table("geography"),
@@ -378,11 +395,11 @@ def initial_and_incremental(spark: SparkSession, stage: DataFrame, root: str) ->
     return wh, initial_mart
 
 
-_WAREHOUSES: dict[tuple[str, str], tuple[RetailWarehouse, DataFrame]] = {}
+_WAREHOUSES: dict[tuple[str, str, str], tuple[RetailWarehouse, DataFrame]] = {}
 
 
 def loaded_warehouse(spark: SparkSession, folder: str) -> tuple[RetailWarehouse, DataFrame]:
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), table_version(spark, folder, "retail_stage"))
     if key not in _WAREHOUSES:
         _WAREHOUSES[key] = initial_and_incremental(spark, read_table(spark, folder, "retail_stage"),
                                                    new_output_dir(spark, "retail"))
@@ -438,3 +455,28 @@ def segment_sales(mart: DataFrame) -> DataFrame:
 
 def run_retail_segment_sales(spark: SparkSession, folder: str) -> DataFrame:
     return segment_sales(loaded_warehouse(spark, folder)[0].table("mart"))
+
+
+def customer_lifetime(customers: DataFrame, view: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per customer version its days, active days, order lines and sales.
+
+    A current version lasts until the one date in ``latest``.
+    """
+    sold = (view.groupBy("customer_id", F.col("customer_valid_from").alias("valid_from"))
+            .agg(F.countDistinct("order_date").alias("active_days"), F.count("*").alias("order_lines"),
+                 F.sum("sales").alias("sales")))
+    zero = F.lit(0)
+    end = F.coalesce("valid_to", latest.scalar())
+    return (customers.select("customer_id", "valid_from", "valid_to", "segment")
+            .join(sold, ["customer_id", "valid_from"], "left")
+            .select("customer_id", "valid_from", "valid_to", "segment",
+                    (F.datediff(end, "valid_from") + 1).alias("days_lasted"),
+                    F.coalesce("active_days", zero).alias("active_days"),
+                    F.coalesce("order_lines", zero).alias("order_lines"),
+                    F.coalesce("sales", zero).cast("decimal(28,4)").alias("sales")))
+
+
+def run_retail_customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    wh = loaded_warehouse(spark, folder)[0]
+    latest = typed_stage(read_table(spark, folder, "retail_stage")).agg(F.max("order_date"))
+    return customer_lifetime(wh.table("customers"), wh.view(), latest)

@@ -15,7 +15,7 @@ from quarry.functions.dates import parse_timestamp
 from quarry.functions.text import UNICODE_SPACE, clean_text
 from quarry.operators.relational import numbered_top_k
 from quarry.session import new_output_dir
-from quarry.sources.files import csv_write, next_version_path, read_documents, replace_documents
+from quarry.sources.files import csv_write, input_status, next_version_path, read_documents, replace_documents
 from quarry.sources.tables import read_table
 
 # Formats accepted for the review time, tried in order.
@@ -25,6 +25,10 @@ REVIEW_COLUMNS = ["reviewId", "userName", "content", "score", "thumbsUpCount",
                   "reviewCreatedVersion", "at", "replyContent", "repliedAt", "appVersion"]
 
 
+REVIEW_COLUMNS = ("reviewId STRING, userName STRING, content STRING, score INT, thumbsUpCount BIGINT, "
+                  "reviewCreatedVersion STRING, at STRING, replyContent STRING, repliedAt STRING, appVersion STRING")
+
+
 def fill_blank(col: Column, token: str = FILLER) -> Column:
     """NULL, empty and white-space-only text becomes ``token``."""
     text = col.cast("string")
@@ -126,4 +130,7 @@ def run_mean_likes_by_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_reviews_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the review file; a missing or empty one gives an empty collection."""
+    if input_status(spark, f"{folder.rstrip('/')}/app_reviews.parquet", "parquet") != "ready":
+        return clean_reviews_unsorted(spark.createDataFrame([], REVIEW_COLUMNS))
     return ingest_reviews(spark, read_table(spark, folder, "app_reviews"), new_output_dir(spark, "reviews"))

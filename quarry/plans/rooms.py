@@ -17,7 +17,7 @@ from quarry.functions.text import trim_space
 from quarry.operators.relational import first_per_key, numbered_top_k
 from quarry.session import new_output_dir, run_concurrently
 from quarry.sources.files import export_reports
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_version
 
 VALID_SEXES = ["M", "F"]
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -127,12 +127,12 @@ def export_room_reports(spark: SparkSession, rooms: DataFrame, students: DataFra
     return out
 
 
-_LOADS: dict[tuple[str, str], dict[str, str]] = {}
+_LOADS: dict[tuple[str, str, str], dict[str, str]] = {}
 
 
 def loaded_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Room and student tables of ``folder``, loaded once per session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), table_version(spark, folder, "rooms", "students"))
     if key not in _LOADS:
         _LOADS[key] = write_load(spark, read_table(spark, folder, "rooms"),
                                  read_table(spark, folder, "students"), new_output_dir(spark, "rooms"))

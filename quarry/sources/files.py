@@ -23,28 +23,32 @@ CSV_EXACT = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "escape": '"',
 }
+CSV_WRITE = CSV_EXACT | {"nullValue": "", "emptyValue": '""'}
+# A blank cell is read as NULL and a quoted empty one as empty text, so the two need different marks.
+CSV_READ = CSV_EXACT | {"nullValue": "\u0001", "emptyValue": ""}
 
 
 def csv_write(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Headered CSV at a new ``path``; one file only when asked (small results)."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").options(**CSV_EXACT).csv(path)
+    out.write.mode("errorifexists").options(**CSV_WRITE).csv(path)
 
 
 def csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV with every column read as text."""
-    return spark.read.options(**CSV_EXACT).option("multiLine", "true").csv(path)
+    return spark.read.options(**CSV_READ).option("multiLine", "true").csv(path)
 
 
 def csv_typed(spark: SparkSession, path: str, schema: StructType | str,
-              mode: str = "PERMISSIVE", encoding: str = "UTF-8") -> DataFrame:
-    """Headered CSV bound by position to a declared schema (no inference pass)."""
-    return (spark.read.options(**CSV_EXACT).option("mode", mode).option("encoding", encoding)
-            .option("multiLine", "true").schema(schema).csv(path))
+              mode: str = "PERMISSIVE", encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:
+    """Headered CSV bound by position to a declared schema (no inference pass).
+
+    Without ``multi_line``, for files whose cells hold no line ends, a large file is split over tasks.
+    """
+    return (spark.read.options(**CSV_READ).option("mode", mode).option("encoding", encoding)
+            .option("multiLine", multi_line).schema(schema).csv(path))
 
 
 def csv_encoded(spark: SparkSession, path: str, schema: StructType | str,
@@ -118,7 +122,7 @@ def read_documents(spark: SparkSession, root: str, schema: StructType | str, fmt
 
 def csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Headered CSV with type inference (costs an extra pass over the file)."""
-    return spark.read.options(**CSV_EXACT).option("sep", sep).option("inferSchema", "true").csv(path)
+    return spark.read.options(**CSV_READ).option("sep", sep).option("inferSchema", "true").csv(path)
 
 
 def json_write(df: DataFrame, path: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -10,6 +11,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, folder: str, *names: str) -> str:
+    """A text that changes when the files of a table do; reads their listing only."""
+    files = [spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{folder.rstrip('/')}/{name}.parquet").select("path", "modificationTime", "length") for name in names]
+    return "|".join(str(f.agg(F.count("*"), F.bit_xor(F.xxhash64(*f.columns))).first()) for f in files)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Store a query result as a table (create-as-select) and return the stored table."""
     df.write.parquet(path)

@@ -1,11 +1,11 @@
 """The flight change feed consumed as a file stream.
 
 Feed files landing in a folder are read as a stream; every micro-batch is
-handed to ``FlightWarehouse.run``, which stages the batch's new changes
-(those after the stored offset), loads the star schema and writes the audit
-log last.  The stream's checkpoint records which files were consumed; the
-warehouse's offset and run-keyed partitions make a replayed micro-batch
-after a failure a no-op or an exact overwrite, so nothing is lost or repeated.
+handed to ``FlightWarehouse.run``, which stages the changes it has not consumed
+yet, loads the star schema and writes the audit log last.  The stream's
+checkpoint records which files were consumed; a micro-batch replayed after a
+failure finds its changes consumed or finishes them, so nothing is lost or
+repeated, and files may hold lower change ids than those before them.
 """
 
 from __future__ import annotations

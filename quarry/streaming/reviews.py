@@ -9,8 +9,9 @@ its output instead of adding to it.  The checkpoint records which files were
 consumed, so each file is processed once across restarts.
 
 ``start_publication_stream`` watches a folder of published cleaned datasets;
-every micro-batch makes the newest publication it contains the collection's
-next version (older versions stay; readers take the newest).
+every micro-batch makes all that has landed of the newest publication the
+collection's next version, so one that lands in parts ends up whole (older
+versions stay; readers take the newest).
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def cleaned_collection(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def start_publication_stream(spark: SparkSession, publications_dir: str, schema: StructType,
                              checkpoint_dir: str, collection_dir: str) -> StreamingQuery:
-    """Replace the collection with the newest publication seen in each micro-batch.
+    """Replace the collection with the newest publication whenever files of one land.
 
     Publications are Parquet files carrying a ``publication`` column whose order
     is the publishing order.
@@ -57,10 +58,11 @@ def start_publication_stream(spark: SparkSession, publications_dir: str, schema:
     stream = spark.readStream.schema(schema).parquet(publications_dir)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("publication")).first()[0]
-        if newest is None:
+        if batch.isEmpty():
             return
-        replace_documents(batch.where(F.col("publication") == newest).drop("publication"), collection_dir)
+        landed = spark.read.schema(schema).parquet(publications_dir)
+        newest = landed.agg(F.max("publication")).first()[0]
+        replace_documents(landed.where(F.col("publication") == newest).drop("publication"), collection_dir)
 
     return (stream.writeStream.foreachBatch(replace)
             .option("checkpointLocation", checkpoint_dir)

@@ -145,3 +145,41 @@ def test_second_run_consumes_only_new_changes(spark, small_dir, loaded):
     assert single.fact_view().exceptAll(wh.fact_view()).count() == 0
     log = wh.log()
     assert log.count() == log.select("batch_date", "procedure_name").distinct().count()
+
+
+def _warehouse_ids(wh):
+    return sorted(r.change_id for r in wh.table("fact_flights").select("change_id").collect())
+
+
+def test_lower_change_ids_after_higher_ones_are_loaded(spark, small_dir, loaded):
+    feed = read_table(spark, small_dir, "flight_feed")
+    middle = feed.selectExpr("percentile_approx(change_id, 0.5)").first()[0]
+    wh = flights.FlightWarehouse(spark, new_output_dir(spark, "test-flights-order"))
+    wh.run(feed.where(f"change_id > {middle}"))
+    wh.run(feed.where(f"change_id <= {middle}"))
+    assert _warehouse_ids(wh) == sorted(loaded[1][0])
+
+
+@pytest.mark.parametrize("stop", ["changes", "staged_archive", "dim_pilot", "fact_flights"])
+def test_a_load_that_stops_after_a_write_is_finished_by_the_next(spark, small_dir, loaded, monkeypatch, stop):
+    feed = read_table(spark, small_dir, "flight_feed")
+    middle = feed.selectExpr("percentile_approx(change_id, 0.5)").first()[0]
+    wh = flights.FlightWarehouse(spark, new_output_dir(spark, "test-flights-stop"))
+    write, add = flights.FlightWarehouse._write_partitions, flights.FlightWarehouse._add_members
+
+    def stopping(original):
+        def run(self, *args):
+            original(self, *args)
+            if stop in args:
+                raise InterruptedError(stop)
+        return run
+
+    with monkeypatch.context() as patched:
+        patched.setattr(flights.FlightWarehouse, "_write_partitions", stopping(write))
+        patched.setattr(flights.FlightWarehouse, "_add_members", stopping(add))
+        with pytest.raises(InterruptedError):
+            wh.run(feed.where(f"change_id <= {middle}"))
+    wh.run(feed)
+    assert _warehouse_ids(wh) == sorted(loaded[1][0])
+    log = {(r.batch_date, r.procedure_name): r.rows_inserted for r in wh.log().collect()}
+    assert log == {(batch, step): count for batch, step, count in loaded[1][1]}

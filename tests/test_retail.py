@@ -223,3 +223,18 @@ def test_order_files_round_trip_and_fail_fast(spark, small_dir):
         fh.write("1,O-1,1/1/2099,1/2/2099,Std,C-1,Ann,Consumer,US,Town,ST,1,East,P-1,Cat,Sub,Thing,1.0,many,0,1\n")
     with pytest.raises(Exception):
         retail.read_order_files(spark, broken).collect()
+
+
+def test_a_reopened_warehouse_continues_and_replays_nothing(spark, small_dir):
+    stage = read_table(spark, small_dir, "retail_stage")
+    files = sorted(r[0] for r in stage.select("source_file").distinct().collect())[:3]
+    root = new_output_dir(spark, "test-retail-reopened")
+    for name in files:
+        retail.RetailWarehouse(spark, root).load(stage.where(stage.source_file == name))
+    once = retail.RetailWarehouse(spark, new_output_dir(spark, "test-retail-all"))
+    once.load(stage.where(stage.source_file.isin(files)))
+    replayed = retail.RetailWarehouse(spark, root)
+    replayed.load(stage.where(stage.source_file == files[0]))
+    for name in ("customers", "products", "geography", "fact", "mart"):
+        got, want = (sorted(map(str, wh.table(name).collect())) for wh in (replayed, once))
+        assert got == want, name
