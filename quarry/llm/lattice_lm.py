@@ -300,7 +300,7 @@ def score_texts(docs: DataFrame, training: Column, pieces: list[bytes], id_colum
         F.sum(F.col("n_known") + F.when(F.col("times") > 0, often).otherwise(zero)).alias("n_known"),
         *(F.sum(F.col(c) + often * F.coalesce(c.removeprefix("sum_"), zero)).alias(c) for c in sums))
     weighed = [F.col(f"sum_{c}") + float(np.log10(s)) for c, s in zip(odds, share, strict=True)]
-    best = F.greatest(*weighed)
+    best = F.array_max(F.array(*weighed))
     all_classes = best + F.log10(sum((F.pow(F.lit(10.0), w - best) for w in weighed), F.lit(0.0)))
     return scored.select("id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                          F.col("sum_base").alias("base_score"), (F.col("sum_model") + all_classes).alias("score"))

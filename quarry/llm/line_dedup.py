@@ -1,7 +1,7 @@
 """Remove passages that repeat across documents, with Spark expressions only.
 
 A text is cut into chunks of lines.  Where a chunk ends depends only on the
-hashes of the last two lines, so a passage is cut alike wherever it stands, and
+hashes of the last few lines, so a passage is cut alike wherever it stands, and
 lines added before it shift nothing.  A line of 50 words or more is a chunk of
 its own.  Of equal chunks anywhere in the corpus the first stays.
 """
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from quarry.session import new_output_dir
 from quarry.sources.tables import materialize, read_table
 
-#: One line in so many ends a chunk, on average.
-CHUNK_LINES = 4
+#: One line in so many is marked as a possible start.  Of marked neighbours only the first starts a chunk,
+#: so chunks have two lines at least, and four on average.
+MARK_EVERY = 2
 LONG_LINE_WORDS = 50
 
 
@@ -34,16 +35,18 @@ def _is_long(line: Column, words: int) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= words - 1
 
 
-def line_chunks(text: Column, chunk_lines: int = CHUNK_LINES, long_line_words: int = LONG_LINE_WORDS) -> Column:
+def line_chunks(text: Column, mark_every: int = MARK_EVERY, long_line_words: int = LONG_LINE_WORDS) -> Column:
     """Chunks of a text that may be removed: ``array<struct<first, lines, body>>``.
 
     These have two lines or more, or one long line; ``first`` counts from 0.
     """
     def cut(lines: Column, hashes: Column, long: Column) -> Column:
+        def marked(k: Column) -> Column:
+            rolled = F.shiftleft(F.coalesce(F.get(hashes, k - 2), F.lit(0)), 1).bitwiseXOR(F.get(hashes, k - 1))
+            return F.coalesce(F.pmod(rolled, F.lit(mark_every)) == 0, F.lit(False))
+
         def begins(k: Column) -> Column:
-            last = F.get(hashes, k - 1)
-            rolled = F.shiftleft(F.coalesce(F.get(hashes, k - 2), F.lit(0)), 1).bitwiseXOR(last)
-            return (k == 0) | F.get(long, k) | F.get(long, k - 1) | (F.pmod(rolled, F.lit(chunk_lines)) == 0)
+            return (k == 0) | F.get(long, k) | F.get(long, k - 1) | (marked(k) & ~marked(k - 1))
 
         def chunk(starts: Column) -> Callable[[Column, Column], Column]:
             def one(first: Column, place: Column) -> Column:

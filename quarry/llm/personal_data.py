@@ -43,10 +43,12 @@ DIGIT_WORDS = {word: str(value) for words in (
     "cero uno dos tres cuatro cinco seis siete ocho nueve") for value, word in enumerate(words.split())}
 WORD = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
 DOT, AT = "(?:dot|punkt|point|punto)", "(?:at|arobase|arroba)"
+# Without brackets, "at" and "dot" are an address only if it ends like one.
+ENDING = "(?:com|org|net|edu|gov|info|biz|eu|uk|de|fr|es|io)"
 INVISIBLE = "­​-‍⁠﻿"
 FOREIGN = "Ͱ-ϿЀ-ԯ٠-٩۰-۹०-९！-～\U0001d400-\U0001d7ff"
 REWRITE = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*{AT}\s*[\])}}>]\s*|\s+at\s+(?=[\w-]+(?:\s+dot\s+[\w-]+)+))"
+    rf"(?P<at>\s*[\[({{<]\s*{AT}\s*[\])}}>]\s*|\s+at\s+(?=[\w-]+(?:\s+dot\s+[\w-]+)*?\s+dot\s+{ENDING}\b))"
     rf"|(?P<dot>\s*[\[({{<]\s*{DOT}\s*[\])}}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
     rf"|(?P<digits>\b(?:plus\s+)?{WORD}(?:[\s-]+{WORD})+\b|\b{WORD}(?=\s+dot\b)|(?<=\bdot\s){WORD}\b)"
     rf"|(?P<invisible>[{INVISIBLE}]+)|(?P<letter>[{FOREIGN}])", re.IGNORECASE)

@@ -18,7 +18,7 @@ import regex
 from quarry.llm.arrow_text import list_offsets, ragged_take
 
 #: Units a worker remembers before it starts over.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 UNIT = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
 
 
