@@ -107,4 +107,5 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, without the passages that an earlier document already holds."""
-    return remove_repeated_passages(read_table(spark, folder, "documents"))
+    docs = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
