@@ -26,7 +26,10 @@ from quarry.sources.tables import materialize, read_table
 
 MIN_COSINE = 0.9
 SUBSPACES, CODES = 8, 256
-ROUNDING = 1e-7
+#: What sums of 32-bit table entries may be off by, with room to spare.
+ROUNDING = 1e-5
+#: Vectors that search a block at a time.
+SEARCHES = 256
 
 
 def train_codes(offsets: np.ndarray) -> list[np.ndarray]:
@@ -42,12 +45,14 @@ def encode(offsets: np.ndarray, codes: list[np.ndarray]) -> tuple[np.ndarray, np
     return np.stack(chosen, axis=1).astype(np.uint8), np.linalg.norm(offsets - coded, axis=1)
 
 
-def lists_to_search(values: np.ndarray, centres: np.ndarray, reach: float) -> np.ndarray:
-    """Which lists can hold a vector within ``reach``: those whose border with the nearest list is that near."""
+def lists_to_search(values: np.ndarray, centres: np.ndarray, apart: np.ndarray, reach: float) -> np.ndarray:
+    """Which lists can hold a vector within ``reach``: those whose border with the nearest list is that near.
+
+    ``apart`` holds the distances between the centres.
+    """
     distance = squared_distances(values, centres)
     nearest = distance.argmin(axis=1)
-    apart = np.sqrt(squared_distances(centres, centres))[nearest]
-    return distance - distance.min(axis=1, keepdims=True) <= 2 * reach * apart + ROUNDING
+    return distance - distance.min(axis=1, keepdims=True) <= 2 * reach * apart[nearest] + ROUNDING
 
 
 def _local_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,8 +117,10 @@ def near_vectors(table: DataFrame, id_column: str = "vec_id", vector: str = "emb
                                               *(batch.column(n) for n in names[2:])], names)
 
     def searches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres = index.value[0]
+        apart = np.sqrt(squared_distances(centres, centres))
         for batch in batches:
-            wanted = lists_to_search(unpack(batch.column("v")), index.value[0], reach)
+            wanted = lists_to_search(unpack(batch.column("v")), centres, apart, reach)
             row, block = blocks.of_searches(wanted)
             rows = batch.take(pa.array(row))
             yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(np.ones(len(row), bool)),
@@ -121,36 +128,50 @@ def near_vectors(table: DataFrame, id_column: str = "vec_id", vector: str = "emb
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, words = index.value
-        sizes = [w.shape[1] for w in words]
+        apart = np.sqrt(squared_distances(own, own))
+        ends = np.cumsum([w.shape[1] for w in words])[:-1]
         for held, asked in by_block(batches):
             values, ids, copies, lists, error = (
                 unpack(held["v"].combine_chunks()), *(held[n].to_numpy() for n in ("id", "copies", "list", "error")))
             code = unpack(held["code"].combine_chunks(), np.uint8)
-            queries, query_ids = unpack(asked["v"].combine_chunks()), asked["id"].to_numpy()
-            wanted = lists_to_search(queries, own, reach)
-            for place in np.unique(lists):
-                inside, asking = np.flatnonzero(lists == place), np.flatnonzero(wanted[:, place])
-                for rows in np.array_split(asking, -(-len(asking) // 256)) if len(asking) else ():
-                    parts = np.split(queries[rows] - own[place], np.cumsum(sizes)[:-1], axis=1)
-                    distance = np.zeros((len(rows), len(inside)))
-                    for k, (part, subwords) in enumerate(zip(parts, words, strict=True)):
-                        distance += squared_distances(part, subwords)[:, code[inside, k]]
-                    row, member = np.nonzero(np.sqrt(distance) <= reach + error[inside] + ROUNDING)
-                    row, member = rows[row], inside[member]
-                    linked = np.zeros(len(row), bool)
-                    for first in range(0, len(row), 1 << 16):
-                        at = slice(first, first + (1 << 16))
-                        linked[at] = np.einsum("ij,ij->i", queries[row[at]], values[member[at]]) >= min_cosine
-                    linked &= query_ids[row] != ids[member]
-                    row, member = row[linked], member[linked]
-                    if not len(row):
-                        continue
-                    links = np.bincount(row, copies[member], len(queries)).astype(np.int64)
-                    nodes, least = _local_groups(query_ids[row], ids[member])
-                    some = np.flatnonzero(links)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate([query_ids[some], nodes])), pa.array(np.concatenate([query_ids[some], least])),
-                         pa.array(np.concatenate([links[some], np.zeros(len(nodes), np.int64)]))], ["id", "least", "links"])
+            # With q a search, c a centre and w a coded offset, |q - c - w|^2 = |q - c|^2 + (|w|^2 + 2cw) - 2qw:
+            # a part for each list, one for each member, and one from tables that serve all lists.
+            coded = np.hstack([w[k] for w, k in zip(words, code.T, strict=True)])
+            limit = ((reach + error) ** 2 - ((coded + 2 * own[lists]) * coded).sum(axis=1) + ROUNDING).astype(np.float32)
+            held_lists = [(place, np.flatnonzero(lists == place)) for place in np.unique(lists)]
+            all_queries, all_ids = unpack(asked["v"].combine_chunks()), asked["id"].to_numpy()
+            for first in range(0, len(all_queries), SEARCHES):
+                queries, query_ids = all_queries[first:first + SEARCHES], all_ids[first:first + SEARCHES]
+                wanted = lists_to_search(queries, own, apart, reach)
+                tables = [(-2 * w @ part.T).astype(np.float32)
+                          for w, part in zip(words, np.split(queries, ends, axis=1), strict=True)]
+                found = []
+                for place, inside in held_lists:
+                    asking = np.flatnonzero(wanted[:, place])
+                    from_centre = squared_distances(own[[place]], queries[asking]).astype(np.float32)
+                    distance = np.repeat(from_centre, len(inside), axis=0)
+                    for table, codes_here in zip(tables, code[inside].T, strict=True):
+                        distance += (table if len(asking) == len(queries) else table[:, asking])[codes_here]
+                    near = np.flatnonzero(distance <= limit[inside, None])
+                    if len(near):
+                        found.append((asking[near % len(asking)], inside[near // len(asking)]))
+                if not found:
+                    continue
+                row, member = (np.concatenate(part) for part in zip(*found, strict=True))
+                linked = np.zeros(len(row), bool)
+                for start in range(0, len(row), 1 << 16):
+                    at = slice(start, start + (1 << 16))
+                    linked[at] = np.einsum("ij,ij->i", queries[row[at]], values[member[at]]) >= min_cosine
+                linked &= query_ids[row] != ids[member]
+                row, member = row[linked], member[linked]
+                if not len(row):
+                    continue
+                links = np.bincount(row, copies[member], len(queries)).astype(np.int64)
+                nodes, least = _local_groups(query_ids[row], ids[member])
+                some = np.flatnonzero(links)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([query_ids[some], nodes])), pa.array(np.concatenate([query_ids[some], least])),
+                     pa.array(np.concatenate([links[some], np.zeros(len(nodes), np.int64)]))], ["id", "least", "links"])
 
     dealt = deal_out(listed.mapInArrow(members, schema), listed.mapInArrow(searches, schema))
     found = materialize(dealt.mapInArrow(search, "id long, least long, links long"), new_output_dir(spark, "vector-links"))
