@@ -15,6 +15,9 @@ from quarry.operators.ordering import global_row_number
 from quarry.operators.relational import first_per_key, last_per_key
 from quarry.operators.sizing import broadcast_if_bounded, broadcast_if_small
 
+# The role that sees every row.
+ADMIN_ROLE = "ACCOUNTADMIN"
+
 
 def assign_keys(new_rows: DataFrame, existing: DataFrame | None, key: str,
                 order: Sequence[Column]) -> DataFrame:
@@ -60,7 +63,7 @@ def state_as_of(history: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
 
 def rows_for_role(df: DataFrame, grants: DataFrame, role: str, col: str,
-                  admin_role: str = "ACCOUNTADMIN", max_grants: int = 100_000) -> DataFrame:
+                  admin_role: str = ADMIN_ROLE, max_grants: int = 100_000) -> DataFrame:
     """The admin role sees all rows; others see rows whose ``col`` equals a granted value.
 
     A role without grants sees nothing; NULL values match no grant.  This is a

@@ -146,13 +146,22 @@ def distinct_matrix_rows(arrays: DataFrame) -> DataFrame:
     return arrays.groupBy("array_id", "vals").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def pairwise_distance(points: DataFrame) -> DataFrame:
-    """Euclidean distance between every x and every y point of the same batch and dimension."""
-    xs = points.where(F.col("side") == "x").select("batch_id", F.col("point_id").alias("x_id"),
-                                                   F.col("coords").alias("xc"))
-    ys = points.where(F.col("side") == "y").select("batch_id", F.col("point_id").alias("y_id"),
-                                                   F.col("coords").alias("yc"))
-    pairs = xs.join(ys, "batch_id").where(F.size("xc") == F.size("yc"))
+def pairwise_distance(points: DataFrame, parts: int = 16) -> DataFrame:
+    """Euclidean distance between every x and every y point of the same batch and dimension.
+
+    The x points of a batch are dealt into ``parts``, each with a copy of the
+    batch's y points, so that several tasks share the pairs of one large batch.
+    """
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    xs = points.where(F.col("side") == "x").select(
+        "batch_id", F.pmod(F.xxhash64("point_id"), F.lit(parts)).cast("int").alias("part"),
+        F.col("point_id").alias("x_id"), F.col("coords").alias("xc"))
+    ys = points.where(F.col("side") == "y").select(
+        "batch_id", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+        F.col("point_id").alias("y_id"), F.col("coords").alias("yc"))
+    # A given number of partitions stays as it is, however small the points are beside their pairs.
+    pairs = (xs.repartition(tasks, "batch_id", "part").join(ys, ["batch_id", "part"])
+             .where(F.size("xc") == F.size("yc")))
     squares = F.zip_with("xc", "yc", lambda a, b: (a - b) * (a - b))
     total = F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v)
     return pairs.select("x_id", "y_id", F.sqrt(F.greatest(total, F.lit(0.0))).alias("distance"))

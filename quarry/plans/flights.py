@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.functions.dates import utc_time
-from quarry.operators.warehouse import assign_keys, insert_if_absent, rows_for_role, state_as_of
+from quarry.operators.warehouse import ADMIN_ROLE, assign_keys, insert_if_absent, rows_for_role, state_as_of
 from quarry.session import new_output_dir, run_concurrently
 from quarry.sources.tables import read_table, table_version
 
@@ -198,19 +198,22 @@ class FlightWarehouse:
                 .select("change_id", "passenger_key", "departure_airport_key", "arrival_airport_key",
                         "pilot_key", "departure_date", "flight_status", "ticket_type", "batch_date", "run_id"))
 
-    def fact_view(self) -> DataFrame:
-        """Fact rows with natural keys and the departure airport's continent."""
-        fact = self.table("fact_flights")
+    def fact_view(self, departures: DataFrame | None = None) -> DataFrame:
+        """Fact rows with natural keys and the departure airport's continent.
+
+        Given ``departures``, some rows of the airport dimension, only flights that leave from them.
+        """
         air = self.table("dim_airport")
-        dep = air.select(F.col("airport_key").alias("departure_airport_key"),
+        dep = (air if departures is None else departures).select(F.col("airport_key").alias("departure_airport_key"),
                          F.col("airport_name").alias("departure_airport"),
                          F.col("continent").alias("departure_continent"))
+        fact = self.table("fact_flights").join(dep, "departure_airport_key", "left" if departures is None else "inner")
         arr = air.select(F.col("airport_key").alias("arrival_airport_key"),
                          F.col("airport_name").alias("arrival_airport"))
         return (fact.join(self.table("dim_passenger").select("passenger_key", "passenger_id"),
                           "passenger_key", "left")
                 .join(self.table("dim_pilot").select("pilot_key", "pilot_name"), "pilot_key", "left")
-                .join(dep, "departure_airport_key", "left").join(arr, "arrival_airport_key", "left")
+                .join(arr, "arrival_airport_key", "left")
                 .select("change_id", "passenger_id", "departure_airport", "arrival_airport", "pilot_name",
                         "departure_date", "flight_status", "ticket_type", "departure_continent"))
 
@@ -282,9 +285,15 @@ def run_flights_etl_log(spark: SparkSession, folder: str) -> DataFrame:
         "batch_date", "procedure_name", "table_name", "rows_inserted", "rows_updated")
 
 
+def flights_for_role(warehouse: FlightWarehouse, grants: DataFrame, role: str) -> DataFrame:
+    """Fact rows whose departure continent ``role`` may see; the few airports are filtered, then joined."""
+    if role == ADMIN_ROLE:
+        return warehouse.fact_view()
+    return warehouse.fact_view(rows_for_role(warehouse.table("dim_airport"), grants, role, "continent"))
+
+
 def run_flights_for_role(spark: SparkSession, folder: str, role: str = "ANALYST_EU") -> DataFrame:
-    facts = loaded_warehouse(spark, folder).fact_view()
-    return rows_for_role(facts, read_table(spark, folder, "access_grants"), role, "departure_continent")
+    return flights_for_role(loaded_warehouse(spark, folder), read_table(spark, folder, "access_grants"), role)
 
 
 def run_flight_state_as_of(spark: SparkSession, folder: str) -> DataFrame:

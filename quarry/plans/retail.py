@@ -230,20 +230,22 @@ def fact_view(fact: DataFrame, customers: DataFrame, geography: DataFrame,
     date (the end date counts when ``inclusive_end``); ``bind="current"`` binds
     every line to the customer's current version whatever its date.
     """
-    versions = customers.select("customer_id", F.col("valid_from").alias("customer_valid_from"),
-                                F.col("valid_to").alias("__to"), F.col("is_current").alias("__current"))
+    versions = customers.select("customer_id", "customer_name", "segment",
+                                F.col("valid_from").alias("customer_valid_from"),
+                                F.col("valid_to").alias("customer_version_to"), F.col("is_current").alias("__current"))
     if bind == "current":
         cond = (fact["customer_id"] == versions["customer_id"]) & versions["__current"]
     elif bind == "order_date":
-        before_end = (fact["order_date"] <= versions["__to"]) if inclusive_end \
-            else (fact["order_date"] < versions["__to"])
+        end = versions["customer_version_to"]
+        before_end = (fact["order_date"] <= end) if inclusive_end else (fact["order_date"] < end)
         cond = ((fact["customer_id"] == versions["customer_id"])
                 & (fact["order_date"] >= versions["customer_valid_from"])
-                & (versions["__to"].isNull() | before_end))
+                & (end.isNull() | before_end))
     else:
         raise ValueError(f"unknown binding: {bind}")
-    bound = fact.join(versions, cond, "left").drop(versions["customer_id"]).drop("__to", "__current")
-    first_geo = geography.groupBy(*PLACE).agg(F.min("valid_from").alias("geo_valid_from"))
+    bound = fact.join(versions, cond, "left").drop(versions["customer_id"]).drop("__current")
+    first_geo = geography.groupBy(*PLACE).agg(F.min("valid_from").alias("geo_valid_from"),
+                                              F.min_by("postal_code", "valid_from").alias("postal_code"))
     return bound.join(first_geo, PLACE, "left")
 
 
@@ -254,14 +256,9 @@ def orders_fact(view: DataFrame) -> DataFrame:
                        "discount", "profit")
 
 
-def sales_mart(view: DataFrame, customers: DataFrame, products: DataFrame, geography: DataFrame) -> DataFrame:
-    """Flat mart: lines with a customer version, joined to that version, the product and the place."""
-    cust = customers.select("customer_id", F.col("valid_from").alias("customer_valid_from"),
-                            "customer_name", "segment", F.col("valid_to").alias("customer_version_to"))
-    geo = geography.select(*PLACE, F.col("valid_from").alias("geo_valid_from"), "postal_code")
-    return (view.join(cust, ["customer_id", "customer_valid_from"])
-            .join(products, "product_id", "left")
-            .join(geo, [*PLACE, "geo_valid_from"], "left")
+def sales_mart(view: DataFrame, products: DataFrame) -> DataFrame:
+    """Flat mart: the lines of ``fact_view`` that have a customer version, with their product."""
+    return (view.where(F.col("customer_valid_from").isNotNull()).join(products, "product_id", "left")
             .select("order_id", "row_id", "order_date", "ship_date", "ship_mode", "sales", "quantity",
                     "discount", "profit", "customer_id", "customer_name", "segment", "product_id",
                     "category", "sub_category", "product_name", *PLACE, "postal_code",
@@ -372,8 +369,7 @@ class RetailWarehouse:
         facts = self.paths.get("fact", [])
         self.paths |= {name: [f"{folder}/{name}"] for name in updates}
         self.paths["fact"] = [*facts, f"{folder}/fact"]
-        sales_mart(self.view(), self.table("customers"), self.table("products"),
-                   self.table("geography")).write.parquet(f"{folder}/mart")
+        sales_mart(self.view(), self.table("products")).write.parquet(f"{folder}/mart")
         self.paths["mart"] = [f"{folder}/mart"]
         self.loaded_files |= fresh
         state = [("file", name) for name in self.loaded_files]

@@ -1,8 +1,7 @@
 """Salary survey reports: statistics, titles, per-level winners, CSV round trip.
 
-Per-level winners use partial aggregation (``max``/``max_by``) and a join
-back to the few level maxima, never a window over a whole level, so the
-largest level costs no more than the smallest.
+Per-level winners use partial aggregation (``max``/``max_by``), never a window
+over a whole level, so the largest level costs no more than the smallest.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import global_row_number
-from quarry.operators.relational import last_per_key, rows_at_group_max
+from quarry.operators.relational import last_per_key
 from quarry.operators.stats import approx_quantiles
 from quarry.session import new_output_dir
 from quarry.sources.files import csv_strings, csv_write
@@ -55,11 +54,12 @@ def top_earner_per_level(salaries: DataFrame) -> DataFrame:
 
 
 def best_paid_per_level(salaries: DataFrame) -> DataFrame:
-    top = rows_at_group_max(salaries.where(F.col("salary_in_usd").isNotNull()),
-                            ["experience_level"], "salary_in_usd")
-    return top.groupBy("experience_level").agg(
+    """Per level the largest salary and the least residence of those who earn it."""
+    per_salary = (salaries.where(F.col("salary_in_usd").isNotNull())
+                  .groupBy("experience_level", "salary_in_usd").agg(F.min("employee_residence").alias("residence")))
+    return per_salary.groupBy("experience_level").agg(
         F.max("salary_in_usd").alias("biggest_salary"),
-        F.min("employee_residence").alias("employee_residence"))
+        F.max_by("residence", "salary_in_usd").alias("employee_residence"))
 
 
 def recode_levels(salaries: DataFrame) -> DataFrame:
