@@ -103,6 +103,10 @@ def test_role_filter(spark, loaded):
     facts = wh.fact_view()
     r1 = flights.rows_for_role(facts, grants, "R1", "departure_continent")
     assert r1.count() == facts.where("departure_continent = 'Europe'").count()
+    for role in ("R1", "R2", "NOBODY", "ACCOUNTADMIN"):
+        got = sorted(map(str, flights.flights_for_role(wh, grants, role).collect()))
+        want = flights.rows_for_role(facts, grants, role, "departure_continent").collect()
+        assert got == sorted(map(str, want)), role
     assert flights.rows_for_role(facts, grants, "R2", "departure_continent").count() == 0
     assert flights.rows_for_role(facts, grants, "NOBODY", "departure_continent").count() == 0
     assert flights.rows_for_role(facts, grants, "ACCOUNTADMIN", "departure_continent").count() == facts.count()
