@@ -2,8 +2,9 @@
 
 A text is cut into chunks of lines.  Where a chunk ends depends only on the
 hashes of the last few lines, so a passage is cut alike wherever it stands, and
-lines added before it shift nothing.  A line of 50 words or more is a chunk of
-its own.  Of equal chunks anywhere in the corpus the first stays.
+lines added before it shift nothing.  A line of 25 words or more is a chunk of
+its own, so two lines of over 50 words never hide behind the cuts around them.
+Of equal chunks anywhere in the corpus the first stays.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from quarry.sources.tables import materialize, read_table
 #: One line in so many is marked as a possible start.  Of marked neighbours only the first starts a chunk,
 #: so chunks have two lines at least, and four on average.
 MARK_EVERY = 2
-LONG_LINE_WORDS = 50
+LONG_LINE_WORDS = 25
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -154,6 +154,14 @@ def test_repeated_passages_are_cut_and_the_first_stays(spark, empty):
     assert line_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_a_passage_of_two_lines_is_cut_whatever_surrounds_it(spark):
+    passage = f"{words(1, 30)}\n{words(2, 30)}"
+    rows = [(k, f"before {k}\n{passage}\nafter {k}") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert got == {0: rows[0][1], **{k: f"before {k}\nafter {k}" for k in range(1, 40)}}
+
+
 def test_personal_data_plain_and_disguised():
     # All addresses and numbers are made up.
     plain = "mail a.b@mail.example.com, call +1 (017) 555-7713 from 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111"
