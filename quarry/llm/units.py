@@ -17,7 +17,7 @@ import regex
 
 from quarry.llm.arrow_text import list_offsets, ragged_take
 
-#: Units a worker remembers before it starts over.
+#: Units a worker remembers before it forgets all but those of the texts at hand.
 REMEMBERED = 500_000
 UNIT = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
 
@@ -86,8 +86,7 @@ class UnitMemory:
         known = self._known
         new = [u for u in units.distinct if u not in known]
         if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = units.distinct
+            known = self._known = {u: known[u] for u in units.distinct if u in known}
         for unit, ids in zip(new, self._tokenize(new), strict=True):
             known[unit] = array.array("I", ids).tobytes()
         encoded = [known[u] for u in units.distinct]

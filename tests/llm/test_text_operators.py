@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
-from quarry.llm import bpe, lattice_lm, line_dedup, packing, personal_data, quality, simhash, token_files
+from quarry.llm import bpe, lattice_lm, line_dedup, packing, personal_data, quality, simhash, token_files, units
 from quarry.llm.library_tokens import tokenizer_file
 from quarry.session import new_output_dir
 
@@ -62,6 +62,17 @@ def test_bpe_equals_the_library(docs, empty):
     assert bpe.token_digests(empty, own).count() == 0
 
 
+def test_a_full_memory_keeps_the_units_at_hand(monkeypatch):
+    import pyarrow as pa
+
+    asked = []
+    monkeypatch.setattr(units, "REMEMBERED", 4)
+    memory = units.UnitMemory(lambda new: asked.append(list(new)) or [[len(u)] for u in new])
+    for text, ids in (("a bb ccc", [1, 3, 4]), ("a bb dddd eeeee", [1, 3, 5, 6]), ("eeeee ccc a", [5, 4, 2])):
+        assert memory.encode(pa.array([text]))[0].tolist() == ids
+    assert asked == [["a", " bb", " ccc"], [" dddd", " eeeee"], ["eeeee", " ccc", " a"]]
+
+
 def test_packing_places_every_token_once(docs, empty):
     library = Tokenizer.from_str(definition("word_bpe_49k.json"))
     rows = packing.pack_documents(docs, definition("word_bpe_49k.json"), capacity=64).collect()
