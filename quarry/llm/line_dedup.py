@@ -1,17 +1,22 @@
 """Remove passages that repeat across documents, with Spark expressions only.
 
-A text is cut into chunks of lines.  Where a chunk ends depends only on the
-hashes of the last few lines, so a passage is cut alike wherever it stands, and
-lines added before it shift nothing.  A line of 25 words or more is a chunk of
-its own, so two lines of over 50 words never hide behind the cuts around them.
-Of equal chunks anywhere in the corpus the first stays.
+Lines that stand together elsewhere with 50 words or more are always found: from
+every line, the shortest run of lines with so many words is looked up in the
+whole corpus, forwards and backwards, so these runs cover such a passage from
+its first line to its last.
+
+Shorter passages are found as chunks.  Where a chunk ends depends only on the
+hashes of the last two lines, so most passages are cut alike wherever they
+stand.  A line of 25 words or more is a chunk of its own.
+
+Of equal pieces anywhere in the corpus the first stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import new_output_dir
@@ -21,6 +26,8 @@ from quarry.sources.tables import materialize, read_table
 #: so chunks have two lines at least, and four on average.
 MARK_EVERY = 2
 LONG_LINE_WORDS = 25
+#: Repeated lines with so many words together are found whatever surrounds them.
+PASSAGE_WORDS = 50
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -64,6 +71,53 @@ def line_chunks(text: Column, mark_every: int = MARK_EVERY, long_line_words: int
         F.transform(lines, lambda x: _is_long(x, long_line_words)), lambda long: cut(lines, hashes, long))))
 
 
+def line_runs(docs: DataFrame, id_column: str = "doc_id", text: str = "text", words: int = PASSAGE_WORDS,
+              long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
+    """The shortest runs of ``words`` words or more from and up to every line: ``id, first, lines, digest``.
+
+    Runs with one SHA-256 digest have the same lines, so texts need not be moved to
+    compare them; only the spaces of blank lines may differ.  Blank lines start and
+    end no run.  Runs of long lines only are left out: each such line is a chunk.
+    """
+    line = F.col("line")
+    lines = (docs.filter(F.col(id_column).isNotNull())
+             .select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
+             .select("id", "row", F.posexplode(_lines(F.col("text"))).alias("place", "line"))
+             .select("id", "row", "place", F.unhex(F.sha2(line, 256)).alias("own"),
+                     _is_long(line, long_line_words).alias("long"),
+                     F.regexp_count(line, F.lit(r"\S+")).cast("long").alias("words"))
+             .filter("words > 0"))
+    row = Window.partitionBy("row")
+    upwards = row.orderBy("place")
+    lines = (lines.withColumn("until", F.sum("words").over(upwards.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("before", F.col("until") - F.col("words"))
+             .withColumn("joined", F.concat_ws(":", F.col("place") - F.lag("place").over(upwards), F.hex("own"))))
+
+    def run(frame: Window) -> Column:
+        first = F.first("place").over(frame)
+        return F.struct(
+            first.alias("first"), (F.last("place").over(frame) - first + 1).alias("lines"),
+            F.unhex(F.sha2(F.concat_ws(" ", F.hex(F.first("own").over(frame)), F.slice(
+                F.collect_list("joined").over(frame), 2, words)), 256)).alias("digest"),
+            ((F.sum("words").over(frame) >= words) & ~F.bool_and("long").over(frame)).alias("counts"))
+
+    runs = lines.select("id", run(row.orderBy("before").rangeBetween(0, words - 1)).alias("onwards"),
+                        run(row.orderBy("until").rangeBetween(1 - words, 0)).alias("back"))
+    return (runs.select("id", F.explode(F.array_distinct(F.array("onwards", "back"))).alias("r"))
+            .filter("r.counts").select("id", "r.first", "r.lines", "r.digest"))
+
+
+def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
+                  long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
+    """Every run of lines that equals an earlier one, which it may not overlap: ``id, first, lines``."""
+    runs = materialize(line_runs(docs, id_column, text, long_line_words=long_line_words),
+                       new_output_dir(docs.sparkSession, "line-runs"))
+    seen = (runs.groupBy("digest").agg(F.count("*").alias("times"), F.min(F.struct("id", "first")).alias("source"))
+            .filter("times > 1").drop("times"))
+    own = (F.col("id") == F.col("source.id")) & (F.col("first") < F.col("source.first") + F.col("lines"))
+    return runs.join(seen, "digest").filter(~own).select("id", "first", "lines")
+
+
 def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **chunking: int) -> DataFrame:
     """Every chunk that equals an earlier one: ``id, first, lines``.
 
@@ -88,14 +142,15 @@ def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                              **chunking: int) -> DataFrame:
-    """Cut repeated chunks out of ``text``; all rows and all other columns stay as they are.
+    """Cut repeated passages out of ``text``; all rows and all other columns stay as they are.
 
-    Texts without a repeated chunk are unchanged, null ones included.  A text
+    Texts without a repeated passage are unchanged, null ones included.  A text
     made of nothing else becomes empty.  Repeated rows of one id are all cut.
     """
     numbers = F.sequence(F.col("first"), F.col("first") + F.col("lines") - 1)
-    cuts = (repeated_chunks(docs, id_column, text, **chunking)
-            .groupBy(F.col("id").alias("__cut_id")).agg(F.flatten(F.collect_list(numbers)).alias("__cut")))
+    runs = repeated_runs(docs, id_column, text, chunking.get("long_line_words", LONG_LINE_WORDS))
+    cuts = (repeated_chunks(docs, id_column, text, **chunking).unionByName(runs)
+            .groupBy(F.col("id").alias("__cut_id")).agg(F.array_distinct(F.flatten(F.collect_set(numbers))).alias("__cut")))
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__cut"))

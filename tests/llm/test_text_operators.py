@@ -173,6 +173,20 @@ def test_a_passage_of_two_lines_is_cut_whatever_surrounds_it(spark):
     assert got == {0: rows[0][1], **{k: f"before {k}\nafter {k}" for k in range(1, 40)}}
 
 
+def test_a_passage_of_short_lines_is_cut_whatever_surrounds_it(spark):
+    # 6 lines of 9 words, 3 of 20 with a blank one between, and a long line followed by a short one.
+    passages = ["\n".join(words(200 + k, 9) for k in range(6)),
+                f"{words(300, 20)}\n\n{words(301, 20)}\n{words(302, 20)}", f"{words(400, 60)}\n{words(401, 4)}"]
+    rows = [(k, f"before {k}\nand {k}\n{passages[k % 3]}\nafter {k}\nend {k}") for k in range(60)]
+    # One line over and over: the first five stay, as only what follows them is a second passage.
+    rows.append((60, "\n".join([words(500, 10)] * 14)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert {k: got[k] for k in range(60)} == {
+        k: rows[k][1] if k < 3 else f"before {k}\nand {k}\nafter {k}\nend {k}" for k in range(60)}
+    assert got[60].count(words(500, 10)) >= 5
+
+
 def test_personal_data_plain_and_disguised():
     # All addresses and numbers are made up.
     plain = "mail a.b@mail.example.com, call +1 (017) 555-7713 from 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111"
