@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow_text import text_slices
+from quarry.llm.top_level_domains import TOP_LEVEL_DOMAINS
 from quarry.llm.workers import ship_code
 from quarry.sources.tables import read_table
 
@@ -43,18 +44,25 @@ DIGIT_WORDS = {word: str(value) for words in (
     "cero uno dos tres cuatro cinco seis siete ocho nueve") for value, word in enumerate(words.split())}
 WORD = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
 DOT, AT = "(?:dot|punkt|point|punto)", "(?:at|arobase|arroba)"
-# Without brackets, "at" and "dot" are an address only if it ends like one.
-ENDING = "(?:com|org|net|edu|gov|info|biz|eu|uk|de|fr|es|io)"
+ANY_DOT = rf"(?:\.|\s*[\[({{<]\s*{DOT}\s*[\])}}>]\s*|\s+dot\s+)"
+# Without brackets, "at" is part of an address only if a domain follows.  "At the dot in" is prose, and nobody has
+# mail at "www.".
+ENDING = "(?:" + "|".join(sorted(TOP_LEVEL_DOMAINS, key=len, reverse=True)) + ")"
+NO_DOMAIN = r"(?:(?:the|an?|this|that|each|every)\s+dot\s|www\.)"
 INVISIBLE = "­​-‍⁠﻿"
 FOREIGN = "Ͱ-ϿЀ-ԯ٠-٩۰-۹०-९！-～\U0001d400-\U0001d7ff"
 REWRITE = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*{AT}\s*[\])}}>]\s*|\s+at\s+(?=[\w-]+(?:\s+dot\s+[\w-]+)*?\s+dot\s+{ENDING}\b))"
+    rf"(?P<at>\s*[\[({{<]\s*{AT}\s*[\])}}>]\s*|\s+at\s+(?!{NO_DOMAIN})(?=[\w-]+(?:{ANY_DOT}[\w-]+)*?{ANY_DOT}{ENDING}\b))"
     rf"|(?P<dot>\s*[\[({{<]\s*{DOT}\s*[\])}}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
     rf"|(?P<digits>\b(?:plus\s+)?{WORD}(?:[\s-]+{WORD})+\b|\b{WORD}(?=\s+dot\b)|(?<=\bdot\s){WORD}\b)"
     rf"|(?P<invisible>[{INVISIBLE}]+)|(?P<letter>[{FOREIGN}])", re.IGNORECASE)
-#: Cheap signs that a text may need rewriting, in the syntax of Arrow's regular expressions.
-SIGNS = (rf"(?i)[\[({{<]\s*{AT}\s*[\])}}>]|[\[({{<]\s*{DOT}\s*[\])}}>]|\sdot\s"
-         rf"|(?:{WORD}[\s-]+){{4}}|[{INVISIBLE}{FOREIGN}]")
+# Arrow's regular expressions know fewer kinds of white space, and do not take a dotless or dotted i for an i.
+SPACE, TURKISH = r"[\s\x0b\x1c-\x1f\x{85}\pZ]", "İı"
+#: Cheap signs that a text may need rewriting, in the syntax of Arrow's regular expressions.  Wherever ``REWRITE``
+#: matches, one of them does.
+SIGNS = (rf"(?i)[\[({{<]{SPACE}*(?:{AT}|{DOT}){SPACE}*[\])}}>]|{SPACE}dot{SPACE}|{SPACE}at{SPACE}+[^\s.]+\.\S"
+         rf"|{WORD}(?:{SPACE}|-)+(?:{WORD}|dot)|dot{SPACE}{WORD}|[{TURKISH}{INVISIBLE}{FOREIGN}]")
+PLAIN_CASE = str.maketrans("İıſ\u212a", "iisk")
 
 
 class Span(NamedTuple):
@@ -106,7 +114,7 @@ def sort_spans(spans: list[Span]) -> list[Span]:
 
 def _rewritten(m: re.Match[str]) -> str:
     if m.lastgroup == "digits":
-        words = re.findall(r"[^\W\d_]+", m[0].lower())
+        words = re.findall(r"[^\W\d_]+", m[0].translate(PLAIN_CASE).lower())
         return "".join("+" if w == "plus" else DIGIT_WORDS[w] for w in words)
     if m.lastgroup == "letter":
         plain = LOOKALIKES.get(m[0]) or unicodedata.normalize("NFKC", m[0])

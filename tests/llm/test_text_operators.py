@@ -7,6 +7,8 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -198,12 +200,31 @@ def test_personal_data_plain_and_disguised():
             ("jane at example dot org", "email", "jane at example dot org"),
             ("call plus four nine one seven two five five five zero one two three ok", "phone",
              "plus four nine one seven two five five five zero one two three"),
+            ("ask jane at example.com now", "email", "jane at example.com"),
+            ("ask jane at example [dot] com now", "email", "jane at example [dot] com"),
+            ("ask jane at mail dot nl now", "email", "jane at mail dot nl"),
+            ("call +1 202 fıve FIVE five 0199 ok", "phone", "+1 202 fıve FIVE five 0199"),
             ("bob＠exаmple.com", "email", "bob＠exаmple.com"), ("from １０.0.0.7.", "ip", "１０.0.0.7")):
         assert (kind, found) in [(s.kind, text[s.start:s.end]) for s in personal_data.disguised_spans(text)], text
-    for text in ("look at the dot on a map", "one two three four five", "un deux trois", ""):
+    for text in ("look at the dot on a map", "look at the dot in it", "more at www.example.com", "one two three four five", "un deux trois", ""):
         assert personal_data.disguised_spans(text) == []
 
 
+def test_every_text_that_needs_rewriting_is_looked_at():
+    # All addresses and numbers are made up.
+    texts = ["+1 202 555 zero one nine nine.", "+1 202 five five five 0199", "jane at example.com", "jane at mail dot nl",
+             "jane at example [dot] com", "jane\u00a0at\u2003example.com", "ten dot one dot 0.7"]
+    parts = ["at", "dot", "(at)", "[ punkt ]", "{", "}", "five", "SIX", "fünf", "eıns", "plus", "+1 202 555", "0199", "jane",
+             "example", "com", ".", "-", " ", " ", " ", "\u00a0", "\x1c", "\x0b", "\x85", "\u3000", "\n"]
+    rng = random.Random(4)
+    texts += ["".join(rng.choices(parts, k=9)) for _ in range(20_000)]
+    texts += [f"a{chr(k)}b" for k in range(0x20000) if not 0xD800 <= k < 0xE000]
+    signs = pc.match_substring_regex(pa.array(texts), personal_data.SIGNS).to_pylist()
+    assert [t for t, sign in zip(texts, signs, strict=True) if not sign and personal_data.REWRITE.search(t)] == []
+    found = personal_data.find_in_column(pa.array(texts[:6]))
+    assert [[s.kind for s in spans] for _, spans in found] == [["phone"]] * 2 + [["email"]] * 4
+
+
 def test_personal_data_of_a_table(spark, docs, empty):
     got = by_id(personal_data.personal_data(docs), "id")
     assert len(got) == docs.count() and all(r.spans == "" for r in got.values())
