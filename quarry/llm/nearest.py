@@ -4,7 +4,8 @@ Vectors are grouped around centres; one near the border of several clusters
 stands in the lists of all of them.  A query finds the nearest centres by
 walking a graph in which each centre knows its neighbours, and searches the
 lists whose centre is not much farther than the nearest one.  Where data has no
-clusters, many centres are about as near, so more lists are searched.
+clusters, many centres are about as near, so more lists are searched.  Where
+these lists are too small, the next nearest are searched as well.
 """
 
 from __future__ import annotations
@@ -62,6 +63,14 @@ def near_centres(queries: np.ndarray, centres: np.ndarray, graph: np.ndarray, ra
         found[row, centre] = ((queries[row] - centres[centre])**2).sum(axis=1)
 
 
+def add_lists(near: np.ndarray, queries: np.ndarray, centres: np.ndarray, sizes: np.ndarray, least: int) -> None:
+    """Add the next nearest lists to ``near`` until those of every query hold ``least`` vectors, or all there are."""
+    short = np.flatnonzero(near @ sizes < least)
+    order = squared_distances(queries[short], centres).argsort(axis=1, kind="stable")
+    row, place = np.nonzero(np.cumsum(sizes[order], axis=1) - sizes[order] < least)
+    near[short[row], order[row, place]] = True
+
+
 def _best(members: np.ndarray, ids: np.ndarray, allowed: np.ndarray, scores: np.ndarray, query: np.ndarray, own: int,
           count: int) -> tuple[np.ndarray, np.ndarray]:
     """The best ``count`` allowed members for one query, with scores that are equal for equal vectors."""
@@ -110,6 +119,8 @@ def nearest(table: DataFrame, queries: DataFrame, id_column: str = "vec_id", vec
 
     posted = materialize(points.mapInArrow(assign, "id long, v binary, list long"), new_output_dir(spark, "posting-lists"))
     blocks = Blocks(list_sizes(posted, len(centres)), BLOCK_SIZE)
+    # Every id counts once, in one of its lists.
+    own_sizes = list_sizes(posted.groupBy("id").agg(F.min("list").alias("list")), len(centres))
     schema = "block long, search boolean, id long, v binary, lists binary"
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +138,10 @@ def nearest(table: DataFrame, queries: DataFrame, id_column: str = "vec_id", vec
                 values = unpack(part.column("v"))
                 # A query's lift is 0, and its length does not change which vector is best.
                 values = values * longest / np.linalg.norm(values, axis=1, keepdims=True)
-                near = near_centres(np.hstack([values, np.zeros((len(values), 1))]), own, graph, search_ratio)
+                values = np.hstack([values, np.zeros((len(values), 1))])
+                near = near_centres(values, own, graph, search_ratio)
+                # One more than asked for, as a query does not find itself.
+                add_lists(near, values, own, own_sizes, count + 1)
                 row, block = blocks.of_searches(near)
                 rows = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(

@@ -48,6 +48,15 @@ def test_nearest_finds_most_of_the_true_neighbours(spark, vectors):
     assert nearest(few, few).count() == 6
 
 
+def test_queries_in_small_lists_find_enough_neighbours(spark, monkeypatch):
+    monkeypatch.setattr("quarry.llm.nearest.LIST_SIZE", 4)
+    rng = np.random.default_rng(8)
+    groups = np.repeat(rng.normal(size=(50, 16)), 4, axis=0) + rng.normal(size=(200, 16)) * 0.01
+    table = spark.createDataFrame(list(enumerate(groups.tolist())), "vec_id long, embedding array<double>")
+    found = {r.query_id: r["count"] for r in nearest(table, table).groupBy("query_id").count().collect()}
+    assert found == dict.fromkeys(range(200), 20)
+
+
 def test_links_equal_all_pairs(vectors):
     ids, values = usable(vectors)
     unit = values / np.linalg.norm(values, axis=1, keepdims=True)
