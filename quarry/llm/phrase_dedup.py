@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow_text import list_offsets, text_slices
+from quarry.llm.storage import store
 from quarry.llm.words import Words, sequence_hashes, split_words
 from quarry.llm.workers import ship_code
 from quarry.session import new_output_dir
-from quarry.sources.tables import materialize, read_table
+from quarry.sources.tables import read_table
 
 WINDOW_WORDS = 13
 SEED_WORDS = 5
@@ -37,8 +38,8 @@ SEED_WORDS = 5
 SAMPLED_DOCUMENTS, COMMON_IN = 4_000, 20
 #: Seeds whose phrases one automaton holds, and phrases one task streams through it.
 SHARD_SEEDS, TASK_PHRASES = 20_000, 500_000
-#: Slots that mark common sequences, as a power of two, and words that single letters can stand for.
-SLOTS, LETTERS = 20, 1_000_000
+#: Slots that mark common sequences, as a power of two.
+SLOTS = 20
 
 
 def find_phrases(words: Words, common: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -69,60 +70,64 @@ def find_phrases(words: Words, common: np.ndarray, window: int) -> tuple[np.ndar
 
 
 class PhraseAutomaton:
-    """Aho-Corasick automaton over the windows that occur in several documents.
+    """Aho-Corasick automaton over what stands in several documents.
 
-    Words are letters here, so that a window is a short string.
+    Phrases that recur as a whole are patterns, and so are windows that lie in
+    several different phrases.  A word is spelled with two letters from separate
+    ranges, since automata are slow where many letters can follow each other.
     """
 
     def __init__(self, phrases: pa.Array, first: np.ndarray, last: np.ndarray, window: int) -> None:
-        """``first`` and ``last`` are the least and greatest id of the documents that hold each phrase."""
+        """``first`` and ``last`` are the least and greatest id of the documents that hold each distinct phrase."""
         import ahocorasick
 
         words = split_words(phrases)
         coded = words.column().dictionary_encode()
-        self.window, self.vocabulary = window, coded.dictionary
-        # More words than there are letters take two letters each, from separate ranges.
-        self.width = 1 if len(self.vocabulary) < LETTERS else 2
+        self.vocabulary = coded.dictionary
+        self.base = int(len(self.vocabulary) ** .5) + 1
         spelled = self._spell(coded.indices.to_numpy())
-        found: dict[str, tuple[int, int]] = {}
-        size, step = window * self.width, self.width
-        for start, end, low, high in zip((words.offsets[:-1] * step).tolist(), (words.offsets[1:] * step).tolist(),
+        windows: dict[str, tuple[int, int, int]] = {}
+        patterns: dict[str, int] = {}  # each with the first document that holds it
+        for start, end, low, high in zip((words.offsets[:-1] * 2).tolist(), (words.offsets[1:] * 2).tolist(),
                                          first.tolist(), last.tolist(), strict=True):
-            for at in range(start, end - size + 1, step):
-                key = spelled[at:at + size]
-                known = found.get(key)
-                found[key] = (low, high) if known is None else (min(low, known[0]), max(high, known[1]))
-        recurring = [(key, low) for key, (low, high) in found.items() if low < high]
-        self.first = np.fromiter((low for _, low in recurring), np.int64, len(recurring))
+            if low < high:
+                patterns[spelled[start:end]] = low
+            for at in range(start, end - 2 * window + 1, 2):
+                key = spelled[at:at + 2 * window]
+                known = windows.get(key)
+                windows[key] = (low, high, start) if known is None else (
+                    min(low, known[0]), max(high, known[1]), start if known[2] == start else -1)
+        patterns |= {key: low for key, (low, high, phrase) in windows.items() if phrase < 0 and low < high}
+        self.first = np.fromiter(patterns.values(), np.int64, len(patterns))
+        self.length = np.fromiter(map(len, patterns), np.int64, len(patterns)) // 2
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, (key, _) in enumerate(recurring):
-            self.automaton.add_word(key, number)
+        for number, pattern in enumerate(patterns):
+            self.automaton.add_word(pattern, number)
         self.automaton.make_automaton()
 
     def _spell(self, codes: np.ndarray) -> str:
-        """Codes as letters; -1 is a letter that no window has."""
-        if self.width == 1:
-            letters = np.where(codes < 0, 1, codes.astype(np.int64) + 0x10000)
-        else:
-            codes = codes.astype(np.int64)
-            letters = np.stack([np.where(codes < 0, 1, (codes >> 15) + 0x10000), (codes & 0x7FFF) + 0x100], axis=1)
+        """Codes as letters; -1 becomes letters that no pattern has."""
+        codes = codes.astype(np.int64)
+        letters = np.stack([codes // self.base + 0x10000, codes % self.base + 0x80000], axis=1)
+        letters[codes < 0] = 1
         return letters.astype("<u4").tobytes().decode("utf-32-le")
 
     def locate(self, phrases: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Stretches of words known from an earlier document: phrase, first word in it, end."""
+        """Words known from an earlier document: phrase, first word in it, end (these stretches may overlap)."""
         words = split_words(phrases)
         codes = pc.fill_null(pc.index_in(words.column(), self.vocabulary), -1).to_numpy()
-        ends = words.offsets[1:]
-        spelled = self._spell(np.insert(codes, ends, -1))
+        borders = words.offsets[1:] + np.arange(len(ids))  # every phrase is followed by an unknown word
+        spelled = self._spell(np.insert(codes, words.offsets[1:], -1))
         hits = np.array(list(self.automaton.iter(spelled)) if len(self.first) else [], np.int64).reshape(-1, 2)
-        phrase = np.searchsorted(ends + np.arange(len(ends)), hits[:, 0] // self.width)
+        phrase = np.searchsorted(borders, hits[:, 0] // 2)
         known = self.first[hits[:, 1]] < ids[phrase]
-        phrase = phrase[known]
-        start = hits[known, 0] // self.width - self.window + 1 - (words.offsets[:-1] + np.arange(len(ends)))[phrase]
-        fresh = np.ones(len(phrase) + 1, bool)
-        fresh[1:-1] = (phrase[1:] != phrase[:-1]) | (start[1:] != start[:-1] + 1)
-        begin, end = np.flatnonzero(fresh[:-1]), np.flatnonzero(fresh[1:])
-        return phrase[begin], start[begin], start[end] + self.window
+        phrase, pattern = phrase[known], hits[known, 1]
+        end = hits[known, 0] // 2 + 1 - (words.offsets[:-1] + np.arange(len(ids)))[phrase]
+        start = end - self.length[pattern]
+        # Of stretches that begin within one another, as windows do, one long stretch is left.
+        joined = np.zeros(len(phrase) + 1, bool)
+        joined[1:-1] = (phrase[1:] == phrase[:-1]) & (start[1:] >= start[:-1]) & (start[1:] <= end[:-1])
+        return phrase[~joined[:-1]], start[~joined[:-1]], end[~joined[1:]]
 
 
 def common_slots(docs: DataFrame) -> np.ndarray:
@@ -258,16 +263,16 @@ def remove_repeated_phrases(docs: DataFrame, id_column: str = "doc_id", text: st
     common = spark.sparkContext.broadcast(common_slots(known))
     places = _phrases_of(known.select(F.col("id").cast("long"), "row", "text"), common, window)
 
-    seeds = materialize(places.groupBy("seed").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter(
+    seeds = store(places.groupBy("seed").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter(
         F.col("first") < F.col("last")).select("seed"), new_output_dir(spark, "phrase-seeds"))
     shards = 1 + seeds.count() // SHARD_SEEDS
     wanted = places.join(seeds, "seed", "left_semi").groupBy("row").agg(F.collect_set(F.struct(
         F.pmod(F.hash("seed"), F.lit(shards)).alias("shard"), "start", "words")).alias("places"))
-    phrases = materialize(_cut_phrases(known.select(F.col("id").cast("long"), "row", "text").join(wanted, "row").select(
+    phrases = store(_cut_phrases(known.select(F.col("id").cast("long"), "row", "text").join(wanted, "row").select(
         "id", "row", "text", "places")), new_output_dir(spark, "phrases"))
-    found = materialize(phrases.groupBy("shard", "phrase").agg(F.min("id").alias("first"), F.max("id").alias("last")),
+    found = store(phrases.groupBy("shard", "phrase").agg(F.min("id").alias("first"), F.max("id").alias("last")),
                         new_output_dir(spark, "phrases-distinct"))
-    cuts = materialize(_locate(phrases, found, window), new_output_dir(spark, "phrase-cuts"))
+    cuts = store(_locate(phrases, found, window), new_output_dir(spark, "phrase-cuts"))
 
     listed = cuts.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     return _remove(keyed.join(listed, "row", "left").select(

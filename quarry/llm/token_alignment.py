@@ -15,10 +15,12 @@ import hashlib
 import json
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,17 +28,15 @@ from quarry.llm.arrow_text import ragged_take, text_slices
 from quarry.llm.bpe import byte_letters
 from quarry.llm.library_tokens import tokenizer_file
 from quarry.llm.perfect_hash import PerfectHash, build_shard, shard_of
-from quarry.llm.words import SPACE
+from quarry.llm.storage import store
 from quarry.llm.workers import ship_code
 from quarry.session import new_output_dir
-from quarry.sources.tables import materialize, read_table
+from quarry.sources.tables import read_table
 
 #: How the byte-level tokenizer splits text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pairs in one shard of the hash, pairs looked up in one pass, and entries of a count vector sent in one row.
 SHARD_PAIRS, PASS_PAIRS, VECTOR_PART = 1 << 18, 1 << 25, 1 << 16
-#: Units of text that a worker remembers before it starts anew.
-REMEMBERED = 600_000
 
 
 class Vocabularies(NamedTuple):
@@ -47,10 +47,11 @@ class Vocabularies(NamedTuple):
 
 
 class TokenPair:
-    """Both tokenizers, the bytes of their tokens, and the units of text they have met.
+    """Both tokenizers and the bytes of their tokens.
 
-    A unit starts with a space after a character that is no white space.
-    Neither tokenizer has tokens across such a place, so units are encoded once.
+    Texts are cut into units, which start with a space after a character that
+    is no white space.  Neither tokenizer has tokens across such a place, so
+    each distinct unit is encoded once.
     """
 
     _built: dict[Vocabularies, TokenPair] = {}
@@ -59,32 +60,26 @@ class TokenPair:
         import sentencepiece
         import tiktoken
 
-        model = json.loads(files.byte_bpe)["model"]
-        to_byte = {letter: value for value, letter in enumerate(byte_letters())}
-        ranks = {bytes(to_byte[c] for c in piece): i for piece, i in model["vocab"].items() if all(c in to_byte for c in piece)}
-        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        model = json.loads(files.byte_bpe)
+        special = {t["content"] for t in model.get("added_tokens", [])}  # only ever plain text here
+        vocabulary = {piece: i for piece, i in model["model"]["vocab"].items() if piece not in special}
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["model"]["merges"]]
         if merged != sorted(merged):
             raise ValueError("the vocabulary's ids are not in the order of its merges")
-        special = json.loads(files.byte_bpe).get("added_tokens", [])
-        for token in special:  # only ever plain text here
-            ranks.pop(token["content"].encode(), None)
+        to_byte = {letter: value for value, letter in enumerate(byte_letters())}
+        ranks = {bytes(to_byte[c] for c in piece): i for piece, i in vocabulary.items()}
         self._first = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self._second = sentencepiece.SentencePieceProcessor(model_proto=base64.b64decode(files.pieces))
-        self._space = self._second.piece_to_id("▁")
-        second = [bytes([int(piece[3:5], 16)]) if self._second.is_byte(i) else piece.replace("▁", " ").encode()
-                  for i, piece in enumerate(map(self._second.id_to_piece, range(len(self._second))))]
-        first = [b""] * (max(ranks.values()) + 1)
-        for piece, i in ranks.items():
-            first[i] = piece
-        self.sizes = [np.array(list(map(len, pieces)), np.int64) for pieces in (first, second)]
-        self._pieces = second
-        names = [f"{i}{mark}".encode() for mark in ",|;" for i in range(self.names_each)]
-        self.names = pa.array(names, pa.large_binary())
-        self._known: dict[str, tuple[bytes, bytes] | None] = {}
-
-    @property
-    def names_each(self) -> int:
-        return max(map(len, self.sizes))
+        first = {i: piece for piece, i in ranks.items()}
+        self._pieces = pa.array([
+            bytes([int(piece[3:5], 16)]) if self._second.is_byte(i) else piece.replace("▁", " ").encode()
+            for i, piece in enumerate(map(self._second.id_to_piece, range(len(self._second))))], pa.large_binary())
+        self.sizes = [np.array([len(first.get(i, b"")) for i in range(max(first) + 1)]),
+                      np.diff(np.frombuffer(self._pieces.buffers()[1], np.int64))]
+        self.ids = max(map(len, self.sizes))  # ids of either are below this
+        self.packed = np.dtype("<u2" if self.ids <= 1 << 16 else "<u4")
+        #: Every id as text, before a comma, a bar and a semicolon.
+        self.names = pa.array([f"{i}{mark}".encode() for mark in ",|;" for i in range(self.ids)], pa.large_binary())
 
     @classmethod
     def of(cls, files: Vocabularies) -> TokenPair:
@@ -93,46 +88,70 @@ class TokenPair:
             cls._built[files] = cls(files)
         return cls._built[files]
 
-    def _encode_units(self, units: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
-        """Ids of each unit by both tokenizers; None if the second does not give back the unit's bytes."""
-        second = self._second.encode([u[1:] for u in units], num_threads=1)  # it puts a space before every text
-        for unit, b in zip(units, second, strict=True):
-            b = b if unit != " " else [self._space]
-            if b"".join(map(self._pieces.__getitem__, b)) == unit.encode():
-                yield np.array(self._first.encode_ordinary(unit), "<u4").tobytes(), np.array(b, "<u4").tobytes()
-            else:
-                yield None
-
-    def encode(self, text: pa.Array) -> tuple[list[bytes], list[bytes]]:
-        """Ids of a space and each text by both tokenizers; none where a text is empty or changes on the way."""
+    def _encode_first(self, units: pa.Array, loose: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all units and their number by unit; units that are not ``loose`` are encoded as one text."""
+        order = np.concatenate((np.flatnonzero(~loose), np.flatnonzero(loose)))
+        bound = units.filter(pa.array(~loose))
+        whole = "".join(bound.to_pylist())
+        ids = self._first.encode_to_numpy(whole).astype(np.int64) if whole else np.zeros(0, np.int64)
+        ends = np.cumsum(pc.binary_length(bound).to_numpy())
+        borders = np.searchsorted(np.cumsum(self.sizes[0][ids]), ends) + 1
+        alone = [self._first.encode_ordinary(u) for u in units.filter(pa.array(loose)).to_pylist()]
+        lengths = np.concatenate((np.diff(borders, prepend=0), np.fromiter(map(len, alone), np.int64, len(alone))))
+        ids = np.concatenate((ids, np.fromiter(chain.from_iterable(alone), np.int64)))
+        starts, counts = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        starts[order], counts[order] = np.cumsum(lengths) - lengths, lengths
+        return ragged_take(ids, starts, counts), counts
+
+    def _encode_second(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all units, their number by unit, and which units these ids do not give back."""
+        texts = units.to_pylist()
+        found = self._second.encode([u[1:] for u in texts], num_threads=1)  # it puts a space before every text
+        if " " in texts:
+            found[texts.index(" ")] = [self._second.piece_to_id("▁")]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.int64, int(counts.sum()))
+        spelled = self._pieces.take(pa.array(ids))
+        ends = np.frombuffer(spelled.buffers()[1], np.int64)[np.concatenate(([0], np.cumsum(counts)))]
+        own = np.frombuffer(units.buffers()[1], np.int64)[:len(units) + 1]
+        changed = np.diff(ends) != np.diff(own)
+        same = np.flatnonzero(~changed)
+        sizes = np.diff(own)[same]
+        letters = [ragged_take(np.frombuffer(column.buffers()[2] or b"", np.uint8), bounds[same], sizes)
+                   for column, bounds in ((spelled, ends), (units, own))]
+        changed[np.repeat(same, sizes)[letters[0] != letters[1]]] = True
+        return ids, counts, changed
+
+    def encode(self, text: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Packed ids of a space and each text by both tokenizers; none where a text is empty or changes on the way."""
         own = [b" " + t.encode() if t else b"" for t in text.to_pylist()]
         sizes = np.fromiter(map(len, own), np.int64, len(own))
         offsets, letters = np.concatenate(([0], np.cumsum(sizes))), b"".join(own)
+        if not letters:
+            return (pa.array([b""] * len(own), pa.binary()),) * 2
         data = np.frombuffer(letters, np.uint8)
+        solid = data > 32  # ends a character that is surely no white space
+        solid[1:] &= (data[1:] < 128) | ~np.isin(data[:-1], [0xC2, 0x80, 0x81, 0x9A])
         cut = data == 32
-        cut[1:] &= ~SPACE[data[:-1]] & (data[:-1] > 32)
-        # White space beyond ASCII ends in one of these bytes before its last one.
-        cut[2:] &= (data[1:-1] < 128) | ~np.isin(data[:-2], [0xC2, 0x80, 0x81, 0x9A])
+        cut[1:] &= solid[:-1]
         cut[offsets[:-1][sizes > 0]] = True
         starts = np.flatnonzero(cut)
         units = pa.Array.from_buffers(pa.large_string(), len(starts), [
             None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(letters)]).dictionary_encode()
-        distinct = units.dictionary.to_pylist()
-        known = self._known
-        new = [u for u in distinct if u not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known = self._known = {u: known[u] for u in distinct if u in known}
-        known.update(zip(new, self._encode_units(new), strict=True))
-        found = [known[u] for u in distinct]
-        sequence = units.indices.to_numpy().tolist()
-        bounds = np.searchsorted(starts, offsets).tolist()
-        first, second = [], []
-        for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
-            own = [found[i] for i in sequence[begin:end]]
-            whole = None not in own
-            first.append(b"".join([a for a, _ in own]) if whole else b"")
-            second.append(b"".join([b for _, b in own]) if whole else b"")
-        return first, second
+        sequence = units.indices.to_numpy()
+        loose = np.zeros(len(units.dictionary), bool)
+        loose[sequence[~solid[np.append(starts[1:], len(data)) - 1]]] = True
+        second, second_counts, changed = self._encode_second(units.dictionary)
+        bounds = np.searchsorted(starts, offsets)
+        spoilt = np.diff(np.concatenate(([0], np.cumsum(changed[sequence])))[bounds]) > 0
+        kept = np.repeat(~spoilt, np.diff(bounds))
+        packed = []
+        for ids, counts in (self._encode_first(units.dictionary, loose), (second, second_counts)):
+            lengths = counts[sequence] * kept
+            flat = ragged_take(ids.astype(self.packed), (np.cumsum(counts) - counts)[sequence], lengths)
+            ends = np.concatenate(([0], np.cumsum(lengths)))[bounds] * self.packed.itemsize
+            packed.append(pa.Array.from_buffers(pa.large_binary(), len(own), [None, pa.py_buffer(ends), pa.py_buffer(flat)]))
+        return tuple(p.cast(pa.binary()) for p in packed)
 
 
 class Links(NamedTuple):
@@ -141,8 +160,9 @@ class Links(NamedTuple):
     first: np.ndarray  # ids
     second: np.ndarray
     texts: tuple[np.ndarray, np.ndarray]  # which text each token is from
-    at: np.ndarray  # place of each link's first token, by text order
-    keys: np.ndarray  # both ids of each link in one number
+    at: np.ndarray  # place of each link's first token among all
+    pairs: np.ndarray  # distinct linked ids, two in one number
+    pair: np.ndarray  # which of them each link has
     closing: tuple[np.ndarray, np.ndarray]  # tokens after which both tokenizers have a border
 
 
@@ -152,17 +172,17 @@ def align(first: pa.Array, second: pa.Array, pair: TokenPair) -> Links:
     for column, sizes in zip((first, second), pair.sizes, strict=True):
         column = column.cast(pa.large_binary())
         bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
-        own = np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]].view("<u4").astype(np.int64)
+        own = np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]].view(pair.packed).astype(np.int64)
         ids.append(own)
-        texts.append(np.repeat(np.arange(len(column)), np.diff(bounds) // 4))
+        texts.append(np.repeat(np.arange(len(column)), np.diff(bounds) // pair.packed.itemsize))
         ends.append(np.cumsum(sizes[own]))
         starts.append(ends[-1] - sizes[own])
     begin = np.searchsorted(ends[1], starts[0], side="right")
     counts = np.searchsorted(starts[1], ends[0], side="left") - begin
     at = np.repeat(np.arange(len(ids[0])), counts)
-    keys = ids[0][at] * len(pair.sizes[1]) + ragged_take(ids[1], begin, counts)
+    keys = pa.array(ids[0][at] * len(pair.sizes[1]) + ragged_take(ids[1], begin, counts)).dictionary_encode()
     closing = tuple(np.isin(ends[i], ends[1 - i], assume_unique=True) for i in range(2))
-    return Links(*ids, tuple(texts), at, keys, closing)
+    return Links(*ids, tuple(texts), at, keys.dictionary.to_numpy(), keys.indices.to_numpy(), closing)
 
 
 def group_digests(links: Links, pair: TokenPair, count: int) -> list[str]:
@@ -171,9 +191,8 @@ def group_digests(links: Links, pair: TokenPair, count: int) -> list[str]:
     groups_a, groups_b = (np.cumsum(c) - c for c in links.closing)  # groups before each token's own
     ends_a, ends_b = np.flatnonzero(closing_a) + 1, np.flatnonzero(closing_b) + 1
     written = np.empty(len(groups_a) + len(groups_b), np.int64)
-    step = pair.names_each
-    written[np.arange(len(groups_a)) + np.append(0, ends_b)[groups_a]] = links.first + closing_a * step
-    written[np.arange(len(groups_b)) + ends_a[groups_b]] = links.second + closing_b * (2 * step)
+    written[np.arange(len(groups_a)) + np.append(0, ends_b)[groups_a]] = links.first + closing_a * pair.ids
+    written[np.arange(len(groups_b)) + ends_a[groups_b]] = links.second + closing_b * (2 * pair.ids)
     names = pair.names.take(pa.array(written))
     ends = np.frombuffer(names.buffers()[1], np.int64)
     data = memoryview(names.buffers()[2] or b"")
@@ -221,9 +240,10 @@ def _count_documents(tokens: DataFrame, files: "Broadcast", index: "Broadcast",
     def work(_: TokenPair, stream: Stream) -> Iterator[pa.RecordBatch]:
         vector = np.zeros(size, np.int64)
         for _, links in stream:
-            number = index.value.number(links.keys)
-            held = np.unique((links.texts[0][links.at] << 40 | number)[number >= 0]) & (1 << 40) - 1
-            np.add.at(vector, held, 1)
+            number = index.value.number(links.pairs)
+            held = pc.unique(pa.array(links.texts[0][links.at] << 32 | links.pair)).to_numpy() & (1 << 32) - 1
+            documents = np.bincount(held, minlength=len(number))
+            vector[number[number >= 0]] += documents[number >= 0]
         for start in range(0, size, VECTOR_PART):
             part = vector[start:start + VECTOR_PART]
             if part.any():
@@ -241,10 +261,10 @@ def _number_pairs(tokens: DataFrame, files: "Broadcast") -> tuple[DataFrame, int
     """Shards of the hash over all distinct pairs: ``shard, sizes, blocks, keys``; and how many shards there are."""
     def pairs(_: TokenPair, stream: Stream) -> Iterator[pa.RecordBatch]:
         for _, links in stream:
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(links.keys))], ["key"])
+            yield pa.RecordBatch.from_arrays([pa.array(links.pairs)], ["key"])
 
     spark = tokens.sparkSession
-    distinct = materialize(_over_tokens(tokens, files, "key long", pairs).distinct(), new_output_dir(spark, "token-pairs"))
+    distinct = store(_over_tokens(tokens, files, "key long", pairs).distinct(), new_output_dir(spark, "token-pairs"))
     shards = 1 + distinct.count() // SHARD_PAIRS
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +280,7 @@ def _number_pairs(tokens: DataFrame, files: "Broadcast") -> tuple[DataFrame, int
 
     built = distinct.mapInArrow(shard, "shard long, key long").groupBy("shard").applyInArrow(
         build, "shard long, sizes binary, blocks binary, keys binary")
-    return materialize(built, new_output_dir(spark, "token-pair-hash")), shards
+    return store(built, new_output_dir(spark, "token-pair-hash")), shards
 
 
 def _tokenize(docs: DataFrame, files: "Broadcast", id_type: str) -> DataFrame:
@@ -270,8 +290,7 @@ def _tokenize(docs: DataFrame, files: "Broadcast", id_type: str) -> DataFrame:
         for batch in batches:
             for first, part in text_slices(batch.column(1)):
                 ids = pair.encode(part)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)),
-                                                  *(pa.array(i, pa.binary()) for i in ids)], ["id", "first", "second"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), *ids], ["id", "first", "second"])
 
     return docs.mapInArrow(run, f"id {id_type}, first binary, second binary")
 
@@ -293,7 +312,7 @@ def align_tokenizers(docs: DataFrame, files: Vocabularies, id_column: str = "doc
     ship_code(spark)
     shared = spark.sparkContext.broadcast(files)
     id_type = docs.schema[id_column].dataType.simpleString()
-    tokens = materialize(
+    tokens = store(
         _tokenize(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")), shared, id_type).withColumn(
             "row", F.monotonically_increasing_id()), new_output_dir(spark, "token-pairs-of-texts"))
     pair = TokenPair.of(files)
@@ -322,9 +341,10 @@ def align_tokenizers(docs: DataFrame, files: Vocabularies, id_column: str = "doc
             ordered, counts = table.value
             for part, links in stream:
                 size = part.num_rows
-                number = index.value.number(links.keys)
+                number = index.value.number(links.pairs)
                 if len(ordered):
-                    number[ordered[number] != links.keys] = -1
+                    number[ordered[number] != links.pairs] = -1
+                number = number[links.pair]
                 known = number >= 0
                 count = counts[number[known]]
                 text = links.texts[0][links.at]

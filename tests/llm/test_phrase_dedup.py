@@ -58,8 +58,7 @@ def test_short_windows_and_empty_tables(spark):
     assert removed(spark, []) == []
 
 
-def test_more_words_than_letters(monkeypatch):
-    monkeypatch.setattr(phrase_dedup, "LETTERS", 2)
+def test_automaton_joins_windows_and_tells_documents_apart():
     automaton = phrase_dedup.PhraseAutomaton(pa.array(["a b c d", "b c d e"]), np.array([1, 2]), np.array([1, 2]), 3)
     found = automaton.locate(pa.array(["b c", "x a b c d b c d", "b c d"]), np.array([5, 5, 1]))
-    assert [part.tolist() for part in found] == [[1, 1], [2, 5], [5, 8]]
+    assert [part.tolist() for part in found] == [[1], [2], [8]]
