@@ -16,7 +16,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-MODULES = ["rentals", "arrays", "calories", "census", "salaries", "reviews", "rooms", "flights", "retail"]
+MODULES = ["rentals", "arrays", "calories", "census", "salaries", "reviews", "rooms", "flights", "retail",
+           "availability", "flight_history", "landing", "review_reports"]
 
 
 def registry() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

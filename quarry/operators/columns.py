@@ -75,8 +75,16 @@ def union_distinct(frames: Sequence[DataFrame]) -> DataFrame:
     return out.distinct()
 
 
-def same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    """True when both tables hold the same rows with the same multiplicities."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def copies_that_differ(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows that stand in ``a`` and ``b`` a different number of times: the row, ``copies_a`` and ``copies_b``.
+
+    One grouping counts both tables; equal rows are added up before the shuffle.  NULLs equal each other.
+    """
+    counted = a.withColumn("__a", F.lit(1)).unionByName(b.withColumn("__a", F.lit(0))).groupBy(*a.columns).agg(
+        F.sum("__a").alias("copies_a"), F.sum(1 - F.col("__a")).alias("copies_b"))
+    return counted.where(F.col("copies_a") != F.col("copies_b"))
 
 
+def same_multiset(a: DataFrame, b: DataFrame) -> bool:
+    """True when both tables hold the same rows with the same multiplicities."""
+    return copies_that_differ(a, b).isEmpty()

@@ -36,3 +36,20 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     return (stamped.join(F.broadcast(offsets), "__pid")
             .withColumn(name, F.col("__offset") + local + 1)
             .drop("__pid", "__mid", "__offset"))
+
+
+def running_total(df: DataFrame, by: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over a group's rows up to this one; ``order`` is unique in a group.
+
+    Groups are sorted over all tasks, however large one is.  A task sums its own
+    rows.  A group that continues from earlier tasks also gets their totals; at
+    most one group does so per task, which bounds the broadcast.  Keys are not NULL.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = df.orderBy(*by, order).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+    part = Window.partitionBy("__pid", *by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (placed.groupBy(*by, "__pid").agg(F.sum(value).alias("__sum"))
+               .withColumn("__before", F.sum("__sum").over(earlier)).where("__before IS NOT NULL").drop("__sum"))
+    return (placed.withColumn(name, F.sum(value).over(part)).join(F.broadcast(carried), ["__pid", *by], "left")
+            .withColumn(name, F.col(name) + F.coalesce("__before", F.lit(0))).drop("__pid", "__before"))

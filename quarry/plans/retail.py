@@ -28,15 +28,18 @@ customer's partition.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.functions.dates import parse_us_date
+from quarry.operators.columns import copies_that_differ
 from quarry.operators.relational import first_per_key
 from quarry.operators.sizing import broadcast_if_bounded
 from quarry.session import new_output_dir, run_concurrently
-from quarry.sources.files import read_documents, replace_documents
+from quarry.sources.files import CSV_WRITE, csv_typed, read_documents, replace_documents
 from quarry.sources.tables import read_table, table_version
 
 PLACE = ["country", "region", "state", "city"]
@@ -53,14 +56,23 @@ ORDER_FILE_SCHEMA = ("row_id BIGINT, order_id STRING, order_date STRING, ship_da
                      "discount DECIMAL(18,4), profit DECIMAL(18,4)")
 
 
-def read_order_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def write_order_files(stage: DataFrame, path: str) -> None:
+    """Stage rows as quoted order CSV files at a new ``path``: a folder ``source_file=<name>`` for each file."""
+    columns = [c.split()[0] for c in ORDER_FILE_SCHEMA.split(", ")]
+    (stage.select(*columns, "source_file").write.mode("errorifexists").partitionBy("source_file")
+     .options(**CSV_WRITE).csv(path))
+
+
+def read_order_files(spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:
     """Quoted order CSV files bound to the stage schema; a malformed row aborts the read.
 
     Each row is tagged with the name of the file it came from (``source_file``).
+    Without ``multi_line``, for files whose cells hold no line ends, a large file is split over tasks.
     """
-    from quarry.sources.files import csv_typed
-
-    rows = csv_typed(spark, path, ORDER_FILE_SCHEMA, mode="FAILFAST", encoding=encoding)
+    options = {"mode": "FAILFAST", "encoding": encoding, "multi_line": multi_line}
+    rows = csv_typed(spark, path, ORDER_FILE_SCHEMA, **options)
+    if "source_file" in rows.columns:  # folders name the files; their names are text whatever they look like
+        return csv_typed(spark, path, ORDER_FILE_SCHEMA + ", source_file STRING", **options)
     return rows.withColumn("source_file", F.col("_metadata.file_name"))
 
 
@@ -304,6 +316,8 @@ def stage_violations(stage: DataFrame) -> DataFrame:
 # Warehouse -----------------------------------------------------------------
 
 STATE = "kind STRING, name STRING"
+LOG_SCHEMA = ("source_file STRING, rows_read BIGINT, new_customers BIGINT, new_segment_versions BIGINT, "
+              "new_products BIGINT, new_place_versions BIGINT, new_lines BIGINT, mart_lines BIGINT")
 
 
 class RetailWarehouse:
@@ -311,7 +325,8 @@ class RetailWarehouse:
 
     Each load writes new folders and then, last, which folders make up each
     table and which files are loaded.  A later process continues from there; a
-    load that stopped midway left nothing that counts.
+    load that stopped midway left nothing that counts.  A file that is loaded on
+    its own also leaves a row in the table ``log``.
     """
 
     def __init__(self, spark: SparkSession, root: str, bind: str = "order_date",
@@ -349,12 +364,11 @@ class RetailWarehouse:
         mart is rebuilt from the results.  A file already applied is skipped, so
         replaying it changes nothing.
         """
-        loaded = self.spark.createDataFrame([(f,) for f in sorted(self.loaded_files)], "source_file STRING")
-        stage_rows = stage_rows.join(loaded, "source_file", "left_anti")
+        stage_rows = stage_rows.where(~F.col("source_file").isin(sorted(self.loaded_files)))
         fresh = {row[0] for row in stage_rows.select("source_file").distinct().collect()}
         if not fresh:
             return
-        rows = typed_stage(stage_rows)
+        rows, before = typed_stage(stage_rows), self._sizes()
         folder = f"{self.root}/load-{len(self.loaded_files | fresh):06d}-{uuid.uuid4().hex[:8]}"
         updates = {
             "customers": apply_customer_files(self.table("customers"), rows),
@@ -371,10 +385,28 @@ class RetailWarehouse:
         self.paths["fact"] = [*facts, f"{folder}/fact"]
         sales_mart(self.view(), self.table("products")).write.parquet(f"{folder}/mart")
         self.paths["mart"] = [f"{folder}/mart"]
+        if len(fresh) == 1:
+            self._log(fresh.copy().pop(), rows, before).write.parquet(f"{folder}/log")
+            self.paths["log"] = [*self.paths.get("log", []), f"{folder}/log"]
         self.loaded_files |= fresh
         state = [("file", name) for name in self.loaded_files]
         state += [(name, path) for name, paths in self.paths.items() for path in paths]
-        replace_documents(self.spark.createDataFrame(state, STATE), f"{self.root}/state", "parquet")
+        replace_documents(self.spark.createDataFrame(state, STATE).coalesce(1), f"{self.root}/state", "parquet")
+
+    def _sizes(self) -> Counter:
+        """Rows of every table, and the number of customers (each has one current version)."""
+        tables = {name: self.table(name) for name in ("customers", "geography", "products", "fact", "mart") if name in self.paths}
+        if "customers" in tables:
+            tables["current"] = tables["customers"].where("is_current")
+        return Counter(run_concurrently({name: table.count for name, table in tables.items()}))
+
+    def _log(self, source_file: str, rows: DataFrame, before: Counter) -> DataFrame:
+        """What the load of one file changed, from the table sizes before it and now."""
+        after = self._sizes()
+        added = {name: after[name] - before[name] for name in after}
+        return self.spark.createDataFrame([(
+            source_file, rows.count(), added["current"], added["customers"] - added["current"], added["products"],
+            added["geography"], added["fact"], after["mart"])], LOG_SCHEMA).coalesce(1)
 
     def view(self) -> DataFrame:
         return fact_view(self.table("fact"), self.table("customers"), self.table("geography"),
@@ -402,6 +434,24 @@ def loaded_warehouse(spark: SparkSession, folder: str) -> tuple[RetailWarehouse,
     return _WAREHOUSES[key]
 
 
+def update_warehouse(spark: SparkSession, root: str, files: str) -> DataFrame:
+    """Load every order file under ``files`` that the warehouse in ``root`` lacks, one at a time; returns its log.
+
+    Every file finds the warehouse as a new process would, from what is stored.
+    """
+    orders = read_order_files(spark, files)
+    names = sorted(row[0] for row in orders.select("source_file").distinct().collect())
+    for name in names:
+        RetailWarehouse(spark, root).load(orders.where(F.col("source_file") == name))
+    return RetailWarehouse(spark, root).table("log")
+
+
+def run_retail_warehouse_update(spark: SparkSession, folder: str) -> DataFrame:
+    files = new_output_dir(spark, "order-files")
+    write_order_files(read_table(spark, folder, "retail_stage"), files)
+    return update_warehouse(spark, new_output_dir(spark, "retail-updated"), files)
+
+
 MART_SUMMARY = ["order_id", "row_id", "customer_id", "segment", "product_id", "sales", "customer_version_from"]
 
 
@@ -426,7 +476,13 @@ def run_retail_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_retail_initial_load(spark: SparkSession, folder: str) -> DataFrame:
-    return loaded_warehouse(spark, folder)[1].select(*MART_SUMMARY)
+    """First load, from the CSV of the earliest order file."""
+    stage = read_table(spark, folder, "retail_stage")
+    files = new_output_dir(spark, "order-files")
+    write_order_files(stage.where(F.col("source_file") == stage.agg(F.min("source_file")).scalar()), files)
+    warehouse = RetailWarehouse(spark, new_output_dir(spark, "retail-first-file"))
+    warehouse.load(read_order_files(spark, files))
+    return warehouse.table("mart").select(*MART_SUMMARY)
 
 
 def run_retail_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,6 +509,46 @@ def run_retail_segment_sales(spark: SparkSession, folder: str) -> DataFrame:
     return segment_sales(loaded_warehouse(spark, folder)[0].table("mart"))
 
 
+def sales_dashboard(mart: DataFrame) -> DataFrame:
+    """Orders, lines, sales, profit, margin and yearly change by year, region and category, with subtotals per year.
+
+    All levels come from one aggregation.  The year before is found among its
+    few result rows, within the same region, category and level.
+    """
+    level, year = F.grouping_id(), F.year("order_date").alias("order_year")
+    lines = mart.select(year, "region", "category", "order_id", "sales", "profit")
+    totals = lines.groupingSets(
+        [["order_year", "region", "category"], ["order_year", "region"], ["order_year", "category"], ["order_year"]],
+        "order_year", "region", "category").agg(
+        level.alias("level"), F.countDistinct("order_id").alias("orders"), F.count("*").alias("order_lines"),
+        F.sum("sales").cast("decimal(28,4)").alias("sales"),
+        F.sum(F.coalesce("profit", F.lit(0))).cast("decimal(28,4)").alias("profit"))
+    before = F.sum("sales").over(Window.partitionBy("level", "region", "category").orderBy("order_year").rangeBetween(-1, -1))
+    sales, previous = F.col("sales").cast("double"), F.col("previous").cast("double")
+    return totals.withColumn("previous", before).select(
+        "order_year", "region", "category", "orders", "order_lines", "sales", "profit",
+        F.when(sales != 0, F.col("profit").cast("double") / sales).alias("margin"),
+        F.when(previous != 0, (F.col("sales") - F.col("previous")).cast("double") / previous).alias("sales_change"))
+
+
+def run_retail_sales_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_dashboard(loaded_warehouse(spark, folder)[0].table("mart"))
+
+
+RECONCILED = ["order_id", "row_id", "order_date", "ship_date", "ship_mode", "customer_id", "product_id", "sales",
+              "quantity", "discount", "profit"]
+
+
+def stage_reconciliation(stage: DataFrame, fact: DataFrame) -> DataFrame:
+    """Order lines that stage and fact hold a different number of times, with both numbers."""
+    differing = copies_that_differ(typed_stage(stage).select(*RECONCILED), fact.select(*RECONCILED))
+    return differing.withColumnsRenamed({"copies_a": "stage_copies", "copies_b": "fact_copies"})
+
+
+def run_retail_stage_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return stage_reconciliation(read_table(spark, folder, "retail_stage"), loaded_warehouse(spark, folder)[0].table("fact"))
+
+
 def customer_lifetime(customers: DataFrame, view: DataFrame, latest: DataFrame) -> DataFrame:
     """Per customer version its days, active days, order lines and sales.
 

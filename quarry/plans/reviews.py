@@ -21,12 +21,8 @@ from quarry.sources.tables import read_table
 # Formats accepted for the review time, tried in order.
 REVIEW_TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "dd/MM/yyyy HH:mm"]
 FILLER = "-"
-REVIEW_COLUMNS = ["reviewId", "userName", "content", "score", "thumbsUpCount",
-                  "reviewCreatedVersion", "at", "replyContent", "repliedAt", "appVersion"]
-
-
-REVIEW_COLUMNS = ("reviewId STRING, userName STRING, content STRING, score INT, thumbsUpCount BIGINT, "
-                  "reviewCreatedVersion STRING, at STRING, replyContent STRING, repliedAt STRING, appVersion STRING")
+REVIEW_SCHEMA = ("reviewId STRING, userName STRING, content STRING, score INT, thumbsUpCount BIGINT, "
+                 "reviewCreatedVersion STRING, at STRING, replyContent STRING, repliedAt STRING, appVersion STRING")
 
 
 def fill_blank(col: Column, token: str = FILLER) -> Column:
@@ -132,5 +128,5 @@ def run_mean_likes_by_time(spark: SparkSession, folder: str) -> DataFrame:
 def run_reviews_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the review file; a missing or empty one gives an empty collection."""
     if input_status(spark, f"{folder.rstrip('/')}/app_reviews.parquet", "parquet") != "ready":
-        return clean_reviews_unsorted(spark.createDataFrame([], REVIEW_COLUMNS))
+        return clean_reviews_unsorted(spark.createDataFrame([], REVIEW_SCHEMA))
     return ingest_reviews(spark, read_table(spark, folder, "app_reviews"), new_output_dir(spark, "reviews"))

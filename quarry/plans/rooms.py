@@ -22,6 +22,9 @@ from quarry.sources.tables import read_table, table_version
 VALID_SEXES = ["M", "F"]
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
+ROOM_SCHEMA = "rec_no BIGINT, id BIGINT, name STRING"
+STUDENT_SCHEMA = "rec_no BIGINT, id BIGINT, name STRING, birthday STRING, sex STRING, room BIGINT"
+
 
 def load_rooms(rooms: DataFrame) -> DataFrame:
     """One room per id: the object with the lowest rec_no; its name kept as given."""

@@ -13,6 +13,8 @@ collection.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,10 +26,18 @@ CSV_EXACT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
+    "lineSep": "\n",
 }
 CSV_WRITE = CSV_EXACT | {"nullValue": "", "emptyValue": '""'}
-# A blank cell is read as NULL and a quoted empty one as empty text, so the two need different marks.
-CSV_READ = CSV_EXACT | {"nullValue": "\u0001", "emptyValue": ""}
+
+
+def csv_read_options() -> dict[str, str]:
+    """Options that give back what ``csv_write`` wrote.
+
+    A blank cell is NULL and a quoted empty one is empty text.  Spark needs a
+    mark to tell them apart; a fresh one for every read stands in no file.
+    """
+    return CSV_EXACT | {"nullValue": f"null-{uuid.uuid4().hex}", "emptyValue": ""}
 
 
 def csv_write(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -38,7 +48,7 @@ def csv_write(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV with every column read as text."""
-    return spark.read.options(**CSV_READ).option("multiLine", "true").csv(path)
+    return spark.read.options(**csv_read_options()).option("multiLine", "true").csv(path)
 
 
 def csv_typed(spark: SparkSession, path: str, schema: StructType | str,
@@ -47,7 +57,7 @@ def csv_typed(spark: SparkSession, path: str, schema: StructType | str,
 
     Without ``multi_line``, for files whose cells hold no line ends, a large file is split over tasks.
     """
-    return (spark.read.options(**CSV_READ).option("mode", mode).option("encoding", encoding)
+    return (spark.read.options(**csv_read_options()).option("mode", mode).option("encoding", encoding)
             .option("multiLine", multi_line).schema(schema).csv(path))
 
 
@@ -122,7 +132,8 @@ def read_documents(spark: SparkSession, root: str, schema: StructType | str, fmt
 
 def csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Headered CSV with type inference (costs an extra pass over the file)."""
-    return spark.read.options(**CSV_READ).option("sep", sep).option("inferSchema", "true").csv(path)
+    return spark.read.options(**csv_read_options()).options(
+        sep=sep, inferSchema="true", multiLine="true").csv(path)
 
 
 def json_write(df: DataFrame, path: str) -> None:
@@ -131,6 +142,14 @@ def json_write(df: DataFrame, path: str) -> None:
      .option("dateFormat", "yyyy-MM-dd").json(path))
 
 
+def json_array_write(df: DataFrame, path: str, file_rows: int = 100_000) -> None:
+    """JSON at a new ``path``: every file is one array of at most ``file_rows`` objects, NULL fields kept."""
+    number = F.monotonically_increasing_id()
+    arrays = (df.select(F.struct(*df.columns).alias("row"), F.floor(number / file_rows).alias("file"))
+              .groupBy("file").agg(F.to_json(F.collect_list("row"), {"ignoreNullFields": "false"}).alias("value")))
+    arrays.select("value").write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)
+
+
 def json_records(spark: SparkSession, path: str, schema: StructType | str,
                  multi_line: bool = True) -> DataFrame:
     """JSON objects (a top-level array when ``multi_line``) bound to a schema."""
@@ -160,19 +179,28 @@ def export_reports(reports: dict[str, DataFrame], fmt: str, prefix: str) -> dict
     return paths
 
 
+def text_lines_write(lines: DataFrame, path: str, file_col: str, order_col: str) -> None:
+    """Text of column ``line`` at a new ``path``, a folder per ``file_col`` whose parts follow ``order_col``."""
+    (lines.repartitionByRange(file_col, order_col).sortWithinPartitions(file_col, order_col).select(file_col, "line")
+     .write.mode("errorifexists").partitionBy(file_col).option("lineSep", "\n").text(path))
+
+
 def text_lines(spark: SparkSession, path: str, file_col: str = "dump_file") -> DataFrame:
     """Lines of text files as ``(file, line_no, line)`` with 1-based line numbers per file.
 
-    Files are read in splits by many tasks.  Inside a split, lines keep their
-    order and get consecutive partition-local ids; ordering by (file, split
-    start, id) is therefore file order, and one distributed numbering minus
-    each file's first number gives the line number.
+    A file may also be a folder of parts, named ``<file_col>=<file>``.  Files are
+    read in splits by many tasks.  Inside a split, lines keep their order and
+    get consecutive partition-local ids; ordering by (file, part, split start,
+    id) is therefore file order, and one distributed numbering minus each file's
+    first number gives the line number.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias(file_col),
+    text = spark.read.option("lineSep", "\n").text(path)
+    part = F.col("_metadata.file_name")
+    raw = text.select(
+        (F.col(file_col).cast("string") if file_col in text.columns else part).alias(file_col), part.alias("__part"),
         F.col("_metadata.file_block_start").alias("__start"),
         F.monotonically_increasing_id().alias("__id"), F.col("value").alias("line"))
-    numbered = global_row_number(raw, [F.col(file_col), F.col("__start"), F.col("__id")], "__n")
+    numbered = global_row_number(raw, [F.col(c) for c in (file_col, "__part", "__start", "__id")], "__n")
     firsts = numbered.groupBy(file_col).agg(F.min("__n").alias("__first"))
     return (numbered.join(firsts, file_col)
             .select(file_col, (F.col("__n") - F.col("__first") + 1).alias("line_no"), "line"))

@@ -11,7 +11,8 @@ from quarry.plans.oracle import oracle_queries
 from tests.conftest import data_root
 from tests.oracle_compare import duckdb_over, normalized_rows
 
-MODULES = ["rentals", "arrays", "calories", "census", "salaries", "reviews", "rooms", "flights", "retail"]
+MODULES = ["rentals", "arrays", "calories", "census", "salaries", "reviews", "rooms", "flights", "retail",
+           "availability", "flight_history", "landing", "review_reports"]
 
 
 def job(name):

@@ -10,7 +10,8 @@ import pytest
 from quarry.plans import rental_reports, rentals
 from quarry.session import new_output_dir
 
-MODULES = ["rentals", "arrays", "calories", "census", "salaries", "reviews", "rooms", "flights", "retail"]
+MODULES = ["rentals", "arrays", "calories", "census", "salaries", "reviews", "rooms", "flights", "retail",
+           "availability", "flight_history", "landing", "review_reports"]
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF", "FlatMapCoGroupsInPandas"]
 ALL_PAIRS = ["CartesianProduct", "BroadcastNestedLoopJoin"]
