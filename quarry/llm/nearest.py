@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.vectors import (BLOCK_SIZE, LIST_SIZE, MOST_LISTS, Blocks, by_block, clean_vectors, deal_out, list_sizes,
-                                pack, place_centres, sample_vectors, squared_distances, top_rows, unpack)
+                                pack, place_centres, sample_vectors, squared_distances, top_rows, unpack, usual_size)
 from quarry.llm.workers import ship_code
 from quarry.session import new_output_dir
 from quarry.sources.tables import materialize, read_table
@@ -95,8 +95,9 @@ def nearest(table: DataFrame, queries: DataFrame, id_column: str = "vec_id", vec
     """
     spark = table.sparkSession
     ship_code(spark)
-    points = materialize(clean_vectors(table, id_column, vector), new_output_dir(spark, "vectors"))
-    wanted = clean_vectors(queries, id_column, vector)
+    size = usual_size(table, id_column, vector)
+    points = materialize(clean_vectors(table, id_column, vector, size=size), new_output_dir(spark, "vectors"))
+    wanted = clean_vectors(queries, id_column, vector, size=size)
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -51,9 +51,11 @@ ENDING = "(?:" + "|".join(sorted(TOP_LEVEL_DOMAINS, key=len, reverse=True)) + ")
 NO_DOMAIN = r"(?:(?:the|an?|this|that|each|every)\s+dot\s|www\.)"
 INVISIBLE = "­​-‍⁠﻿"
 FOREIGN = "Ͱ-ϿЀ-ԯ٠-٩۰-۹०-९！-～\U0001d400-\U0001d7ff"
+#: White space, if any, tried only from its first character: long runs of it would otherwise take quadratic time.
+GAP = r"(?:(?<!\s)\s++)?"
 REWRITE = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*{AT}\s*[\])}}>]\s*|\s+at\s+(?!{NO_DOMAIN})(?=[\w-]+(?:{ANY_DOT}[\w-]+)*?{ANY_DOT}{ENDING}\b))"
-    rf"|(?P<dot>\s*[\[({{<]\s*{DOT}\s*[\])}}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
+    rf"(?P<at>{GAP}[\[({{<]\s*{AT}\s*[\])}}>]\s*|(?<!\s)\s++at\s++(?!{NO_DOMAIN})(?=[\w-]+(?:{ANY_DOT}[\w-]+)*?{ANY_DOT}{ENDING}\b))"
+    rf"|(?P<dot>{GAP}[\[({{<]\s*{DOT}\s*[\])}}>]\s*|(?<=\w)\s++dot\s++(?=\w))"
     rf"|(?P<digits>\b(?:plus\s+)?{WORD}(?:[\s-]+{WORD})+\b|\b{WORD}(?=\s+dot\b)|(?<=\bdot\s){WORD}\b)"
     rf"|(?P<invisible>[{INVISIBLE}]+)|(?P<letter>[{FOREIGN}])", re.IGNORECASE)
 # Arrow's regular expressions know fewer kinds of white space, and do not take a dotless or dotted i for an i.
@@ -62,6 +64,12 @@ SPACE, TURKISH = r"[\s\x0b\x1c-\x1f\x{85}\pZ]", "İı"
 #: matches, one of them does.
 SIGNS = (rf"(?i)[\[({{<]{SPACE}*(?:{AT}|{DOT}){SPACE}*[\])}}>]|{SPACE}dot{SPACE}|{SPACE}at{SPACE}+[^\s.]+\.\S"
          rf"|{WORD}(?:{SPACE}|-)+(?:{WORD}|dot)|dot{SPACE}{WORD}|[{TURKISH}{INVISIBLE}{FOREIGN}]")
+# "Available at github.com" is prose.  Before a plainly written domain, a bare "at" belongs to an address only if the name
+# looks like one or a word nearby speaks of writing or asking somebody.
+PLAIN_DOMAIN = re.compile(rf"[\w-]+(?:\.[\w-]+)*\.{ENDING}\b(?!\s*[\[({{<]|\s+dot\b)", re.IGNORECASE)
+MAILBOX = re.compile(r"[\w.+%-]*[._\d][\w.+%-]*\Z")
+WRITING = re.compile(r"\b(?:(?:e-?)?mails?|mailto|write|contact|reach|ask|reply|send|schreib\w*|kontakt\w*|écri\w*|contacte\w*|"
+                     r"correo|escrib\w*)\b", re.IGNORECASE)
 PLAIN_CASE = str.maketrans("İıſ\u212a", "iisk")
 
 
@@ -120,6 +128,10 @@ def _rewritten(m: re.Match[str]) -> str:
         plain = LOOKALIKES.get(m[0]) or unicodedata.normalize("NFKC", m[0])
         digit = unicodedata.digit(plain, None) if len(plain) == 1 else None
         return plain if digit is None else str(digit)
+    if m.lastgroup == "at" and m[0].strip().lower() == "at" and PLAIN_DOMAIN.match(m.string, m.end()):
+        before = m.string[max(0, m.start() - 60):m.start()]
+        if not MAILBOX.search(before) and not WRITING.search(before):
+            return m[0]
     return {"at": "@", "dot": ".", "invisible": ""}[m.lastgroup]
 
 

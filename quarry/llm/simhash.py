@@ -113,7 +113,15 @@ def run_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The document with the smallest id of every near-duplicate group; columns stay as they are."""
-    kept = near_duplicates(docs, id_column).filter("id = component_id").select(F.col("id").alias(id_column))
-    return docs.join(kept, id_column, "left_semi")
+def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """The document with the smallest id of every near-duplicate group; columns stay as they are.
+
+    Rows without an id are in no group and stay.  Of rows that share an id and
+    a text one stays; other texts under that id stay with it.
+    """
+    kept = near_duplicates(docs, id_column, text).filter("id = component_id").select(F.col("id").alias(id_column))
+    repeated = docs.groupBy(id_column).agg(F.count("*").alias("rows")).filter("rows > 1").select(id_column)
+    chosen = docs.join(kept, id_column, "left_semi")
+    return (chosen.join(repeated, id_column, "left_anti")
+            .unionByName(chosen.join(repeated, id_column, "left_semi").dropDuplicates([id_column, text]))
+            .unionByName(docs.filter(F.col(id_column).isNull()))).select(*docs.columns)

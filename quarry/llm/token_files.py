@@ -39,6 +39,13 @@ def _stored(ids: np.ndarray, width: int) -> bytes:
     return ids.astype(f"<u{width}").tobytes()
 
 
+def largest_id(definition: str) -> int:
+    """The largest id of a vocabulary, special tokens included."""
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_str(definition).get_vocab(with_added_tokens=True).values())
+
+
 def train_dictionary(docs: DataFrame, definition: str, width: int) -> bytes:
     """A zstandard dictionary from the token arrays of a bounded sample, those whose ids hash lowest."""
     import zstandard
@@ -56,15 +63,16 @@ def train_dictionary(docs: DataFrame, definition: str, width: int) -> bytes:
 
 
 def write_token_files(docs: DataFrame, definition: str, path: str, id_column: str = "doc_id", text: str = "text",
-                      end_id: int = END_ID, width: int = 2) -> None:
+                      end_id: int = END_ID) -> None:
     """Tokenize every text and write segments in ascending id order to ``path``.
 
-    ``width`` is the number of bytes per id.  Null texts count as empty and are
+    An id takes two bytes, or four where the vocabulary needs them.  Null texts count as empty and are
     just the end id.  ``path`` gets two folders, ``dictionary`` and ``segments``.
     """
     spark = docs.sparkSession
     ship_code(spark)
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    width = 2 if max(end_id, largest_id(definition)) < 1 << 16 else 4
     dictionary = train_dictionary(docs, definition, width)
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, bytearray(dictionary), width)], "sha256 string, data binary, width int").coalesce(

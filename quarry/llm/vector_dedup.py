@@ -180,7 +180,8 @@ def near_vectors(table: DataFrame, id_column: str = "vec_id", vector: str = "emb
     known = (distinct.join(links, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
              .select("v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "id").alias("component_id")))
-    known = points.join(known, "v").select("id", "n_links", "component_id")
+    # Rows that share an id are one vector to others, with the most links and the least group of them.
+    known = points.join(known, "v").groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     return everyone.join(known, "id", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
 

@@ -17,15 +17,22 @@ LIST_SIZE, MOST_LISTS = 256, 4_096
 BLOCK_SIZE = 8_192
 
 
-def clean_vectors(table: DataFrame, id_column: str, vector: str, unit: bool = False) -> DataFrame:
+def usual_size(table: DataFrame, id_column: str, vector: str) -> int:
+    """The most common number of components; 0 for a table without vectors."""
+    sizes = table.filter(F.col(id_column).isNotNull() & (F.size(vector) > 0)).groupBy(F.size(vector).alias("size")).count()
+    first = sizes.orderBy(F.desc("count"), "size").first()
+    return first["size"] if first else 0
+
+
+def clean_vectors(table: DataFrame, id_column: str, vector: str, unit: bool = False, size: int | None = None) -> DataFrame:
     """Usable vectors as ``id, v`` with ``v`` the bytes of 64-bit floats, divided by their length if ``unit``.
 
     Null, zero and empty vectors, those with a null, infinite or undefined
-    component, and those whose length is not the most common one are left out.
+    component, and those that do not have ``size`` components (by default the
+    most common number) are left out.
     """
     table = table.filter(F.col(id_column).isNotNull() & (F.size(vector) > 0))
-    size = table.groupBy(F.size(vector).alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = size["size"] if size else 0
+    size = usual_size(table, id_column, vector) if size is None else size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -201,19 +201,34 @@ def test_personal_data_plain_and_disguised():
             ("call plus four nine one seven two five five five zero one two three ok", "phone",
              "plus four nine one seven two five five five zero one two three"),
             ("ask jane at example.com now", "email", "jane at example.com"),
+            ("see j.roe at example.com", "email", "j.roe at example.com"),
             ("ask jane at example [dot] com now", "email", "jane at example [dot] com"),
             ("ask jane at mail dot nl now", "email", "jane at mail dot nl"),
             ("call +1 202 fıve FIVE five 0199 ok", "phone", "+1 202 fıve FIVE five 0199"),
             ("bob＠exаmple.com", "email", "bob＠exаmple.com"), ("from １０.0.0.7.", "ip", "１０.0.0.7")):
         assert (kind, found) in [(s.kind, text[s.start:s.end]) for s in personal_data.disguised_spans(text)], text
-    for text in ("look at the dot on a map", "look at the dot in it", "more at www.example.com", "one two three four five", "un deux trois", ""):
+    for text in ("look at the dot on a map", "look at the dot in it", "more at www.example.com",
+                 "the code is available at github.com today", "look at README.md for details", "one two three four five", "un deux trois", ""):
         assert personal_data.disguised_spans(text) == []
 
 
+def test_long_white_space_takes_linear_time():
+    for text in ("а" + " " * 200_000, "five" + " " * 200_000 + "x", "a dot" + " " * 200_000, "x" + " " * 200_000 + "[" + " " * 200_000):
+        assert personal_data.disguised_spans(text) == []
+
+
+def test_near_duplicates_with_repeated_and_null_ids(spark):
+    long = words(50, 60)
+    rows = [(1, long), (1, long), (1, words(51, 60)), (2, long), (None, long), (None, "alone")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame(
+        [rows[0], rows[2], rows[4], rows[5]], "doc_id long, text string").collect()))
+
+
 def test_every_text_that_needs_rewriting_is_looked_at():
     # All addresses and numbers are made up.
-    texts = ["+1 202 555 zero one nine nine.", "+1 202 five five five 0199", "jane at example.com", "jane at mail dot nl",
-             "jane at example [dot] com", "jane\u00a0at\u2003example.com", "ten dot one dot 0.7"]
+    texts = ["+1 202 555 zero one nine nine.", "+1 202 five five five 0199", "mail jane at example.com", "jane at mail dot nl",
+             "jane at example [dot] com", "write jane\u00a0at\u2003example.com", "ten dot one dot 0.7"]
     parts = ["at", "dot", "(at)", "[ punkt ]", "{", "}", "five", "SIX", "fünf", "eıns", "plus", "+1 202 555", "0199", "jane",
              "example", "com", ".", "-", " ", " ", " ", "\u00a0", "\x1c", "\x0b", "\x85", "\u3000", "\n"]
     rng = random.Random(4)

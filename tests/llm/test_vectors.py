@@ -71,3 +71,12 @@ def test_links_equal_all_pairs(vectors):
     got = {r.id: (r.n_links, r.component_id) for r in near_vectors(vectors).collect()}
     assert got == {r.vec_id: want.get(r.vec_id, (0, r.vec_id)) for r in vectors.select("vec_id").collect()}
     assert near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_mixed_lengths_and_repeated_ids(spark):
+    rows = [(k, [1.0, k / 10]) for k in range(8)] + [(k, [1.0, 2.0, 3.0]) for k in range(20, 25)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(table, table.filter("vec_id in (3, 20, 21)")).collect()
+    assert {r.query_id for r in found} == {3} and len(found) == 7
+    repeated = spark.createDataFrame([(1, [1.0, 0.0])] * 3 + [(2, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    assert sorted(r.id for r in near_vectors(repeated).collect()) == [1, 1, 1, 2]
