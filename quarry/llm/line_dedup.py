@@ -5,11 +5,12 @@ every line, the shortest run of lines with so many words is looked up in the
 whole corpus, forwards and backwards, so these runs cover such a passage from
 its first line to its last.
 
-Shorter passages are found as chunks.  Where a chunk ends depends only on the
-hashes of the last two lines, so most passages are cut alike wherever they
+Shorter passages are found as chunks.  A rolling hash over the hashes of the last
+two lines says where a chunk ends, so most passages are cut alike wherever they
 stand.  A line of 25 words or more is a chunk of its own.
 
-Of equal pieces anywhere in the corpus the first stays.
+Of equal pieces anywhere in the corpus the first stays.  Hashes only propose what
+to cut: a line goes if its bytes equal those of the line it is said to repeat.
 """
 
 from __future__ import annotations
@@ -50,8 +51,8 @@ def line_chunks(text: Column, mark_every: int = MARK_EVERY, long_line_words: int
     """
     def cut(lines: Column, hashes: Column, long: Column) -> Column:
         def marked(k: Column) -> Column:
-            rolled = F.shiftleft(F.coalesce(F.get(hashes, k - 2), F.lit(0)), 1).bitwiseXOR(F.get(hashes, k - 1))
-            return F.coalesce(F.pmod(rolled, F.lit(mark_every)) == 0, F.lit(False))
+            rolled = F.xxhash64(F.get(hashes, k - 2), F.get(hashes, k - 1))
+            return (k > 0) & (F.pmod(rolled, F.lit(mark_every)) == 0)
 
         def begins(k: Column) -> Column:
             return (k == 0) | F.get(long, k) | F.get(long, k - 1) | (marked(k) & ~marked(k - 1))
@@ -71,19 +72,30 @@ def line_chunks(text: Column, mark_every: int = MARK_EVERY, long_line_words: int
         F.transform(lines, lambda x: _is_long(x, long_line_words)), lambda long: cut(lines, hashes, long))))
 
 
-def line_runs(docs: DataFrame, id_column: str = "doc_id", text: str = "text", words: int = PASSAGE_WORDS,
-              long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
-    """The shortest runs of ``words`` words or more from and up to every line: ``id, first, lines, digest``.
+def _documents(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    """Texts with an id: ``id, version, text``.  The version, a hash, tells texts of one id apart."""
+    return docs.filter(F.col(id_column).isNotNull()).select(
+        F.col(id_column).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
 
-    Runs with one SHA-256 digest have the same lines, so texts need not be moved to
-    compare them; only the spaces of blank lines may differ.  Blank lines start and
-    end no run.  Runs of long lines only are left out: each such line is a chunk.
+
+def chunk_pieces(texts: DataFrame, **chunking: int) -> DataFrame:
+    """All chunks that are not blank: ``id, version, first, lines, hash, chars``."""
+    return (texts.select("id", "version", F.explode(line_chunks(F.col("text"), **chunking)).alias("c"))
+            .filter(F.col("c.body").rlike(r"\S"))
+            .select("id", "version", "c.first", "c.lines", F.xxhash64("c.body").alias("hash"),
+                    F.length("c.body").cast("long").alias("chars")))
+
+
+def run_pieces(texts: DataFrame, words: int = PASSAGE_WORDS, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
+    """The shortest runs of ``words`` words or more from and up to every line, in the columns of ``chunk_pieces``.
+
+    Blank lines start and end no run.  Runs of long lines only are left out: each
+    such line is a chunk.
     """
     line = F.col("line")
-    lines = (docs.filter(F.col(id_column).isNotNull())
-             .select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
-             .select("id", "row", F.posexplode(_lines(F.col("text"))).alias("place", "line"))
-             .select("id", "row", "place", F.unhex(F.sha2(line, 256)).alias("own"),
+    lines = (texts.withColumn("row", F.monotonically_increasing_id())
+             .select("id", "version", "row", F.posexplode(_lines(F.col("text"))).alias("place", "line"))
+             .select("id", "version", "row", "place", F.xxhash64(line).alias("own"), F.length(line).alias("size"),
                      _is_long(line, long_line_words).alias("long"),
                      F.regexp_count(line, F.lit(r"\S+")).cast("long").alias("words"))
              .filter("words > 0"))
@@ -91,53 +103,41 @@ def line_runs(docs: DataFrame, id_column: str = "doc_id", text: str = "text", wo
     upwards = row.orderBy("place")
     lines = (lines.withColumn("until", F.sum("words").over(upwards.rowsBetween(Window.unboundedPreceding, 0)))
              .withColumn("before", F.col("until") - F.col("words"))
-             .withColumn("joined", F.concat_ws(":", F.col("place") - F.lag("place").over(upwards), F.hex("own"))))
+             .withColumn("joined", F.xxhash64(F.col("place") - F.lag("place").over(upwards), "own")))
 
     def run(frame: Window) -> Column:
         first = F.first("place").over(frame)
+        others = F.slice(F.collect_list("joined").over(frame), 2, words)
         return F.struct(
             first.alias("first"), (F.last("place").over(frame) - first + 1).alias("lines"),
-            F.unhex(F.sha2(F.concat_ws(" ", F.hex(F.first("own").over(frame)), F.slice(
-                F.collect_list("joined").over(frame), 2, words)), 256)).alias("digest"),
+            F.xxhash64(F.first("own").over(frame), others).alias("hash"), F.sum("size").over(frame).alias("chars"),
             ((F.sum("words").over(frame) >= words) & ~F.bool_and("long").over(frame)).alias("counts"))
 
-    runs = lines.select("id", run(row.orderBy("before").rangeBetween(0, words - 1)).alias("onwards"),
+    runs = lines.select("id", "version", run(row.orderBy("before").rangeBetween(0, words - 1)).alias("onwards"),
                         run(row.orderBy("until").rangeBetween(1 - words, 0)).alias("back"))
-    return (runs.select("id", F.explode(F.array_distinct(F.array("onwards", "back"))).alias("r"))
-            .filter("r.counts").select("id", "r.first", "r.lines", "r.digest"))
-
-
-def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
-                  long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
-    """Every run of lines that equals an earlier one, which it may not overlap: ``id, first, lines``."""
-    runs = materialize(line_runs(docs, id_column, text, long_line_words=long_line_words),
-                       new_output_dir(docs.sparkSession, "line-runs"))
-    seen = (runs.groupBy("digest").agg(F.count("*").alias("times"), F.min(F.struct("id", "first")).alias("source"))
-            .filter("times > 1").drop("times"))
-    own = (F.col("id") == F.col("source.id")) & (F.col("first") < F.col("source.first") + F.col("lines"))
-    return runs.join(seen, "digest").filter(~own).select("id", "first", "lines")
+    return (runs.select("id", "version", F.explode(F.array_distinct(F.array("onwards", "back"))).alias("r"))
+            .filter("r.counts").select("id", "version", "r.first", "r.lines", "r.hash", "r.chars"))
 
 
-def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **chunking: int) -> DataFrame:
-    """Every chunk that equals an earlier one: ``id, first, lines``.
+def repeated_lines(texts: DataFrame, **chunking: int) -> DataFrame:
+    """Lines of repeated pieces, each with the earlier line that it should equal: ``id, version, line, source``.
 
-    Earlier means a smaller id, or the same document further up.  Chunks are
-    matched by hash and length and then compared byte by byte.  Blank lines alone are no passage.
+    Earlier means a smaller id, then a smaller version, then further up.  A piece
+    may not overlap the one it repeats.
     """
-    spark = docs.sparkSession
-    chunks = (docs.filter(F.col(id_column).isNotNull())
-              .select(F.col(id_column).alias("id"), F.explode(line_chunks(F.col(text), **chunking)).alias("c"))
-              .select("id", "c.first", "c.lines", "c.body",
-                      F.xxhash64("c.body").alias("hash"), F.octet_length("c.body").alias("bytes"))
-              .filter(F.col("body").rlike(r"\S")))
-    seen = (chunks.groupBy("hash", "bytes")
-            .agg(F.count("*").alias("times"), F.min(F.struct("id", "first")).alias("source"))
+    long_line_words = chunking.get("long_line_words", LONG_LINE_WORDS)
+    pieces = materialize(
+        chunk_pieces(texts, **chunking).unionByName(run_pieces(texts, long_line_words=long_line_words)),
+        new_output_dir(texts.sparkSession, "line-pieces"))
+    alike = ["hash", "chars", "lines"]
+    seen = (pieces.groupBy(alike).agg(F.count("*").alias("times"), F.min(F.struct("id", "version", "first")).alias("of"))
             .filter("times > 1").drop("times"))
-    found = materialize(chunks.join(seen, ["hash", "bytes"]), new_output_dir(spark, "repeated-chunks"))
-    original = F.struct("id", "first") == F.col("source")
-    sources = found.filter(original).select("hash", "bytes", F.col("body").alias("source_body"))
-    return (found.filter(~original).join(sources, ["hash", "bytes"])
-            .filter("body = source_body").select("id", "first", "lines"))
+    own = ((F.col("id") == F.col("of.id")) & (F.col("version") == F.col("of.version"))
+           & (F.col("first") < F.col("of.first") + F.col("lines")))
+    return (pieces.join(seen, alike).filter(~own)
+            .select("id", "version", "first", "of", F.explode(F.sequence(F.lit(0), F.col("lines") - 1)).alias("k"))
+            .groupBy("id", "version", (F.col("first") + F.col("k")).alias("line"))
+            .agg(F.min(F.struct("of.id", "of.version", (F.col("of.first") + F.col("k")).alias("line"))).alias("source")))
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -145,18 +145,26 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
     """Cut repeated passages out of ``text``; all rows and all other columns stay as they are.
 
     Texts without a repeated passage are unchanged, null ones included.  A text
-    made of nothing else becomes empty.  Repeated rows of one id are all cut.
+    made of nothing else becomes empty.  Different texts under one id are
+    different documents; rows that repeat both id and text count as one and stay
+    alike.  Rows without an id are left alone.
     """
-    numbers = F.sequence(F.col("first"), F.col("first") + F.col("lines") - 1)
-    runs = repeated_runs(docs, id_column, text, chunking.get("long_line_words", LONG_LINE_WORDS))
-    cuts = (repeated_chunks(docs, id_column, text, **chunking).unionByName(runs)
-            .groupBy(F.col("id").alias("__cut_id")).agg(F.array_distinct(F.flatten(F.collect_set(numbers))).alias("__cut")))
+    texts = _documents(docs, id_column, text)
+    found = materialize(repeated_lines(texts, **chunking), new_output_dir(docs.sparkSession, "repeated-lines"))
+    wanted = found.groupBy("source.id", "source.version").agg(F.collect_set("source.line").alias("wanted"))
+    bodies = (texts.join(wanted, ["id", "version"])
+              .select("id", "version", F.explode(_let(_lines(F.col("text")), lambda lines: F.transform(
+                  "wanted", lambda k: F.struct(k.alias("line"), F.get(lines, k).alias("body"))))).alias("s"))
+              .select(F.struct("id", "version", "s.line").alias("source"), "s.body").dropDuplicates(["source"]))
+    cuts = (found.join(bodies, "source").groupBy(F.col("id").alias("__cut_id"), F.col("version").alias("__cut_version"))
+            .agg(F.collect_list(F.struct("line", "body")).alias("__cut")))
 
     def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__cut"))
+        equal = F.transform(F.filter("__cut", lambda c: F.get(lines, c["line"]) == c["body"]), lambda c: c["line"])
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), equal)
         return F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n")
 
-    joined = docs.join(cuts, docs[id_column] == cuts["__cut_id"], "left")
+    joined = docs.join(cuts, (docs[id_column] == cuts["__cut_id"]) & (F.xxhash64(docs[text]) == cuts["__cut_version"]), "left")
     cut = F.when(F.col("__cut").isNull(), docs[text]).otherwise(_let(_lines(docs[text]), rest))
     return joined.select(*(cut.alias(c) if c == text else docs[c] for c in docs.columns))
 

@@ -175,6 +175,28 @@ def test_a_passage_of_two_lines_is_cut_whatever_surrounds_it(spark):
     assert got == {0: rows[0][1], **{k: f"before {k}\nafter {k}" for k in range(1, 40)}}
 
 
+def test_texts_under_one_id_are_deduplicated_apart(spark):
+    copied, alone = (f"{words(k, 30)}\n{words(k + 1, 30)}" for k in (1, 3))
+    rows = [(1, copied), (2, copied), (2, alone), (2, alone), (None, copied)]
+    got = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [rows[0], (2, ""), *rows[2:]]))
+
+
+def test_every_repeated_passage_of_fifty_words_is_cut(spark):
+    rng = random.Random(11)
+    pool = ["\n".join(words(1000 + 50 * p + k, rng.randrange(3, 40)) for k in range(rng.randrange(1, 12))) for p in range(30)]
+    rows = [(d, "\n".join(part for k in range(4) for part in (words(90_000 + 10 * d + k, 5), rng.choice(pool)))) for d in range(80)]
+    got = {r.doc_id: r.text.split("\n") for r in line_dedup.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    seen_lines = {line for own in got.values() for line in own}
+    assert seen_lines == {line for _, text in rows for line in text.split("\n")}  # nothing is lost altogether
+    first = {}
+    for d, text in rows:
+        for passage in pool:
+            if passage in text and len(passage.split()) >= 50 and first.setdefault(passage, d) != d:
+                assert not set(passage.split("\n")) & set(got[d]), d
+
+
 def test_a_passage_of_short_lines_is_cut_whatever_surrounds_it(spark):
     # 6 lines of 9 words, 3 of 20 with a blank one between, and a long line followed by a short one.
     passages = ["\n".join(words(200 + k, 9) for k in range(6)),
