@@ -57,6 +57,11 @@ class ByteBpe:
         self.pairs, self.ranks = keys[order], order
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
         pieces = {i: bytes(to_byte[c] for c in piece) for piece, i in vocabulary.items()}
+        #: Whether a piece holds the two bytes next to each other; where none does, no merge crosses.
+        self.joined = np.zeros((256, 256), bool)
+        for piece in pieces.values():
+            own = np.frombuffer(piece, np.uint8)
+            self.joined[own[:-1], own[1:]] = True
         pieces |= {i: content.encode() for content, i in self.special.items()}
         self.pieces = pa.array([pieces.get(i, b"") for i in range(max(pieces) + 1)], pa.binary())
         self.encode = UnitMemory(self._tokenize).encode
@@ -99,6 +104,21 @@ class ByteBpe:
         order = np.argsort(word, kind="stable")
         return ids[order], np.bincount(word, minlength=len(lengths))
 
+    def _merge_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and each word's number of them.
+
+        Words are cut where no merge can cross, so a very long one takes few rounds.
+        """
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        data = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        cut = np.concatenate(([True], ~self.joined[data[:-1], data[1:]]))
+        cut[ends[:-1]] = True
+        starts = np.flatnonzero(cut)
+        ids, counts = self._merge(self.first_ids[data], np.diff(np.append(starts, len(data))))
+        return ids, np.add.reduceat(counts, np.searchsorted(starts, np.append(0, ends[:-1])))
+
     def _tokenize(self, units: list[str]) -> Iterator[list[int]]:
         """Ids of each unit; distinct words are merged together, once each."""
         column = pa.array(units, pa.string())
@@ -114,9 +134,7 @@ class ByteBpe:
             else:
                 words.append(WORDS.findall(unit))
         distinct = list({w for own in words for w in own if w not in self.special})
-        raw = [w.encode() for w in distinct]
-        ids, lengths = self._merge(self.first_ids[np.frombuffer(b"".join(raw), np.uint8)],
-                                   np.fromiter(map(len, raw), np.int64, len(raw)))
+        ids, lengths = self._merge_words([w.encode() for w in distinct])
         flat, ends = ids.tolist(), np.cumsum(lengths).tolist()
         found = {w: flat[a:b] for w, a, b in zip(distinct, [0, *ends[:-1]], ends, strict=True)} if distinct else {}
         found |= {content: [own] for content, own in self.special.items()}

@@ -31,7 +31,6 @@ from quarry.llm.workers import ship_code
 from quarry.session import new_output_dir
 from quarry.sources.tables import materialize, read_table
 
-MAX_PIECE_BYTES = 16
 ROUNDS = 3
 #: The most frequent words are scored where the text is read; only the others are shuffled.
 FREQUENT = 200_000
@@ -42,18 +41,19 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def read_pieces(path: str) -> list[bytes]:
-    """Pieces of a rank file in order of rank: white space only as a first space, at most 16 bytes long."""
+    """Pieces of a rank file in order of rank: white space only as a first space."""
     with open(path, "rb") as file:
         pieces = [base64.b64decode(line.split()[0]) for line in file if line.strip()]
-    return [p for p in pieces if len(p) <= MAX_PIECE_BYTES and (p == b" " or len((b"x" + p[1:] + b"x").split()) == 1)
+    return [p for p in pieces if (p == b" " or len((b"x" + p[1:] + b"x").split()) == 1)
             and p not in (b"\t", b"\n", b"\x0b", b"\x0c", b"\r")]
 
 
 class Lattice(NamedTuple):
-    """Hashes of all beginnings of pieces, sorted, and the number of the piece that each is, or -1."""
+    """Hashes of all beginnings of pieces, sorted, the number of the piece that each is, or -1, and the longest piece's bytes."""
 
     hashes: np.ndarray
     piece: np.ndarray
+    longest: int
 
     @classmethod
     def of(cls, pieces: list[bytes]) -> Lattice:
@@ -68,7 +68,8 @@ class Lattice(NamedTuple):
                     found.setdefault(value, -1)
         hashes = np.fromiter(found, np.uint64, len(found))
         order = np.argsort(hashes)
-        return cls(hashes[order], np.fromiter(found.values(), np.int64, len(found))[order])
+        return cls(hashes[order], np.fromiter(found.values(), np.int64, len(found))[order],
+                   max(map(len, pieces)))
 
     def edges(self, data: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Pieces that fit into words laid end to end, in an order in which sums can be passed on.
@@ -80,7 +81,7 @@ class Lattice(NamedTuple):
         ends = np.cumsum(lengths)
         at, value = np.arange(len(data)), np.zeros(len(data), np.uint64)
         starts, sizes, pieces = [], [], []
-        for size in range(1, MAX_PIECE_BYTES + 1):
+        for size in range(1, self.longest + 1):
             inside = at + size <= ends[word[at]]
             at, value = at[inside], value[inside]
             value = value * FACTOR + data[at + size - 1] + np.uint64(1)
@@ -92,7 +93,7 @@ class Lattice(NamedTuple):
             sizes.append(np.full(whole.sum(), size))
             pieces.append(row[whole])
         start, size, piece = map(np.concatenate, (starts, sizes, pieces))
-        step = (start + size - (ends - lengths)[word[start]]) * (MAX_PIECE_BYTES + 1) + size
+        step = (start + size - (ends - lengths)[word[start]]) * (self.longest + 1) + size
         order = np.argsort(step, kind="stable")
         start, size, piece, step = start[order], size[order], piece[order], step[order]
         state = start + word[start]
@@ -299,7 +300,11 @@ def score_texts(docs: DataFrame, training: Column, pieces: list[bytes], id_colum
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(F.col("times") > 0, often).otherwise(zero)).alias("n_known"),
         *(F.sum(F.col(c) + often * F.coalesce(c.removeprefix("sum_"), zero)).alias(c) for c in sums))
-    weighed = [F.col(f"sum_{c}") + float(np.log10(s)) for c, s in zip(odds, share, strict=True)]
+    # Each class's word probabilities are divided by their sum, so that they add up to 1.
+    masses = [1 + extra for extra in table.agg(*(F.coalesce(F.sum(
+        F.pow(F.lit(10.0), "model") * (F.pow(F.lit(10.0), c) - 1)), F.lit(0.0)) for c in odds)).first()]
+    weighed = [F.col(f"sum_{c}") + float(np.log10(s)) - F.col("n_tokens") * float(np.log10(mass))
+               for c, s, mass in zip(odds, share, masses, strict=True)]
     best = F.array_max(F.array(*weighed))
     all_classes = best + F.log10(sum((F.pow(F.lit(10.0), w - best) for w in weighed), F.lit(0.0)))
     return scored.select("id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),

@@ -64,6 +64,17 @@ def test_bpe_equals_the_library(docs, empty):
     assert bpe.token_digests(empty, own).count() == 0
 
 
+def test_very_long_words_equal_the_library():
+    own = definition("byte_bpe_50k.json")
+    rng = random.Random(5)
+    letters = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100_000))
+    texts = [letters, "日本語のとても長い文章" * 3000, words(9, 4000).replace(" ", ""), "-" * 50_000]
+    ids, offsets = bpe.ByteBpe.of(own).encode(pa.array(texts))
+    library = Tokenizer.from_str(own)
+    for text, a, b in zip(texts, offsets[:-1], offsets[1:], strict=True):
+        assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_a_full_memory_keeps_the_units_at_hand(monkeypatch):
     import pyarrow as pa
 
@@ -286,6 +297,17 @@ def test_language_model_scores(docs, empty):
     assert lattice_lm.score_texts(empty, used, pieces).count() == 0
 
 
+def test_word_probabilities_of_all_classes_add_up_to_one(spark):
+    # Every word is seen, and each one-word text has a word and an end, which is about as likely in both classes.
+    seen = [(k, f"{'red' if k % 3 else 'rot'} {'house' if k % 2 else 'haus'} tree", "a" if k % 3 else "b") for k in range(300)]
+    single = [(1000 + k, w, "a") for k, w in enumerate(["red", "rot", "house", "haus", "tree", ""])]
+    docs = spark.createDataFrame(seen + single, "doc_id long, text string, kind string")
+    pieces = lattice_lm.read_pieces(tokenizer_file("byte_bpe_50k.tiktoken"))
+    got = by_id(lattice_lm.score_texts(docs, F.col("doc_id") < 1000, pieces, group=F.col("kind")), "id")
+    end = 10 ** got[1005].score
+    assert sum(10 ** got[k].score for k in range(1000, 1005)) / end + end == pytest.approx(1, abs=0.01)
+
+
 def test_lattice_sums_over_all_segmentations():
     import numpy as np
 
