@@ -301,8 +301,11 @@ def score_texts(docs: DataFrame, training: Column, pieces: list[bytes], id_colum
         F.sum(F.col("n_known") + F.when(F.col("times") > 0, often).otherwise(zero)).alias("n_known"),
         *(F.sum(F.col(c) + often * F.coalesce(c.removeprefix("sum_"), zero)).alias(c) for c in sums))
     # Each class's word probabilities are divided by their sum, so that they add up to 1.
-    masses = [1 + extra for extra in table.agg(*(F.coalesce(F.sum(
-        F.pow(F.lit(10.0), "model") * (F.pow(F.lit(10.0), c) - 1)), F.lit(0.0)) for c in odds)).first()]
+    # Words not seen in training are as likely in one class as in another.
+    natural = float(np.log(10))
+    seen = table.filter("times > 0").withColumn("probability", F.exp(F.col("model") * natural))
+    masses = [1 + extra for extra in seen.agg(*(F.coalesce(F.sum(
+        F.col("probability") * (F.exp(F.col(c) * natural) - 1)), F.lit(0.0)) for c in odds)).first()]
     weighed = [F.col(f"sum_{c}") + float(np.log10(s)) - F.col("n_tokens") * float(np.log10(mass))
                for c, s, mass in zip(odds, share, masses, strict=True)]
     best = F.array_max(F.array(*weighed))
