@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by largest inner product, from posting lists.
+"""Nearest neighbours by largest inner product, from posting lists.
 
 Vectors are grouped around centres; one near the border of several clusters
 stands in the lists of all of them.  A query finds the nearest centres by
@@ -6,6 +6,10 @@ walking a graph in which each centre knows its neighbours, and searches the
 lists whose centre is not much farther than the nearest one.  Where data has no
 clusters, many centres are about as near, so more lists are searched.  Where
 these lists are too small, the next nearest are searched as well.
+
+What a query found so far tells how good a vector must be to belong to its
+nearest.  Every list whose distance from its centre leaves room for such a
+vector is then searched too, so none is missed, whatever the data looks like.
 """
 
 from __future__ import annotations
@@ -17,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.vectors import (BLOCK_SIZE, LIST_SIZE, MOST_LISTS, Blocks, by_block, clean_vectors, deal_out, list_sizes,
-                                pack, place_centres, sample_vectors, squared_distances, top_rows, unpack, usual_size)
+from quarry.llm.vectors import (BLOCK_SIZE, LIST_SIZE, MOST_LISTS, Blocks, by_block, clean_vectors, deal_out, large_blocks,
+                                list_sizes, pack, place_centres, sample_vectors, squared_distances, top_rows, unpack, usual_size)
 from quarry.llm.workers import ship_code
 from quarry.session import new_output_dir
 from quarry.sources.tables import materialize, read_table
@@ -29,6 +33,8 @@ BORDER_RATIO, COPIES = 1.05, 3
 #: A query searches lists whose centre is at most so many times as far as its nearest.
 SEARCH_RATIO = 1.15
 DEGREE = 24
+#: What an inner product may be off by, as a part of the product of both lengths.
+ROUNDING = 1e-9
 
 
 def lifted(values: np.ndarray, longest: float) -> np.ndarray:
@@ -88,7 +94,7 @@ def _best(members: np.ndarray, ids: np.ndarray, allowed: np.ndarray, scores: np.
 
 def nearest(table: DataFrame, queries: DataFrame, id_column: str = "vec_id", vector: str = "embedding",
             count: int = NEIGHBOURS, search_ratio: float = SEARCH_RATIO) -> DataFrame:
-    """The ``count`` vectors of ``table`` with the largest inner product found for each vector of ``queries``.
+    """The ``count`` vectors of ``table`` with the largest inner product for each vector of ``queries``.
 
     Returns ``query_id, rank, vec_id, score``.  A query does not find its own id;
     ties go to the smaller id.  Unusable vectors (see ``clean_vectors``) take no part.
@@ -112,13 +118,18 @@ def nearest(table: DataFrame, queries: DataFrame, id_column: str = "vec_id", vec
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, _ = index.value
         for batch in batches:
-            distance = squared_distances(lifted(unpack(batch.column("v")), longest), own)
+            values = unpack(batch.column("v"))
+            distance = squared_distances(lifted(values, longest), own)
             near = distance <= BORDER_RATIO**2 * distance.min(axis=1, keepdims=True)
             near &= distance.argsort(axis=1, kind="stable").argsort(axis=1, kind="stable") < COPIES
             row, place = np.nonzero(near)
-            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, pa.array(place)], ["id", "v", "list"])
+            far = np.linalg.norm(values[row] - own[place, :-1], axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.take(pa.array(row)).columns, pa.array(place), pa.array(place == distance.argmin(axis=1)[row]),
+                 pa.array(far)], ["id", "v", "list", "home", "far"])
 
-    posted = materialize(points.mapInArrow(assign, "id long, v binary, list long"), new_output_dir(spark, "posting-lists"))
+    posted = materialize(points.mapInArrow(assign, "id long, v binary, list long, home boolean, far double"),
+                         new_output_dir(spark, "posting-lists"))
     blocks = Blocks(list_sizes(posted, len(centres)), BLOCK_SIZE)
     # Every id counts once, in one of its lists.
     own_sizes = list_sizes(posted.groupBy("id").agg(F.min("list").alias("list")), len(centres))
@@ -163,8 +174,62 @@ def nearest(table: DataFrame, queries: DataFrame, id_column: str = "vec_id", vec
                     [pa.array(np.repeat(own, [len(f[0]) for f in found])), pa.array(np.concatenate([f[0] for f in found])),
                      pa.array(np.concatenate([f[1] for f in found]))], ["query_id", "vec_id", "score"])
 
-    dealt = deal_out(posted.mapInArrow(members, schema), wanted.mapInArrow(searches, schema))
-    return top_rows(dealt.mapInArrow(search, "query_id long, vec_id long, score double"), count)
+    dealt = deal_out(posted.select("id", "v", "list").mapInArrow(members, schema), wanted.mapInArrow(searches, schema), blocks)
+    likely = top_rows(dealt.mapInArrow(search, "query_id long, vec_id long, score double"), count)
+    found = likely.groupBy("query_id").agg(F.min("score").alias("score"), F.count("*").alias("found"))
+    least = found.select(F.col("query_id").alias("id"), F.when(F.col("found") >= count, F.col("score")).alias("least"))
+    return top_rows(_all_as_good(posted.filter("home"), wanted.join(least, "id", "left"), centres[:, :-1], longest, count), count)
+
+
+def _all_as_good(posted: DataFrame, wanted: DataFrame, centres: np.ndarray, longest: float, count: int) -> DataFrame:
+    """Vectors with an inner product of at least ``least`` (null: any) for each query; of each block the ``count`` best.
+
+    ``posted`` holds each vector once, with its ``list`` and how ``far`` it is from the centre of that list.
+    """
+    sizes, far = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+    for row in posted.groupBy("list").agg(F.count("*").alias("size"), F.max("far").alias("far")).collect():
+        sizes[row["list"]], far[row["list"]] = row["size"], row["far"]
+    blocks = Blocks(sizes, large_blocks(int(sizes.sum()), centres.shape[1]))
+    index = posted.sparkSession.sparkContext.broadcast(centres)
+    schema, names = "block long, search boolean, id long, v binary, least double", ["block", "search", "id", "v", "least"]
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = blocks.of_members(batch.column("list").to_numpy(), batch.column("id").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(np.zeros(len(block), bool)), batch.column("id"),
+                                              batch.column("v"), pa.nulls(len(block), pa.float64())], names)
+
+    def searches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = unpack(batch.column("v"))
+            length = np.linalg.norm(values, axis=1, keepdims=True)
+            # Rounding must not hide a vector that is just as good.
+            least = batch.column("least").fill_null(-np.inf).to_numpy()[:, None] - ROUNDING * length * longest
+            row, block = blocks.of_searches((values @ index.value.T + length * far >= least) & (sizes > 0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block), pa.array(np.ones(len(row), bool)), batch.column("id").take(pa.array(row)),
+                 batch.column("v").take(pa.array(row)), pa.array(least[row, 0])], names)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held, asked in by_block(batches):
+            values, ids = unpack(held["v"].combine_chunks()), held["id"].to_numpy()
+            queries, own, least = unpack(asked["v"].combine_chunks()), asked["id"].to_numpy(), asked["least"].to_numpy()
+            step = max(1, (1 << 21) // len(ids))
+            for first in range(0, len(own), step):
+                scores = queries[first:first + step] @ values.T
+                good = scores >= least[first:first + step, None]
+                asking = np.flatnonzero(good.any(axis=1))
+                if not len(asking):
+                    continue
+                found = [_best(values, ids, good[k], scores[k], queries[first + k], own[first + k], count) for k in asking]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(own[first + asking], [len(f[0]) for f in found])),
+                     pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found]))],
+                    ["query_id", "vec_id", "score"])
+
+    dealt = deal_out(posted.select("id", "v", "list").mapInArrow(members, schema),
+                     wanted.select("id", "v", "least").mapInArrow(searches, schema), blocks)
+    return dealt.mapInArrow(search, "query_id long, vec_id long, score double")
 
 
 def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -173,7 +173,7 @@ def near_vectors(table: DataFrame, id_column: str = "vec_id", vector: str = "emb
                     [pa.array(np.concatenate([query_ids[some], nodes])), pa.array(np.concatenate([query_ids[some], least])),
                      pa.array(np.concatenate([links[some], np.zeros(len(nodes), np.int64)]))], ["id", "least", "links"])
 
-    dealt = deal_out(listed.mapInArrow(members, schema), listed.mapInArrow(searches, schema))
+    dealt = deal_out(listed.mapInArrow(members, schema), listed.mapInArrow(searches, schema), blocks)
     found = materialize(dealt.mapInArrow(search, "id long, least long, links long"), new_output_dir(spark, "vector-links"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))

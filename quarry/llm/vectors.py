@@ -15,6 +15,8 @@ SAMPLE = 20_000
 LIST_SIZE, MOST_LISTS = 256, 4_096
 #: Vectors of one block, which a task holds in memory.
 BLOCK_SIZE = 8_192
+#: Where each vector meets most others, a table has about so many blocks, of so many numbers at most.
+BLOCKS, BLOCK_NUMBERS = 16, 1 << 22
 
 
 def usual_size(table: DataFrame, id_column: str, vector: str) -> int:
@@ -113,12 +115,17 @@ class Blocks:
         return np.nonzero(visits)
 
 
-def deal_out(members: DataFrame, searches: DataFrame) -> DataFrame:
-    """Bring each block's members, then its searches, to one task in this order.
+def large_blocks(total: int, components: int) -> int:
+    """Vectors of a block where most blocks are searched for most vectors: fewer blocks need fewer copies of these."""
+    return int(np.clip(total // BLOCKS, BLOCK_SIZE // 2, max(BLOCK_SIZE, BLOCK_NUMBERS // components)))
+
+
+def deal_out(members: DataFrame, searches: DataFrame, blocks: Blocks) -> DataFrame:
+    """Bring each block's members, then its searches, to a task of its own in this order.
 
     Both have the same columns, with ``block`` and ``search`` (false, true) among them.
     """
-    return (members.unionByName(searches).repartition("block")
+    return (members.unionByName(searches).repartitionById(blocks.count, F.col("block").cast("int"))
             .sortWithinPartitions("block", "search", "id"))
 
 

@@ -57,6 +57,19 @@ def test_queries_in_small_lists_find_enough_neighbours(spark, monkeypatch):
     assert found == dict.fromkeys(range(200), 20)
 
 
+def test_nearest_misses_none_where_vectors_have_no_clusters(spark):
+    rng = np.random.default_rng(21)
+    values = rng.normal(size=(6000, 24)) * rng.uniform(0.2, 3, size=(6000, 1))
+    table = spark.createDataFrame(list(enumerate(values.tolist())), "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest(table, table.filter("vec_id % 50 = 0")).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    for k in range(0, 6000, 50):
+        score = values @ values[k]
+        score[k] = -np.inf
+        assert found[k] == np.argsort(-score, kind="stable")[:20].tolist()
+
+
 def test_links_equal_all_pairs(vectors):
     ids, values = usable(vectors)
     unit = values / np.linalg.norm(values, axis=1, keepdims=True)
