@@ -2,10 +2,11 @@
 
 Every vector stands in the list of its nearest centre as a short code of its
 offset from the centre.  A vector looks into each list that could hold a near
-duplicate, which the distance to the border between two centres tells, and sums
-table entries to estimate distances.  An estimate is off by at most the coding
-error, which is stored, so no near duplicate is passed over.  The rest is
-compared exactly.
+duplicate, which the distance to the border between two centres tells, and
+estimates its distances to the coded vectors there by one matrix product of
+32-bit numbers.  An estimate is off by at most the coding error, which is stored,
+so no near duplicate is passed over.  The rest is compared exactly.  Of two
+vectors only one looks for the other.
 """
 
 from __future__ import annotations
@@ -18,18 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.vectors import (LIST_SIZE, MOST_LISTS, Blocks, by_block, clean_vectors, deal_out, list_sizes, pack,
-                                place_centres, sample_vectors, squared_distances, unpack)
+from quarry.llm.vectors import (LIST_SIZE, MOST_LISTS, Blocks, by_block, clean_vectors, deal_out, large_blocks, list_sizes,
+                                pack, place_centres, sample_vectors, squared_distances, unpack)
 from quarry.llm.workers import ship_code
 from quarry.session import new_output_dir
 from quarry.sources.tables import materialize, read_table
 
 MIN_COSINE = 0.9
 SUBSPACES, CODES = 8, 256
-#: What sums of 32-bit table entries may be off by, with room to spare.
-ROUNDING = 1e-5
-#: Vectors that search a block at a time.
-SEARCHES = 256
+#: What products of 32-bit vectors may be off by, with room to spare.
+ROUNDING = 1e-4
+#: Vectors that search a block at a time, and pairs found that are held before they are summed up.
+SEARCHES, PAIRS = 1_024, 1 << 20
 
 
 def train_codes(offsets: np.ndarray) -> list[np.ndarray]:
@@ -45,14 +46,20 @@ def encode(offsets: np.ndarray, codes: list[np.ndarray]) -> tuple[np.ndarray, np
     return np.stack(chosen, axis=1).astype(np.uint8), np.linalg.norm(offsets - coded, axis=1)
 
 
-def lists_to_search(values: np.ndarray, centres: np.ndarray, apart: np.ndarray, reach: float) -> np.ndarray:
-    """Which lists can hold a vector within ``reach``: those whose border with the nearest list is that near.
+def lists_to_search(values: np.ndarray, home: np.ndarray, centres: np.ndarray, places: np.ndarray, apart: np.ndarray,
+                    reach: float) -> np.ndarray:
+    """Which of the lists ``places`` can hold a vector within ``reach``: those whose border with list ``home`` is that near.
 
     ``apart`` holds the distances between the centres.
     """
-    distance = squared_distances(values, centres)
-    nearest = distance.argmin(axis=1)
-    return distance - distance.min(axis=1, keepdims=True) <= 2 * reach * apart[nearest] + ROUNDING
+    from_home = ((values - centres[home])**2).sum(axis=1, keepdims=True)
+    return squared_distances(values, centres[places]) - from_home <= 2 * reach * apart[home][:, places] + ROUNDING
+
+
+def searched_by(own: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
+    """Whether a vector in block ``own`` searches block ``other``: of two blocks one searches the other, all about as many."""
+    ahead = (other - own) % count
+    return (2 * ahead < count) | ((2 * ahead == count) & (own < other))
 
 
 def _local_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +113,7 @@ def near_vectors(table: DataFrame, id_column: str = "vec_id", vector: str = "emb
 
     listed = materialize(distinct.mapInArrow(assign, "v binary, id long, copies long, list long, code binary, error double"),
                          new_output_dir(spark, "inverted-lists"))
-    blocks = Blocks(list_sizes(listed, len(centres)))
+    blocks = Blocks(list_sizes(listed, len(centres)), large_blocks(total, centres.shape[1]))
     schema = "block long, search boolean, id long, v binary, copies long, list long, code binary, error double"
     names = [field.split()[0] for field in schema.split(", ")]
 
@@ -117,61 +124,68 @@ def near_vectors(table: DataFrame, id_column: str = "vec_id", vector: str = "emb
                                               *(batch.column(n) for n in names[2:])], names)
 
     def searches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres = index.value[0]
-        apart = np.sqrt(squared_distances(centres, centres))
+        own = index.value[0]
+        apart, places = np.sqrt(squared_distances(own, own)), np.arange(len(own))
         for batch in batches:
-            wanted = lists_to_search(unpack(batch.column("v")), centres, apart, reach)
-            row, block = blocks.of_searches(wanted)
+            lists = batch.column("list").to_numpy()
+            row, block = blocks.of_searches(lists_to_search(unpack(batch.column("v")), lists, own, places, apart, reach))
+            mine = searched_by(blocks.of_members(lists, batch.column("id").to_numpy())[row], block, blocks.count)
+            row, block = row[mine], block[mine]
             rows = batch.take(pa.array(row))
             yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(np.ones(len(row), bool)),
                                               *(rows.column(n) for n in names[2:])], names)
 
+    def summed(a: np.ndarray, b: np.ndarray, copies_a: np.ndarray, copies_b: np.ndarray) -> pa.RecordBatch:
+        nodes, least = _local_groups(a, b)
+        links = np.bincount(np.searchsorted(nodes, np.concatenate([a, b])), np.concatenate([copies_b, copies_a]), len(nodes))
+        return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(least), pa.array(links.astype(np.int64))],
+                                          ["id", "least", "links"])
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, words = index.value
         apart = np.sqrt(squared_distances(own, own))
-        ends = np.cumsum([w.shape[1] for w in words])[:-1]
+        known = None
         for held, asked in by_block(batches):
-            values, ids, copies, lists, error = (
-                unpack(held["v"].combine_chunks()), *(held[n].to_numpy() for n in ("id", "copies", "list", "error")))
-            code = unpack(held["code"].combine_chunks(), np.uint8)
-            # With q a search, c a centre and w a coded offset, |q - c - w|^2 = |q - c|^2 + (|w|^2 + 2cw) - 2qw:
-            # a part for each list, one for each member, and one from tables that serve all lists.
-            coded = np.hstack([w[k] for w, k in zip(words, code.T, strict=True)])
-            limit = ((reach + error) ** 2 - ((coded + 2 * own[lists]) * coded).sum(axis=1) + ROUNDING).astype(np.float32)
-            held_lists = [(place, np.flatnonzero(lists == place)) for place in np.unique(lists)]
-            all_queries, all_ids = unpack(asked["v"].combine_chunks()), asked["id"].to_numpy()
-            for first in range(0, len(all_queries), SEARCHES):
-                queries, query_ids = all_queries[first:first + SEARCHES], all_ids[first:first + SEARCHES]
-                wanted = lists_to_search(queries, own, apart, reach)
-                tables = [(-2 * w @ part.T).astype(np.float32)
-                          for w, part in zip(words, np.split(queries, ends, axis=1), strict=True)]
-                found = []
-                for place, inside in held_lists:
-                    asking = np.flatnonzero(wanted[:, place])
-                    from_centre = squared_distances(own[[place]], queries[asking]).astype(np.float32)
-                    distance = np.repeat(from_centre, len(inside), axis=0)
-                    for table, codes_here in zip(tables, code[inside].T, strict=True):
-                        distance += (table if len(asking) == len(queries) else table[:, asking])[codes_here]
-                    near = np.flatnonzero(distance <= limit[inside, None])
-                    if len(near):
-                        found.append((asking[near % len(asking)], inside[near // len(asking)]))
-                if not found:
-                    continue
-                row, member = (np.concatenate(part) for part in zip(*found, strict=True))
-                linked = np.zeros(len(row), bool)
-                for start in range(0, len(row), 1 << 16):
-                    at = slice(start, start + (1 << 16))
-                    linked[at] = np.einsum("ij,ij->i", queries[row[at]], values[member[at]]) >= min_cosine
-                linked &= query_ids[row] != ids[member]
-                row, member = row[linked], member[linked]
-                if not len(row):
-                    continue
-                links = np.bincount(row, copies[member], len(queries)).astype(np.int64)
-                nodes, least = _local_groups(query_ids[row], ids[member])
-                some = np.flatnonzero(links)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([query_ids[some], nodes])), pa.array(np.concatenate([query_ids[some], least])),
-                     pa.array(np.concatenate([links[some], np.zeros(len(nodes), np.int64)]))], ["id", "least", "links"])
+            if held is not known:
+                known = held
+                values, ids, copies, lists, error = (
+                    unpack(held["v"].combine_chunks()), *(held[n].to_numpy() for n in ("id", "copies", "list", "error")))
+                code, block = unpack(held["code"].combine_chunks(), np.uint8), held["block"][0].as_py()
+                coded = own[lists] + np.hstack([w[k] for w, k in zip(words, code.T, strict=True)])
+                # |q - c|^2 <= (reach + error)^2 for a search q of length 1 and a coded vector c, solved for their product.
+                least = ((1 + (coded * coded).sum(axis=1) - (reach + error)**2 - ROUNDING) / 2).astype(np.float32)
+                places = np.unique(lists)
+                inside = [np.flatnonzero(lists == place) for place in places]
+                parts = [coded[rows].astype(np.float32) for rows in inside]
+            for first in range(0, len(asked), SEARCHES):
+                part = asked.slice(first, SEARCHES)
+                queries, query_ids, query_copies, home = (
+                    unpack(part["v"].combine_chunks()), *(part[n].to_numpy() for n in ("id", "copies", "list")))
+                at_home = blocks.of_members(home, query_ids) == block
+                wanted = lists_to_search(queries, home, own, places, apart, reach)
+                short, found, pairs = queries.astype(np.float32), [], 0
+                for k, (rows, vectors) in enumerate(zip(inside, parts, strict=True)):
+                    asking = np.flatnonzero(wanted[:, k])
+                    for start in range(0, len(rows) if len(asking) else 0, SEARCHES):
+                        there = rows[start:start + SEARCHES]
+                        near = np.flatnonzero(short[asking] @ vectors[start:start + SEARCHES].T >= least[there])
+                        row, member = asking[near // len(there)], there[near % len(there)]
+                        # In its own block a vector meets both those that search for it and those it searches for.
+                        once = np.where(at_home[row], query_ids[row] < ids[member], query_ids[row] != ids[member])
+                        row, member = row[once], member[once]
+                        linked = np.zeros(len(row), bool)
+                        for some in range(0, len(row), 1 << 16):
+                            at = slice(some, some + (1 << 16))
+                            linked[at] = np.einsum("ij,ij->i", queries[row[at]], values[member[at]]) >= min_cosine
+                        row, member = row[linked], member[linked]
+                        if len(row):
+                            found.append((query_ids[row], ids[member], query_copies[row], copies[member]))
+                            pairs += len(row)
+                        if pairs >= PAIRS:
+                            yield summed(*(np.concatenate(c) for c in zip(*found, strict=True)))
+                            found, pairs = [], 0
+                if found:
+                    yield summed(*(np.concatenate(c) for c in zip(*found, strict=True)))
 
     dealt = deal_out(listed.mapInArrow(members, schema), listed.mapInArrow(searches, schema), blocks)
     found = materialize(dealt.mapInArrow(search, "id long, least long, links long"), new_output_dir(spark, "vector-links"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from quarry.llm.nearest import nearest
-from quarry.llm.vector_dedup import near_vectors
+from quarry.llm.vector_dedup import near_vectors, searched_by
 
 SCHEMA = "vec_id long, embedding array<float>, id string, label int"
 
@@ -86,6 +86,24 @@ def test_links_equal_all_pairs(vectors):
     assert near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_each_pair_of_blocks_is_searched_once():
+    for count in (1, 2, 5, 8):
+        own, other = np.meshgrid(np.arange(count), np.arange(count), indexing="ij")
+        searched = searched_by(own, other, count)
+        assert searched.diagonal().all() and (searched ^ searched.T)[own != other].all()
+        assert np.ptp(searched.sum(axis=0)) <= 1
+
+
+def test_links_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr("quarry.llm.vector_dedup.large_blocks", lambda total, components: 300)
+    rng = np.random.default_rng(4)
+    values = np.repeat(rng.normal(size=(500, 16)), 4, axis=0) + rng.normal(size=(2000, 16)) * 0.2
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(values.tolist())), "vec_id long, embedding array<double>")
+    found = {r.id: r.n_links for r in near_vectors(table).collect()}
+    assert found == dict(enumerate(((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()))
+
+
 def test_mixed_lengths_and_repeated_ids(spark):
     rows = [(k, [1.0, k / 10]) for k in range(8)] + [(k, [1.0, 2.0, 3.0]) for k in range(20, 25)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
