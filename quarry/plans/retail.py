@@ -224,9 +224,9 @@ def new_fact_lines(fact: DataFrame | None, rows: DataFrame) -> DataFrame:
     incoming keys; when those are few (one file's worth) they are broadcast, so
     the loaded fact is scanned but never shuffled.
     """
-    lines = rows.select(*FACT_COLUMNS)
-    others = [c for c in FACT_COLUMNS if c not in LINE_KEY]
-    first = first_per_key(lines, LINE_KEY, [F.col("source_file"), F.struct(*[F.col(c) for c in others])])
+    others = [c for c in FACT_COLUMNS if c not in LINE_KEY and c != "source_file"]
+    least = F.min(F.struct("source_file", *others)).alias("line")
+    first = rows.groupBy(*LINE_KEY).agg(least).select(*LINE_KEY, "line.*").select(*FACT_COLUMNS)
     if fact is None:
         return first
     incoming = broadcast_if_bounded(rows.select(*LINE_KEY).distinct(), rows, MAX_BROADCAST_LINE_KEYS)

@@ -238,3 +238,15 @@ def test_a_reopened_warehouse_continues_and_replays_nothing(spark, small_dir):
     for name in ("customers", "products", "geography", "fact", "mart"):
         got, want = (sorted(map(str, wh.table(name).collect())) for wh in (replayed, once))
         assert got == want, name
+
+
+@pytest.fixture
+def order_lines(spark, small_dir):
+    return retail.typed_stage(read_table(spark, small_dir, "retail_stage"))
+
+
+def test_new_lines_are_shuffled_with_one_copy_of_their_values(order_lines):
+    lines = retail.new_fact_lines(None, order_lines)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "min_by" not in plan
+    assert lines.columns == retail.FACT_COLUMNS and lines.count() == order_lines.select(*retail.LINE_KEY).distinct().count()
