@@ -37,7 +37,6 @@ from pyspark.sql.window import Window
 from quarry.functions.dates import parse_us_date
 from quarry.operators.columns import copies_that_differ
 from quarry.operators.relational import first_per_key
-from quarry.operators.sizing import broadcast_if_bounded
 from quarry.session import new_output_dir, run_concurrently
 from quarry.sources.files import CSV_WRITE, csv_typed, read_documents, replace_documents
 from quarry.sources.tables import read_table, table_version
@@ -212,26 +211,18 @@ def apply_geography_files(geography: DataFrame | None, rows: DataFrame) -> DataF
 # Fact and mart --------------------------------------------------------------
 
 LINE_KEY = ["order_id", "row_id"]
-# Incoming line keys up to this many rows are broadcast to filter the loaded
-# fact's keys map-side (about 50 bytes a key); larger batches use a shuffled join.
-MAX_BROADCAST_LINE_KEYS = 2_000_000
 
 
 def new_fact_lines(fact: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Lines not loaded yet, each from its first file (ties inside a file: least values).
 
-    Already-loaded lines are found by filtering the fact's key columns with the
-    incoming keys; when those are few (one file's worth) they are broadcast, so
-    the loaded fact is scanned but never shuffled.
+    Each line is shuffled once, by its key.  Of the loaded fact only the keys
+    are shuffled, so no list of keys gathers in one place.
     """
     others = [c for c in FACT_COLUMNS if c not in LINE_KEY and c != "source_file"]
     least = F.min(F.struct("source_file", *others)).alias("line")
     first = rows.groupBy(*LINE_KEY).agg(least).select(*LINE_KEY, "line.*").select(*FACT_COLUMNS)
-    if fact is None:
-        return first
-    incoming = broadcast_if_bounded(rows.select(*LINE_KEY).distinct(), rows, MAX_BROADCAST_LINE_KEYS)
-    seen = fact.select(*LINE_KEY).join(incoming, LINE_KEY, "left_semi")
-    return first.join(seen, LINE_KEY, "left_anti")
+    return first if fact is None else first.join(fact.select(*LINE_KEY), LINE_KEY, "left_anti")
 
 
 def fact_view(fact: DataFrame, customers: DataFrame, geography: DataFrame,

@@ -250,3 +250,15 @@ def test_new_lines_are_shuffled_with_one_copy_of_their_values(order_lines):
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "min_by" not in plan
     assert lines.columns == retail.FACT_COLUMNS and lines.count() == order_lines.select(*retail.LINE_KEY).distinct().count()
+
+
+def test_keys_of_loaded_lines_are_not_broadcast(spark, order_lines, tmp_path):
+    retail.new_fact_lines(None, order_lines.where("row_id % 2 = 0")).write.parquet(f"{tmp_path}/fact")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = retail.new_fact_lines(spark.read.parquet(f"{tmp_path}/fact"), order_lines)
+        assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+        assert new.count() == order_lines.where("row_id % 2 = 1").select(*retail.LINE_KEY).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
