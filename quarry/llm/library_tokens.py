@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import os
 
-from quarry.llm.units import UnitMemory
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from quarry.llm.arrow_text import ragged_take
+from quarry.llm.units import UnitIds, UnitMemory, lay_end_to_end
+
+#: Units that are handed to the library as one text.
+JOINED_UNITS = 200
+#: White space by every definition; units that begin otherwise are handed over alone.
+BEGINNINGS = frozenset(" \n\r\t")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -12,6 +23,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def bytes_per_id(definition: str) -> np.ndarray | None:
+    """How many bytes of text each id stands for, or None if a tokenizer's ids do not spell out the text.
+
+    They do in byte-level BPE that neither changes the text nor adds to it.
+    """
+    parts = json.loads(definition)
+    model, first, added = parts["model"], parts.get("pre_tokenizer") or {}, parts.get("added_tokens") or []
+    plain = (model.get("type") == "BPE" and not parts.get("normalizer") and first.get("type") == "ByteLevel"
+             and first.get("use_regex", True) and not first.get("add_prefix_space")
+             and not any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"))
+             and not any(t.get("lstrip") or t.get("rstrip") or t["content"].split() != [t["content"]] for t in added))
+    if not plain:
+        return None
+    # In the vocabulary every byte is one letter.
+    sizes = {i: len(piece) for piece, i in model["vocab"].items()} | {t["id"]: len(t["content"].encode()) for t in added}
+    return np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)], np.int64)
+
+
 class LibraryEncoder:
     """Encodes texts as one tokenizer does, without special tokens, truncation and padding.
 
@@ -28,8 +57,36 @@ class LibraryEncoder:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.encode = UnitMemory(lambda units: (
-            found.ids for found in tokenizer.encode_batch_fast(units, add_special_tokens=False))).encode
+        self._tokenizer = tokenizer
+        self._sizes = bytes_per_id(definition)
+        self.encode = UnitMemory(self._tokenize).encode
+
+    def _ids(self, texts: list[str]) -> UnitIds:
+        return lay_end_to_end(found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _tokenize(self, units: list[str]) -> UnitIds:
+        """Ids of each unit.
+
+        A call of the library costs more than a short word, so many units go in as one text where their ids can
+        be told apart by the bytes they stand for.  No word reaches from one unit into the next if white space
+        begins every unit and ends none.
+        """
+        if self._sizes is None:
+            return self._ids(units)
+        alone = np.fromiter((u[:1] not in BEGINNINGS or u[-1].isspace() for u in units), bool, len(units))
+        order = np.concatenate((np.flatnonzero(~alone), np.flatnonzero(alone)))
+        together = [units[k] for k in order[:len(units) - alone.sum()]]
+        ids = self._ids(["".join(together[k:k + JOINED_UNITS]) for k in range(0, len(together), JOINED_UNITS)]).ids
+        ends = np.cumsum(pc.binary_length(pa.array(together, pa.large_string())).to_numpy())
+        reached = np.cumsum(self._sizes[ids])
+        last = np.searchsorted(reached, ends)
+        if not np.array_equal(np.append(reached, -1)[last], ends):
+            return self._ids(units)  # the vocabulary lacks some bytes
+        rest = self._ids([units[k] for k in order[len(together):]])
+        lengths = np.concatenate((np.diff(last, prepend=-1), rest.lengths))
+        starts = np.cumsum(lengths) - lengths
+        back = np.argsort(order)
+        return UnitIds(ragged_take(np.concatenate((ids, rest.ids)), starts[back], lengths[back]), lengths[back])
 
     @classmethod
     def of(cls, definition: str) -> LibraryEncoder:

@@ -6,8 +6,8 @@ tokenizing each distinct unit once per batch saves most of the work.
 
 from __future__ import annotations
 
-import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain, compress, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +17,15 @@ import regex
 
 from quarry.llm.arrow_text import list_offsets, ragged_take
 
-#: Units a worker remembers before it forgets all but those of the texts at hand.
+#: Units a worker remembers before it forgets those it met only once.
 REMEMBERED = 500_000
 UNIT = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
 
+#: By a string's first byte in UTF-8: 1 for white space, 2 where white space and others begin alike.
+FIRST_BYTE = np.zeros(256, np.uint8)
+FIRST_BYTE[[*range(9, 14), *range(28, 33)]] = 1
+FIRST_BYTE[[0xC2, 0xE1, 0xE2, 0xE3]] = 2
+
 
 class Units(NamedTuple):
     """Distinct units of some texts, each text's sequence of them, and the texts' offsets into it."""
@@ -30,6 +35,20 @@ class Units(NamedTuple):
     offsets: np.ndarray
 
 
+def begins_with_space(parts: pa.StringArray) -> np.ndarray:
+    """Whether each string is empty or begins with white space."""
+    if not len(parts):
+        return np.zeros(0, bool)
+    ends = np.frombuffer(parts.buffers()[1], np.int32)[parts.offset:parts.offset + len(parts) + 1]
+    data = np.append(np.frombuffer(parts.buffers()[2] or b"", np.uint8)[:ends[-1]], 0)
+    kind = FIRST_BYTE[data[ends[:-1]]]
+    found = (kind == 1) | (ends[1:] == ends[:-1])
+    unsure = np.flatnonzero((kind == 2) & ~found)
+    if len(unsure):
+        found[unsure] = pc.match_substring_regex(parts.take(pa.array(unsure)), r"^[\pZ\x{85}]").to_numpy(zero_copy_only=False)
+    return found
+
+
 def cut_units(text: pa.Array) -> Units:
     """Units of every text; joined again they give the text.
 
@@ -39,8 +58,7 @@ def cut_units(text: pa.Array) -> Units:
     parts = pc.split_pattern(text, " ")
     offsets = list_offsets(parts)
     flat = parts.flatten()
-    odd = pc.or_(pc.equal(pc.binary_length(flat), 0), pc.match_substring_regex(flat, r"^[\s\pZ\x{85}\x0b\x1c-\x1f]"))
-    odd = odd.to_numpy(zero_copy_only=False)
+    odd = begins_with_space(flat)
     starts = offsets[:-1]
     if len(flat):
         odd[starts] = False  # the first part of a text has no space before it
@@ -64,31 +82,72 @@ def cut_units(text: pa.Array) -> Units:
     return Units(coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), offsets)
 
 
-def spread(units: Units, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of every text from the ids of the distinct units: flat ids, and the texts' offsets into them."""
-    starts = np.cumsum(lengths) - lengths
+def spread(units: Units, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of every text: flat ids, and the texts' offsets into them.
+
+    ``starts`` and ``lengths`` say where in ``ids`` those of each distinct unit are.
+    """
     counts = lengths[units.sequence]
     ends = np.concatenate(([0], np.cumsum(counts)))
     return ragged_take(ids, starts[units.sequence], counts), ends[units.offsets]
 
 
+class UnitIds(NamedTuple):
+    """Ids of several units laid end to end, and each unit's number of them."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
+
+
+def lay_end_to_end(found: Iterable[Sequence[int]]) -> UnitIds:
+    """``UnitIds`` from the ids of each unit."""
+    found = list(found)
+    lengths = np.fromiter(map(len, found), np.int64, len(found))
+    return UnitIds(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths)
+
+
 class UnitMemory:
     """Ids of the units a worker has met, so that each is tokenized about once."""
 
-    def __init__(self, tokenize: Callable[[list[str]], Iterable[list[int]]]) -> None:
+    def __init__(self, tokenize: Callable[[list[str]], UnitIds | Iterable[Sequence[int]]]) -> None:
         """``tokenize`` gives the ids of each unit of a list."""
         self._tokenize = tokenize
-        self._known: dict[str, bytes] = {}
+        self._places: dict[str, int] = {}
+        self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self._again = np.zeros(0, bool)  # met in more than one call
 
     def encode(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Flat 32-bit ids of all texts, and the texts' offsets into them."""
         units = cut_units(text)
-        known = self._known
-        new = [u for u in units.distinct if u not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known = self._known = {u: known[u] for u in units.distinct if u in known}
-        for unit, ids in zip(new, self._tokenize(new), strict=True):
-            known[unit] = array.array("I", ids).tobytes()
-        encoded = [known[u] for u in units.distinct]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        return spread(units, np.frombuffer(b"".join(encoded), np.uint32), lengths)
+        places = np.fromiter(map(self._places.get, units.distinct, repeat(-1)), np.int64, len(units.distinct))
+        unknown = places < 0
+        new = list(compress(units.distinct, unknown.tolist()))
+        self._again[places[~unknown]] = True
+        if len(self._places) + len(new) > REMEMBERED:
+            places[~unknown] = self._forget(places[~unknown])
+        if new:
+            found = self._tokenize(new)
+            found = found if isinstance(found, UnitIds) else lay_end_to_end(found)
+            if len(found.lengths) != len(new):
+                raise ValueError(f"{len(new)} units gave the ids of {len(found.lengths)}")
+            places[unknown] = np.arange(len(self._places), len(self._places) + len(new))
+            self._places.update(zip(new, range(len(self._places), len(self._places) + len(new)), strict=True))
+            self._ids = np.concatenate((self._ids, found.ids))
+            self._lengths = np.concatenate((self._lengths, found.lengths))
+            self._again = np.concatenate((self._again, np.zeros(len(new), bool)))
+        starts = np.cumsum(self._lengths) - self._lengths
+        return spread(units, self._ids, starts[places], self._lengths[places])
+
+    def _forget(self, present: np.ndarray) -> np.ndarray:
+        """Forget the units met only once, or all but those present if that leaves too many; returns their new places."""
+        kept = self._again
+        if kept.sum() > REMEMBERED // 2:
+            kept = np.zeros(len(kept), bool)
+            kept[present] = True
+        starts = np.cumsum(self._lengths) - self._lengths
+        self._ids = ragged_take(self._ids, starts[kept], self._lengths[kept])
+        self._lengths = self._lengths[kept]
+        self._again = np.zeros(len(self._lengths), bool)
+        # A dict keeps the order in which units came, which is that of their places.
+        self._places = dict(zip(compress(self._places, kept.tolist()), range(len(self._lengths)), strict=True))
+        return (np.cumsum(kept) - 1)[present]

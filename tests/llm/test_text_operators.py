@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
-from quarry.llm import bpe, lattice_lm, line_dedup, packing, personal_data, quality, simhash, token_files, units
+from quarry.llm import (
+    bpe, lattice_lm, library_tokens, line_dedup, packing, personal_data, quality, simhash, token_files, units)
 from quarry.llm.library_tokens import tokenizer_file
 from quarry.session import new_output_dir
 
@@ -86,6 +87,45 @@ def test_a_full_memory_keeps_the_units_at_hand(monkeypatch):
     assert asked == [["a", " bb", " ccc"], [" dddd", " eeeee"], ["eeeee", " ccc", " a"]]
 
 
+def test_a_full_memory_keeps_the_units_met_again(monkeypatch):
+    asked = []
+    monkeypatch.setattr(units, "REMEMBERED", 8)
+    memory = units.UnitMemory(lambda new: asked.extend(new) or [[len(u)] for u in new])
+    for text in ("a bb", "a bb", "c d e f g h i", "a bb"):
+        assert memory.encode(pa.array([text]))[0].tolist() == [len(u) for u in units.UNIT.findall(text)]
+    assert asked == ["a", " bb", "c", " d", " e", " f", " g", " h", " i"]
+
+
+def test_new_words_reach_the_library_many_at_a_time(monkeypatch):
+    own, library, handed = definition("byte_bpe_50k.json"), Tokenizer.from_str(definition("byte_bpe_50k.json")), []
+
+    class Counted:
+        no_truncation = no_padding = staticmethod(lambda: None)
+        from_str = staticmethod(lambda _: Counted())
+
+        def encode_batch_fast(self, texts, **options):
+            handed.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Counted)
+    text = " ".join(f"word{k}." for k in range(2000))
+    ids, _ = library_tokens.LibraryEncoder(own).encode(pa.array([text]))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(handed) < 50
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_encoded_together_equal_the_library(name):
+    library, encoder = Tokenizer.from_str(definition(name)), library_tokens.LibraryEncoder(definition(name))
+    rng = random.Random(7)
+    pieces = [*"      ab.\n\t\x0b\x1c\x85\xa0é日\u2003\u3000\u200b", "'s", "<|endoftext|>", "The", "12", "!?"]
+    for _ in range(200):
+        texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(5)]
+        ids, offsets = encoder.encode(pa.array(texts))
+        for text, a, b in zip(texts, offsets[:-1], offsets[1:], strict=True):
+            assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(docs, empty):
     library = Tokenizer.from_str(definition("word_bpe_49k.json"))
     rows = packing.pack_documents(docs, definition("word_bpe_49k.json"), capacity=64).collect()
