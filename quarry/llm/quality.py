@@ -29,6 +29,8 @@ DIMENSIONS, NONZERO, WINDOW = 32, 4, 2
 #: Labelled documents used to fit the network, at most.
 MAX_LABELLED = 20_000
 THRESHOLD = 0.7
+#: Words of a document whose vectors are in memory at a time.
+WORDS_AT_ONCE = 1 << 16
 
 
 class QualityModel(NamedTuple):
@@ -124,10 +126,12 @@ def pooled(text: pa.Array, vectors: np.ndarray) -> np.ndarray:
     for first, part in text_slices(text, 2 << 20):
         core, mark, offsets = word_buckets(part)
         for buckets, at in ((core, 0), (mark, 2 * DIMENSIONS)):
-            rows = np.take(with_squares, buckets, axis=0, mode="clip")
             for k in np.flatnonzero(np.diff(offsets)):
-                own = rows[offsets[k]:offsets[k + 1]]
-                mean, square = np.split(np.ones(len(own), np.float32) @ own / len(own), 2)
+                own = buckets[offsets[k]:offsets[k + 1]]
+                # The vectors of a word are far larger than the word, so only so many are laid out at a time.
+                sums = sum(np.ones(len(words), np.float32) @ np.take(with_squares, words, axis=0, mode="clip")
+                           for words in (own[n:n + WORDS_AT_ONCE] for n in range(0, len(own), WORDS_AT_ONCE)))
+                mean, square = np.split(sums / len(own), 2)
                 out[first + k, at:at + DIMENSIONS] = mean
                 out[first + k, at + DIMENSIONS:at + 2 * DIMENSIONS] = np.sqrt(np.maximum(square - mean**2, 0))
     return out

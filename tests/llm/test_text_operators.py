@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
@@ -384,3 +386,16 @@ def test_pipeline_keeps_columns_and_survives_an_empty_table(spark, small_dir):
         assert stage(spark, docs.limit(0), small_dir).columns == docs.columns, name
     packed = corpus_pipeline.run(spark, small_dir)
     assert 0 < packed.select("doc_id").distinct().count() <= docs.count()
+
+
+def test_pooling_lays_out_the_vectors_of_few_words_at_a_time():
+    text = pa.array([" ".join(f"w{k % 700}" for k in range(3000))] * 100 + [" ".join(["long"] * 200_000)])
+    vectors = np.ones((quality.CORES + quality.MARKS, quality.DIMENSIONS), np.float32)
+    tracemalloc.start()
+    try:
+        features = quality.pooled(text, vectors)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(features[:, :quality.DIMENSIONS], 1)
+    assert peak < 48 << 20
