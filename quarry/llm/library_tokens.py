@@ -14,8 +14,12 @@ from quarry.llm.units import UnitIds, UnitMemory, lay_end_to_end
 
 #: Units that are handed to the library as one text.
 JOINED_UNITS = 200
-#: White space by every definition; units that begin otherwise are handed over alone.
+#: Texts that are handed to the library in one call.
+TEXTS_A_CALL = 50
+#: White space by every definition; in byte-level BPE, units that begin otherwise are handed over alone.
 BEGINNINGS = frozenset(" \n\r\t")
+#: A control character that tells units apart for tokenizers that drop white space; units that hold it are handed over alone.
+MARK = "\x01"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,34 +63,56 @@ class LibraryEncoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._sizes = bytes_per_id(definition)
+        lone, spaced = (self._ids([text]).ids.tolist() for text in (MARK, f" {MARK} "))
+        self._mark = lone[0] if lone == spaced and len(lone) == 1 else None
         self.encode = UnitMemory(self._tokenize).encode
 
     def _ids(self, texts: list[str]) -> UnitIds:
-        return lay_end_to_end(found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        # The library's results take some hundred bytes a token, so only a few texts' are held at a time.
+        parts = [lay_end_to_end(found.ids for found in self._tokenizer.encode_batch_fast(
+            texts[k:k + TEXTS_A_CALL], add_special_tokens=False)) for k in range(0, max(1, len(texts)), TEXTS_A_CALL)]
+        return UnitIds(*map(np.concatenate, zip(*parts, strict=True)))
 
     def _tokenize(self, units: list[str]) -> UnitIds:
         """Ids of each unit.
 
         A call of the library costs more than a short word, so many units go in as one text where their ids can
-        be told apart by the bytes they stand for.  No word reaches from one unit into the next if white space
-        begins every unit and ends none.
+        be told apart: by a mark between units if the tokenizer drops white space, or by the bytes they stand for.
         """
-        if self._sizes is None:
+        if self._mark is not None:
+            split, alone = self._split_by_mark, [MARK in u for u in units]
+        elif self._sizes is not None:
+            # No word reaches from one unit into the next if white space begins every unit and ends none.
+            split, alone = self._split_by_bytes, [u[:1] not in BEGINNINGS or u[-1].isspace() for u in units]
+        else:
             return self._ids(units)
-        alone = np.fromiter((u[:1] not in BEGINNINGS or u[-1].isspace() for u in units), bool, len(units))
+        alone = np.array(alone, bool)
         order = np.concatenate((np.flatnonzero(~alone), np.flatnonzero(alone)))
         together = [units[k] for k in order[:len(units) - alone.sum()]]
-        ids = self._ids(["".join(together[k:k + JOINED_UNITS]) for k in range(0, len(together), JOINED_UNITS)]).ids
-        ends = np.cumsum(pc.binary_length(pa.array(together, pa.large_string())).to_numpy())
-        reached = np.cumsum(self._sizes[ids])
-        last = np.searchsorted(reached, ends)
-        if not np.array_equal(np.append(reached, -1)[last], ends):
-            return self._ids(units)  # the vocabulary lacks some bytes
+        found = split(together)
+        if found is None:
+            return self._ids(units)
         rest = self._ids([units[k] for k in order[len(together):]])
-        lengths = np.concatenate((np.diff(last, prepend=-1), rest.lengths))
+        lengths = np.concatenate((found.lengths, rest.lengths))
         starts = np.cumsum(lengths) - lengths
         back = np.argsort(order)
-        return UnitIds(ragged_take(np.concatenate((ids, rest.ids)), starts[back], lengths[back]), lengths[back])
+        return UnitIds(ragged_take(np.concatenate((found.ids, rest.ids)), starts[back], lengths[back]), lengths[back])
+
+    def _split_by_mark(self, units: list[str]) -> UnitIds:
+        """Ids of units without the mark, from texts that have it after every unit."""
+        ids = self._ids([f" {MARK} ".join([*units[k:k + JOINED_UNITS], ""]) for k in range(0, len(units), JOINED_UNITS)]).ids
+        marks = ids == self._mark
+        return UnitIds(ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1)
+
+    def _split_by_bytes(self, units: list[str]) -> UnitIds | None:
+        """Ids of units that begin with white space, or None if the vocabulary lacks some of their bytes."""
+        ids = self._ids(["".join(units[k:k + JOINED_UNITS]) for k in range(0, len(units), JOINED_UNITS)]).ids
+        ends = np.cumsum(pc.binary_length(pa.array(units, pa.large_string())).to_numpy())
+        reached = np.cumsum(self._sizes[ids])
+        last = np.searchsorted(reached, ends)
+        if not np.array_equal(np.append(reached, -1)[last], ends):
+            return None
+        return UnitIds(ids, np.diff(last, prepend=-1))
 
     @classmethod
     def of(cls, definition: str) -> LibraryEncoder:

@@ -128,6 +128,25 @@ def test_words_encoded_together_equal_the_library(name):
             assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_are_joined_though_the_tokenizer_changes_them(monkeypatch):
+    own, library, calls = definition("word_bpe_49k.json"), Tokenizer.from_str(definition("word_bpe_49k.json")), []
+
+    class Counted:
+        no_truncation = no_padding = staticmethod(lambda: None)
+        from_str = staticmethod(lambda _: Counted())
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Counted)
+    # Made up for the test: some words hold the control character that is put between words.
+    text = "\u0301a \x01 \x01, ,\x01b <|endoftext|> " + " ".join(f"Wörd{k}.\nÄ" for k in range(2000))
+    ids, _ = library_tokens.LibraryEncoder(own).encode(pa.array([text]))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum(calls) < 50
+
+
 def test_packing_places_every_token_once(docs, empty):
     library = Tokenizer.from_str(definition("word_bpe_49k.json"))
     rows = packing.pack_documents(docs, definition("word_bpe_49k.json"), capacity=64).collect()
